@@ -23,13 +23,14 @@ from replenish.sources.tables import read_lines, read_orders
 REPORT_RUN_TS = "2026-01-17 03:10:00"
 
 
-def _cutoff(visible):
+def visibility_cutoff(visible):
+    """A literal for 'data visible at' (UTC), or None for all data."""
     return None if visible is None else utc_instant(as_utc(visible))
 
 
 def valid_sales_lines(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
     """Order lines of currently valid orders, de-duplicated, with parsed purchase time."""
-    return sales.sales_lines(read_orders(spark, tables_dir), read_lines(spark, tables_dir), policy, _cutoff(visible))
+    return sales.sales_lines(read_orders(spark, tables_dir), read_lines(spark, tables_dir), policy, visibility_cutoff(visible))
 
 
 def sales_daily_fact(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
