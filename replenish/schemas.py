@@ -35,7 +35,7 @@ def _type(name: str) -> T.DataType:
     return _SIMPLE_TYPES[name]
 
 
-def _schema(columns: str) -> T.StructType:
+def schema_of(columns: str) -> T.StructType:
     """Build a schema from ``name TYPE, ...`` text without needing a session."""
     fields = []
     for part in _FIELD_SPLIT.split(columns.strip()):
@@ -44,34 +44,34 @@ def _schema(columns: str) -> T.StructType:
     return T.StructType(fields)
 
 
-SHOP_ORDERS = _schema(
+SHOP_ORDERS = schema_of(
     "order_id STRING, order_status STRING, order_purchase_timestamp STRING, "
     "order_delivered_customer_date TIMESTAMP, order_estimated_delivery_date TIMESTAMP, "
     "ingested_at TIMESTAMP"
 )
 
-ORDER_LINES = _schema(
+ORDER_LINES = schema_of(
     "order_id STRING, order_item_id INT, product_id STRING, seller_id STRING, "
     "shipping_limit_date TIMESTAMP, price DECIMAL(18,2), freight_value DECIMAL(18,2), "
     "ingested_at TIMESTAMP"
 )
 
-PRODUCTS = _schema(
+PRODUCTS = schema_of(
     "product_id STRING, product_category_name STRING, product_name_length INT, "
     "product_description_length INT, product_photos_qty INT, product_weight_g INT, "
     "product_length_cm INT, product_height_cm INT, product_width_cm INT"
 )
 
-CATEGORY_TRANSLATION = _schema(
+CATEGORY_TRANSLATION = schema_of(
     "product_category_name STRING, product_category_name_english STRING"
 )
 
-POLICY_SCENARIOS = _schema(
+POLICY_SCENARIOS = schema_of(
     "scenario_id BIGINT, scenario_name STRING, starting_stock BIGINT, lead_time_days INT, "
     "safety_factor DECIMAL(5,2), overstock_days INT"
 )
 
-ETL_WATERMARKS = _schema(
+ETL_WATERMARKS = schema_of(
     "pipeline_name STRING, last_watermark_ts TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 )
 
@@ -112,7 +112,7 @@ class TableContract:
 
 FACT_SALES_DAILY = TableContract(
     "fact_sales_daily",
-    _schema(
+    schema_of(
         "date DATE, product_id STRING, qty_sold BIGINT, revenue DECIMAL(18,2), "
         "freight_total DECIMAL(18,2)"
     ),
@@ -122,7 +122,7 @@ FACT_SALES_DAILY = TableContract(
 
 INVENTORY_SNAPSHOT = TableContract(
     "inventory_snapshot",
-    _schema(
+    schema_of(
         "run_date DATE, product_id STRING, starting_stock BIGINT, "
         "cumulative_qty_sold BIGINT, current_stock BIGINT"
     ),
@@ -131,7 +131,7 @@ INVENTORY_SNAPSHOT = TableContract(
 
 RESTOCK_RECOMMENDATION = TableContract(
     "restock_recommendation",
-    _schema(
+    schema_of(
         "run_date DATE, product_id STRING, avg_daily_sales_30d DECIMAL(18,4), "
         "lead_time_days INT, safety_factor DECIMAL(5,2), safety_stock BIGINT, "
         "reorder_point BIGINT, current_stock BIGINT, stock_days_left DECIMAL(18,2), "
@@ -150,7 +150,7 @@ ETL_METADATA = TableContract(
 
 RUN_AUDIT = TableContract(
     "run_audit",
-    _schema("pipeline_name STRING, run_ts TIMESTAMP, status STRING, row_count BIGINT, notes STRING"),
+    schema_of("pipeline_name STRING, run_ts TIMESTAMP, status STRING, row_count BIGINT, notes STRING"),
     key=("pipeline_name", "run_ts"),
     nullable=("row_count", "notes"),
 )
@@ -160,7 +160,7 @@ MARTS: dict[str, TableContract] = {
 }
 
 # Schema of a recommendation run before it is conformed to the mart.
-RECOMMENDATION_RUN = _schema(
+RECOMMENDATION_RUN = schema_of(
     "run_ts TIMESTAMP, run_date DATE, product_id STRING, avg_daily_sales_30d DOUBLE, "
     "lead_time_days INT, safety_factor DOUBLE, safety_stock BIGINT, reorder_point BIGINT, "
     "current_stock BIGINT, stock_days_left DOUBLE, recommended_order_qty BIGINT, "
