@@ -63,12 +63,17 @@ def policy_rows_sql(
     overstock: int = 60,
     window: int = 30,
     daily_safety: bool = False,
+    run_ts_expr: str | None = None,
 ) -> str:
-    """Recommendation rows with unrounded ``d`` and ``dl`` kept for further use."""
+    """Recommendation rows with unrounded ``d`` and ``dl`` kept for further use.
+
+    ``run_ts_expr`` replaces the literal run time with any SQL expression.
+    """
+    ts = run_ts_expr if run_ts_expr is not None else f"TIMESTAMP '{run_ts}'"
     safety = f"ceil(d * {factor}::DOUBLE)" if daily_safety else f"ceil(d * {lead} * {factor}::DOUBLE)"
     return f"""
     WITH fact AS ({fact}),
-    anchor AS (SELECT least(CAST(TIMESTAMP '{run_ts}' AS DATE), max(date)) AS a FROM fact),
+    anchor AS (SELECT least(CAST({ts} AS DATE), max(date)) AS a FROM fact),
     snap AS (SELECT product_id, CAST(sum(qty_sold) AS BIGINT) AS cum FROM fact GROUP BY product_id),
     dem AS (
         SELECT product_id, CAST(sum(qty_sold) AS BIGINT) AS units
@@ -80,7 +85,7 @@ def policy_rows_sql(
     p1 AS (SELECT *, CAST({safety} AS BIGINT) AS ss,
                   CASE WHEN d > 0 THEN CAST(stock AS DOUBLE) / d END AS dl FROM base),
     p2 AS (SELECT *, CAST(ceil(d * {lead} + ss) AS BIGINT) AS rop FROM p1)
-    SELECT TIMESTAMP '{run_ts}' AS run_ts, CAST(TIMESTAMP '{run_ts}' AS DATE) AS run_date, product_id,
+    SELECT {ts} AS run_ts, CAST({ts} AS DATE) AS run_date, product_id,
            round(d, 4) AS avg_daily_sales_30d, CAST({lead} AS INTEGER) AS lead_time_days,
            CAST({factor} AS DOUBLE) AS safety_factor, ss AS safety_stock, rop AS reorder_point,
            stock AS current_stock, round(dl, 2) AS stock_days_left,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replenish.operators.constraints import require_batch_keys
-from replenish.operators.merge import upsert
+from replenish.operators.merge import replace_groups, upsert
 from replenish.schemas import (
     ETL_METADATA,
     FACT_SALES_DAILY,
@@ -163,3 +163,27 @@ def merge_many(spark: SparkSession, tables: Sequence[tuple[KeyedTable, DataFrame
         require_batch_keys(batch.select(*table.contract.columns), table.key, table.contract.name)
     for table, batch in tables:
         merge(spark, table, batch, validate=False)
+
+
+def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates: DataFrame, date_col: str = "date") -> None:
+    """Replace every row dated on one of ``dates`` with ``rows``; other rows stay.
+
+    Only the partitions holding those dates are rewritten.  When a rewritten
+    partition would end up with no rows at all, the whole table is rewritten
+    instead, because a partition overwrite cannot express an empty partition.
+    """
+    create_if_absent(spark, table)
+    batch = rows.select(*table.contract.columns)
+    target = read(spark, table)
+    if table.partition_column is None:
+        replace(spark, table, replace_groups(target, batch, [date_col], dates))
+        return
+    to_part = F.trunc(F.col(date_col), "month") if table.partition_of else F.col(date_col)
+    touched = dates.select(to_part.alias("_p")).distinct()
+    in_touched = target.join(touched, target_part(target, table) == F.col("_p"), "left_semi")
+    merged = stage(replace_groups(in_touched, batch, [date_col], dates), table.contract.name)
+    emptied = touched.join(merged.select(target_part(merged, table).alias("_p")).distinct(), "_p", "left_anti")
+    if emptied.isEmpty():
+        _write(merged, table, dynamic=True)
+    else:
+        replace(spark, table, replace_groups(target, batch, [date_col], dates))
