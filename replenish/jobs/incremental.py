@@ -143,3 +143,11 @@ def watermark_seed(
     for _ in range(2):
         store.replace(spark, table, insert_if_absent(store.read(spark, table), seeds, ["pipeline_name"]))
     return store.read(spark, table)
+
+
+def apply_run_outcomes(spark: SparkSession, table: store.KeyedTable, outcomes: DataFrame, now: dt.datetime) -> None:
+    """Advance the watermark table from run outcomes (``pipeline_name, succeeded,
+    slice_end``): failed runs are ignored, no watermark moves backwards, unknown
+    pipelines are added, and ``updated_at`` moves only where the watermark did."""
+    stamp = F.lit(now.replace(tzinfo=None) if now.tzinfo is None else now.astimezone(dt.timezone.utc).replace(tzinfo=None))
+    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, stamp.cast("timestamp_ntz")))

@@ -7,6 +7,7 @@ table as applying it once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,15 @@ def replace_groups(target: DataFrame, batch: DataFrame, group: Sequence[str], to
     """Replace every target row of each touched group (e.g. a date) with the batch's rows.
 
     ``touched`` lists the groups to replace (defaults to the batch's groups);
-    a touched group absent from the batch ends up empty.
+    a touched group absent from the batch ends up empty.  Groups compare
+    NULL-safely, so a NULL date is a group like any other.
     """
     cols = list(group)
-    groups = touched if touched is not None else batch.select(*cols).distinct()
-    kept = target.join(groups.select(*cols), cols, "left_anti")
+    groups = (touched if touched is not None else batch.select(*cols)).select(
+        *[F.col(c).alias(f"_g{i}") for i, c in enumerate(cols)]
+    ).distinct()
+    same = reduce(lambda a, b: a & b, [target[c].eqNullSafe(groups[f"_g{i}"]) for i, c in enumerate(cols)])
+    kept = target.join(groups, same, "left_anti")
     return kept.unionByName(batch.select(*target.columns))
 
 

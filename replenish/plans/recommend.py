@@ -60,14 +60,16 @@ def restock_recommendation(
     order quantity and status at ``run_ts``.
 
     Demand is aggregated before the join and joined left to the snapshot, so
-    products without recent sales are kept (as ``NO_SALES``).  Both sides are
+    products without recent sales are kept (as ``NO_SALES``); the join is
+    NULL-safe, so a NULL product id is one product like any other.  Both sides are
     hash-partitioned on ``product_id`` by their aggregations, so the join adds
     no shuffle of its own.  Stock comes from the snapshot as given: a backdated
     run moves the demand window but not the stock.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, policy.window_days, latest)
-    demand = window_units(fact, start, anchor)
-    joined = snapshot.drop("run_date").join(demand, "product_id", "left")
+    demand = window_units(fact, start, anchor).withColumnRenamed("product_id", "_pid")
+    base = snapshot.drop("run_date")
+    joined = base.join(demand, base["product_id"].eqNullSafe(demand["_pid"]), "left").drop("_pid")
     recs = apply_policy(attach_parameters(joined, policy), policy.window_days, daily_safety=daily_safety)
     recs = recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})
     if keep_internal:

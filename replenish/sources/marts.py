@@ -132,7 +132,7 @@ def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bo
     if table.partition_column:
         part = table.partition_expr()
         touched = rows.select(part.alias("_p")).distinct()
-        target = target.join(touched, target_part(target, table) == F.col("_p"), "left_semi")
+        target = target.join(touched, target_part(target, table).eqNullSafe(F.col("_p")), "left_semi")
         merged = upsert(target, rows, table.key)
         _write(stage(merged, table.contract.name), table, dynamic=True)
     else:
@@ -180,9 +180,10 @@ def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates
         return
     to_part = F.trunc(F.col(date_col), "month") if table.partition_of else F.col(date_col)
     touched = dates.select(to_part.alias("_p")).distinct()
-    in_touched = target.join(touched, target_part(target, table) == F.col("_p"), "left_semi")
+    in_touched = target.join(touched, target_part(target, table).eqNullSafe(F.col("_p")), "left_semi")
     merged = stage(replace_groups(in_touched, batch, [date_col], dates), table.contract.name)
-    emptied = touched.join(merged.select(target_part(merged, table).alias("_p")).distinct(), "_p", "left_anti")
+    present = merged.select(target_part(merged, table).alias("_q")).distinct()
+    emptied = touched.join(present, F.col("_p").eqNullSafe(F.col("_q")), "left_anti")
     if emptied.isEmpty():
         _write(merged, table, dynamic=True)
     else:
