@@ -43,9 +43,9 @@ def _run(spark: SparkSession, tables_dir: str, marts_dir: str, run_ts, visible=N
     return refresh_marts(spark, orders, lines, marts_dir, policy, run_ts, watermarks=read_watermarks(spark, tables_dir))
 
 
-def hourly_mart_refresh(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS, runs: int = 2) -> DataFrame:
-    """Run the refresh (twice by default: a rerun must change nothing) into new
-    marts and return the stored recommendation mart."""
+def hourly_mart_refresh(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS, runs: int = 1) -> DataFrame:
+    """Run the refresh ``runs`` times into new marts (a rerun changes nothing) and
+    return the stored recommendation mart."""
     marts_dir = scratch_dir(spark, "marts")
     for _ in range(runs):
         _run(spark, tables_dir, marts_dir, run_ts)

@@ -7,6 +7,8 @@ unless told otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS, recommend_from_fact, staged_fact, valid_sales_lines
@@ -120,3 +122,10 @@ def daily_stock_trajectory(spark: SparkSession, tables_dir: str, starting_stock:
 def stockout_dates(spark: SparkSession, tables_dir: str, starting_stock: int = 100) -> DataFrame:
     """First stock-out day per product and how long it took."""
     return history.stockout_dates(daily_stock_trajectory(spark, tables_dir, starting_stock))
+
+
+def recommendation_backtest_monthly(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2021, 1, 31), last: dt.date = dt.date(2023, 6, 30)
+) -> DataFrame:
+    """The policy replayed at every month end, beside the units sold in the next 30 days."""
+    return history.recommendation_backtest(staged_fact(spark, tables_dir), first, last, DEFAULT_POLICY)

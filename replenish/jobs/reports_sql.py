@@ -134,3 +134,25 @@ SELECT product_id, min(date) AS first_sale_date, min(date) FILTER (WHERE current
        max(cumulative_qty_sold) AS total_units
 FROM ({DAILY_STOCK_TRAJECTORY_SQL}) GROUP BY product_id
 """
+
+RECOMMENDATION_BACKTEST_MONTHLY_SQL = f"""
+WITH fact AS (SELECT * FROM ({FACT}) WHERE date IS NOT NULL),
+months AS (SELECT CAST(last_day(m) AS DATE) AS m FROM generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2023-06-01', INTERVAL 1 MONTH) t(m)),
+lat AS (SELECT m, (SELECT max(date) FROM fact WHERE date <= months.m) AS a FROM months),
+per AS (
+    SELECT l.m, f.product_id, CAST(sum(f.qty_sold) AS BIGINT) AS cum,
+           CAST(coalesce(sum(f.qty_sold) FILTER (WHERE f.date BETWEEN l.a - 29 AND l.a), 0) AS DOUBLE) / 30.0 AS d
+    FROM lat l JOIN fact f ON f.date <= l.m GROUP BY l.m, f.product_id),
+nxt AS (
+    SELECT m.m, f.product_id, CAST(sum(f.qty_sold) AS BIGINT) AS n
+    FROM months m JOIN fact f ON f.date BETWEEN m.m + 1 AND m.m + 30 GROUP BY m.m, f.product_id),
+base AS (SELECT p.m, p.product_id, p.d, CAST(greatest(100 - p.cum, 0) AS BIGINT) AS stock, coalesce(nxt.n, 0) AS n
+         FROM per p LEFT JOIN nxt ON nxt.m = p.m AND nxt.product_id = p.product_id),
+p1 AS (SELECT *, CAST(ceil(d * 7 * 0.3::DOUBLE) AS BIGINT) AS ss, CASE WHEN d > 0 THEN CAST(stock AS DOUBLE) / d END AS dl FROM base),
+p2 AS (SELECT *, CAST(ceil(d * 7 + ss) AS BIGINT) AS rop FROM p1)
+SELECT m AS as_of_date, product_id, round(d, 4) AS avg_daily_sales_30d, stock AS current_stock, rop AS reorder_point,
+       CAST(greatest(rop - stock, 0) AS BIGINT) AS recommended_order_qty,
+       CASE WHEN d <= 0 THEN 'NO_SALES' WHEN stock <= rop THEN 'LOW_STOCK' WHEN dl > 60 THEN 'OVERSTOCK' ELSE 'OK' END AS status,
+       CAST(n AS BIGINT) AS next_30d_units, n > stock AS would_run_out
+FROM p2
+"""

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replenish.operators.aggregates import latest_sale_date
 from replenish.operators.constraints import check_batches, conform_to_mart, require_valid
 from replenish.operators.merge import advance_watermarks, insert_if_absent
 from replenish.plans import inventory as inv
@@ -47,8 +48,9 @@ def conform_recommendation(recs: DataFrame) -> DataFrame:
 
 def build_batches(fact: DataFrame, policy: Policy, run_ts) -> dict[str, DataFrame]:
     """Snapshot and conformed recommendation over a (staged) dated fact."""
-    snapshot = inv.inventory_snapshot(fact, policy)
-    recs = rec.restock_recommendation(fact, snapshot, policy, run_ts)
+    latest = latest_sale_date(fact)
+    snapshot = inv.inventory_snapshot(fact, policy, run_date=latest)
+    recs = rec.restock_recommendation(fact, snapshot, policy, run_ts, latest=latest)
     return {
         "fact_sales_daily": conform_to_mart(fact, MARTS["fact_sales_daily"]),
         "inventory_snapshot": conform_to_mart(snapshot, MARTS["inventory_snapshot"]),
@@ -57,12 +59,20 @@ def build_batches(fact: DataFrame, policy: Policy, run_ts) -> dict[str, DataFram
 
 
 def write_batches(spark: SparkSession, layout: dict, batches: dict[str, DataFrame]) -> int:
-    """Check all three batches, then upsert them; returns the recommendation row count."""
-    staged = {name: stage(df, name) for name, df in batches.items()}
-    require_valid(check_batches(staged, MARTS))
-    for name in ("fact_sales_daily", "inventory_snapshot", "restock_recommendation"):
-        store.merge(spark, layout[name], staged[name], validate=False)
-    return staged["restock_recommendation"].count()
+    """Check all three batches, then upsert them; returns the recommendation row count.
+
+    The batches are small derivations of the staged fact; they are cached for
+    the duration of the load (a lost executor recomputes them from the fact).
+    """
+    cached = {name: df.persist() for name, df in batches.items()}
+    try:
+        require_valid(check_batches(cached, MARTS))
+        for name in ("fact_sales_daily", "inventory_snapshot", "restock_recommendation"):
+            store.merge(spark, layout[name], cached[name], validate=False)
+        return cached["restock_recommendation"].count()
+    finally:
+        for df in cached.values():
+            df.unpersist()
 
 
 def seed_watermarks(spark: SparkSession, layout: dict, watermarks: DataFrame | None) -> None:

@@ -75,8 +75,9 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def exists(spark: SparkSession, table: KeyedTable) -> bool:
+    """Whether the table's folder exists (resolving the relation lists it; no job runs)."""
     try:
-        spark.read.schema(table.storage_schema()).parquet(table.path).limit(0).collect()
+        spark.read.schema(table.storage_schema()).parquet(table.path)
         return True
     except AnalysisException:
         return False
@@ -102,9 +103,10 @@ def create_marts(spark: SparkSession, marts_dir: str) -> dict[str, KeyedTable]:
 
 def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The table's rows in contract column order (empty when the folder is absent)."""
-    if not exists(spark, table):
+    try:
+        df = spark.read.schema(table.storage_schema()).parquet(table.path)
+    except AnalysisException:
         return _empty(spark, table.contract.schema)
-    df = spark.read.schema(table.storage_schema()).parquet(table.path)
     return df.select(*table.contract.columns)
 
 
@@ -114,7 +116,10 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
     if table.partition_column and table.partition_of:
         out = out.withColumn(table.partition_column, table.partition_expr())
         writer_cols = writer_cols + [table.partition_column]
-    writer = out.select(*writer_cols).write.mode("overwrite")
+    out = out.select(*writer_cols)
+    if table.partition_column:
+        out = out.hint("rebalance", table.partition_column)
+    writer = out.write.mode("overwrite")
     if table.partition_column:
         writer = writer.partitionBy(table.partition_column)
         if dynamic:
@@ -123,11 +128,14 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
 
 
 def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bool = True) -> None:
-    """Upsert ``batch`` by key, rewriting only the partitions it touches."""
+    """Upsert ``batch`` by key, rewriting only the partitions it touches.
+
+    Partitioned writes are rebalanced on the partition column, so each
+    partition gets a few well-sized files rather than one per task.
+    """
     rows = batch.select(*table.contract.columns)
     if validate:
         require_batch_keys(rows, table.key, table.contract.name)
-    create_if_absent(spark, table)
     target = read(spark, table)
     if table.partition_column:
         part = table.partition_expr()
@@ -172,7 +180,6 @@ def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates
     partition would end up with no rows at all, the whole table is rewritten
     instead, because a partition overwrite cannot express an empty partition.
     """
-    create_if_absent(spark, table)
     batch = rows.select(*table.contract.columns)
     target = read(spark, table)
     if table.partition_column is None:

@@ -60,3 +60,10 @@ def test_demand_percentiles_within_rank_tolerance(spark, request, folder):
             positions = [i + 1 for i, v in enumerate(values) if math.isclose(v, row[name])]
             assert positions, (cat, name)
             assert min(abs(p - q * n) for p in positions) <= tol, (cat, name, positions, q * n)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_backtest_matches_duckdb(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got = reports.recommendation_backtest_monthly(spark, tables_dir)
+    assert assert_same(got, tables_dir, reports_sql.RECOMMENDATION_BACKTEST_MONTHLY_SQL) > 0
