@@ -46,6 +46,14 @@ def utc_instant(value: dt.datetime) -> Column:
     return F.lit(value.astimezone(dt.timezone.utc))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal holding the UTC wall-clock time of ``value``
+    (zoneless values are taken as UTC), independent of any time zone setting."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def ntz_as_utc(ntz: str | Column) -> Column:
     """Read a zoneless TIMESTAMP_NTZ as a UTC instant (TIMESTAMP)."""
     c = _col(ntz)

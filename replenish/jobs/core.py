@@ -50,11 +50,8 @@ def inventory_snapshot(spark: SparkSession, tables_dir: str, starting_stock: int
 
 
 def recommend_from_fact(fact: DataFrame, policy: Policy, run_ts, daily_safety: bool = False, keep_internal: bool = False):
-    """Snapshot and recommendation over one (already staged) fact."""
-    snapshot = inv.inventory_snapshot(fact, policy)
-    return rec.restock_recommendation(
-        fact, snapshot, policy, run_ts, daily_safety=daily_safety, keep_internal=keep_internal
-    )
+    """Recommendation over one (already staged) fact, its snapshot taken from the same fact."""
+    return rec.recommendation_from_fact(fact, policy, run_ts, daily_safety=daily_safety, keep_internal=keep_internal)
 
 
 def restock_recommendation(

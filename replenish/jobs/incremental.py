@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replenish.functions.time import ntz_literal
 from replenish.jobs.core import valid_sales_lines, visibility_cutoff
 from replenish.operators.merge import advance_watermarks, insert_if_absent
 from replenish.plans import incremental as inc
-from replenish.plans import inventory as inv
 from replenish.plans import recommend as rec
 from replenish.plans.marts import PIPELINE, RefreshOutcome, build_batches, record_run, seed_watermarks, write_batches
 from replenish.plans.sales import dated, fact_sales_daily, sales_lines
@@ -69,8 +69,7 @@ def advance(spark: SparkSession, layout: dict, pipeline: str, end: dt.datetime,
         [(pipeline, True, end.astimezone(dt.timezone.utc).replace(tzinfo=None))],
         "pipeline_name string, succeeded boolean, slice_end timestamp_ntz",
     )
-    stamp = F.lit(now.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
-    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, stamp))
+    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, ntz_literal(now)))
 
 
 def _incremental_marts(spark: SparkSession, tables_dir: str, pipeline: str, days: int, lookback_days: int):
@@ -116,8 +115,7 @@ def incremental_mart_refresh(
     except Exception as exc:
         record_run(spark, layout, RefreshOutcome(PIPELINE, end, "FAILED", None, str(exc)[:1000]))
         raise
-    snapshot = inv.inventory_snapshot(fact, policy)
-    return rec.restock_recommendation(fact, snapshot, policy, end)
+    return rec.recommendation_from_fact(fact, policy, end)
 
 
 def pending_since_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,5 +147,4 @@ def apply_run_outcomes(spark: SparkSession, table: store.KeyedTable, outcomes: D
     """Advance the watermark table from run outcomes (``pipeline_name, succeeded,
     slice_end``): failed runs are ignored, no watermark moves backwards, unknown
     pipelines are added, and ``updated_at`` moves only where the watermark did."""
-    stamp = F.lit(now.replace(tzinfo=None) if now.tzinfo is None else now.astimezone(dt.timezone.utc).replace(tzinfo=None))
-    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, stamp.cast("timestamp_ntz")))
+    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, ntz_literal(now)))

@@ -14,12 +14,14 @@ LINE_KEY = ["order_id", "order_item_id"]
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop exact repeats: rows equal in ``order_id, order_item_id`` are identical.
+    """Drop exact repeats of the selected line columns.
 
-    Grouping by the full unit key (not just the order) spreads even a very
-    large order evenly over the shuffle.
+    Rows equal in ``order_id, order_item_id`` are identical, so this keeps one
+    row per unit.  A plain ``distinct`` groups on the columns themselves and
+    runs as a hash aggregate with map-side de-duplication; the shuffle key
+    includes the unit key, which spreads even a very large order evenly.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:

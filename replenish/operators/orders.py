@@ -17,6 +17,13 @@ from pyspark.sql import functions as F
 from replenish.functions.time import purchase_ts
 
 
+def project_columns(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
+    """Select, order and rename columns: a list keeps names, a dict maps source to target."""
+    if isinstance(mapping, dict):
+        return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+    return df.select(*mapping)
+
+
 def visible_at(df: DataFrame, cutoff: Column | None) -> DataFrame:
     """Rows that had arrived by ``cutoff`` (``ingested_at <= cutoff``); all rows when None."""
     if cutoff is None:
@@ -49,8 +56,9 @@ def current_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_order_rows(orders: DataFrame) -> DataFrame:
-    """Drop exact repeats: rows equal in ``order_id`` and ``ingested_at`` are identical."""
-    return orders.dropDuplicates(["order_id", "ingested_at"])
+    """Drop exact repeats of the selected columns (rows equal in ``order_id`` and
+    ``ingested_at`` are identical), as a hash aggregate on the columns."""
+    return orders.distinct()
 
 
 def orders_current_state(orders: DataFrame) -> DataFrame:

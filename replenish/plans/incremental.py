@@ -42,11 +42,10 @@ def touched_dates(valid_lines: DataFrame, start: dt.datetime, end: dt.datetime,
     return valid_lines.where(in_slice).select(F.col("sale_date").alias("date")).distinct()
 
 
-def refreshed_dates(valid_lines: DataFrame, dates: DataFrame, end: dt.datetime) -> DataFrame:
+def refreshed_dates(valid_lines: DataFrame, dates: list[dt.date], end: dt.datetime) -> DataFrame:
     """Full daily-fact rows for the given dates, from lines purchased up to ``end``."""
-    upto = valid_lines.where(F.col("purchase_ts") <= utc_instant(end))
-    chosen = upto.join(F.broadcast(dates.withColumnRenamed("date", "sale_date")), "sale_date", "left_semi")
-    return sales.fact_sales_daily(chosen)
+    upto = valid_lines.where((F.col("purchase_ts") <= utc_instant(end)) & F.col("sale_date").isin(dates))
+    return sales.fact_sales_daily(upto)
 
 
 def slice_update(
@@ -59,11 +58,14 @@ def slice_update(
 ) -> tuple[DataFrame, DataFrame]:
     """``(dates, rows)``: the dates a slice touches and their recomputed fact rows.
 
-    Lines are taken as visible at ``end`` (arrived by then).
+    Lines are taken as visible at ``end`` (arrived by then).  The touched
+    dates are a list bounded by the slice's span in days, read once; the
+    recomputation then filters on it as a literal set.
     """
     visible = sales.sales_lines(orders, lines, policy, visible=utc_instant(end))
-    dates = touched_dates(visible, start, end, lookback_days)
-    return dates, refreshed_dates(visible, dates, end)
+    found = sorted(r[0] for r in touched_dates(visible, start, end, lookback_days).collect())
+    dates = visible.sparkSession.createDataFrame([(d,) for d in found], "date date")
+    return dates, refreshed_dates(visible, found, end)
 
 
 def pending_since_watermark(valid_lines: DataFrame, watermarks: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replenish.functions.time import ntz_literal
 from replenish.operators.aggregates import latest_sale_date
 from replenish.operators.constraints import check_batches, conform_to_mart, require_valid
 from replenish.operators.merge import advance_watermarks, insert_if_absent
@@ -50,7 +51,7 @@ def build_batches(fact: DataFrame, policy: Policy, run_ts) -> dict[str, DataFram
     """Snapshot and conformed recommendation over a (staged) dated fact."""
     latest = latest_sale_date(fact)
     snapshot = inv.inventory_snapshot(fact, policy, run_date=latest)
-    recs = rec.restock_recommendation(fact, snapshot, policy, run_ts, latest=latest)
+    recs = rec.recommendation_from_fact(fact, policy, run_ts, latest=latest)
     return {
         "fact_sales_daily": conform_to_mart(fact, MARTS["fact_sales_daily"]),
         "inventory_snapshot": conform_to_mart(snapshot, MARTS["inventory_snapshot"]),
@@ -92,7 +93,7 @@ def record_success(spark: SparkSession, layout: dict, pipeline: str, slice_end:
         "pipeline_name string, succeeded boolean, slice_end timestamp_ntz",
     )
     state = store.read(spark, table)
-    now_ntz = F.lit(now.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    now_ntz = ntz_literal(now)
     store.replace(spark, table, advance_watermarks(state, outcomes, now_ntz))
 
 

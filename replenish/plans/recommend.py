@@ -60,16 +60,15 @@ def restock_recommendation(
     order quantity and status at ``run_ts``.
 
     Demand is aggregated before the join and joined left to the snapshot, so
-    products without recent sales are kept (as ``NO_SALES``); the join is
-    NULL-safe, so a NULL product id is one product like any other.  Both sides are
+    products without recent sales are kept (as ``NO_SALES``).  Both sides are
     hash-partitioned on ``product_id`` by their aggregations, so the join adds
-    no shuffle of its own.  Stock comes from the snapshot as given: a backdated
+    no shuffle of its own.  When the snapshot comes from the same fact, use
+    :func:`recommendation_from_fact`, which needs no join at all.  Stock comes from the snapshot as given: a backdated
     run moves the demand window but not the stock.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, policy.window_days, latest)
-    demand = window_units(fact, start, anchor).withColumnRenamed("product_id", "_pid")
-    base = snapshot.drop("run_date")
-    joined = base.join(demand, base["product_id"].eqNullSafe(demand["_pid"]), "left").drop("_pid")
+    demand = window_units(fact, start, anchor)
+    joined = snapshot.drop("run_date").join(demand, "product_id", "left")
     recs = apply_policy(attach_parameters(joined, policy), policy.window_days, daily_safety=daily_safety)
     recs = recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})
     if keep_internal:
@@ -77,6 +76,37 @@ def restock_recommendation(
     return recs.select(*RECOMMENDATION_COLUMNS)
 
 
+def recommendation_from_fact(
+    fact: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    run_ts=None,
+    latest: dt.date | None = None,
+    daily_safety: bool = False,
+    keep_internal: bool = False,
+) -> DataFrame:
+    """The recommendation when the snapshot comes from the same fact.
+
+    Equal to :func:`restock_recommendation` over ``inventory_snapshot(fact)``,
+    but all-time units and window units come from one aggregation with a
+    conditional sum: one scan and one shuffle of the fact, and no join.  A
+    NULL product id is one group like any other.
+    """
+    ts, run_day, start, anchor = demand_window(fact, run_ts, policy.window_days, latest)
+    in_window = F.col("date").between(F.lit(start), F.lit(anchor))
+    per_product = fact.groupBy("product_id").agg(
+        F.sum("qty_sold").cast("bigint").alias("cumulative_qty_sold"),
+        F.sum(F.when(in_window, F.col("qty_sold"))).cast("bigint").alias("units_in_window"),
+    )
+    stocked = per_product.withColumns(
+        {"starting_stock": F.lit(policy.starting_stock).cast("bigint")}
+    ).withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
+    recs = apply_policy(attach_parameters(stocked, policy), policy.window_days, daily_safety=daily_safety)
+    recs = recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})
+    if keep_internal:
+        return recs
+    return recs.select(*RECOMMENDATION_COLUMNS)
+
+
 def with_cover_status(recs_internal: DataFrame) -> DataFrame:
     """Recommendation rows (kept with internals) plus the documented cover-based status."""
     return cover_status(recs_internal)

@@ -36,6 +36,22 @@ def export_single_csv(df: DataFrame, path: str, schema: T.StructType, order: Seq
     The sort is a distributed range sort; only the final write is a single
     task, because a single file is the point of the export.
     """
-    sorted_df = df.select(*schema.fieldNames()).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    sorted_df = sort_by_key(df.select(*schema.fieldNames()), order)
     write_csv(sorted_df, path, single_file=True)
     return scan_csv(df.sparkSession, path, schema)
+
+
+def scan_stage(spark: SparkSession, folder: str, schema: T.StructType, date_col: str) -> DataFrame:
+    """Read every CSV part of a stage's output folder and restore its date column.
+
+    All parts are read (not just the first), with the declared schema bound by
+    header name; the date column is parsed strictly as ``yyyy-MM-dd``.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == date_col else f.dataType, True) for f in schema.fields])
+    df = scan_csv(spark, folder, as_text)
+    return df.withColumn(date_col, F.try_to_date(F.col(date_col), "yyyy-MM-dd"))
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending sort by ``keys`` with NULLs first, for exports (a distributed range sort)."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

@@ -110,6 +110,26 @@ def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return df.select(*table.contract.columns)
 
 
+def partition_values(df: DataFrame, table: KeyedTable) -> list:
+    """Distinct partition values a batch touches (months or run dates: a calendar-sized list)."""
+    expr = table.partition_expr()
+    return [r[0] for r in df.select(expr.alias("_p")).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, table: KeyedTable, values: list) -> DataFrame:
+    """The rows of the given partitions only; the filter on the partition column
+    prunes every other partition folder before any file is opened."""
+    try:
+        df = spark.read.schema(table.storage_schema()).parquet(table.path)
+    except AnalysisException:
+        return _empty(spark, table.contract.schema)
+    present = [v for v in values if v is not None]
+    cond = F.col(table.partition_column).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(table.partition_column).isNull()
+    return df.where(cond).select(*table.contract.columns)
+
+
 def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
     out = df
     writer_cols = table.contract.columns
@@ -136,15 +156,12 @@ def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bo
     rows = batch.select(*table.contract.columns)
     if validate:
         require_batch_keys(rows, table.key, table.contract.name)
-    target = read(spark, table)
     if table.partition_column:
-        part = table.partition_expr()
-        touched = rows.select(part.alias("_p")).distinct()
-        target = target.join(touched, target_part(target, table).eqNullSafe(F.col("_p")), "left_semi")
+        target = read_partitions(spark, table, partition_values(rows, table))
         merged = upsert(target, rows, table.key)
         _write(stage(merged, table.contract.name), table, dynamic=True)
     else:
-        merged = upsert(target, rows, table.key)
+        merged = upsert(read(spark, table), rows, table.key)
         _write(stage(merged, table.contract.name), table, dynamic=False)
 
 
@@ -176,22 +193,25 @@ def merge_many(spark: SparkSession, tables: Sequence[tuple[KeyedTable, DataFrame
 def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates: DataFrame, date_col: str = "date") -> None:
     """Replace every row dated on one of ``dates`` with ``rows``; other rows stay.
 
-    Only the partitions holding those dates are rewritten.  When a rewritten
+    The touched dates are a calendar-sized list, read once.  Only the
+    partitions holding them are read and rewritten.  When a rewritten
     partition would end up with no rows at all, the whole table is rewritten
     instead, because a partition overwrite cannot express an empty partition.
     """
+    values = [r[0] for r in dates.select(date_col).distinct().collect()]
+    touched = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField(date_col, T.DateType())]))
     batch = rows.select(*table.contract.columns)
-    target = read(spark, table)
     if table.partition_column is None:
-        replace(spark, table, replace_groups(target, batch, [date_col], dates))
+        replace(spark, table, replace_groups(read(spark, table), batch, [date_col], touched))
         return
-    to_part = F.trunc(F.col(date_col), "month") if table.partition_of else F.col(date_col)
-    touched = dates.select(to_part.alias("_p")).distinct()
-    in_touched = target.join(touched, target_part(target, table).eqNullSafe(F.col("_p")), "left_semi")
-    merged = stage(replace_groups(in_touched, batch, [date_col], dates), table.contract.name)
-    present = merged.select(target_part(merged, table).alias("_q")).distinct()
-    emptied = touched.join(present, F.col("_p").eqNullSafe(F.col("_q")), "left_anti")
-    if emptied.isEmpty():
+
+    def to_part(v):
+        return v.replace(day=1) if (v is not None and table.partition_of) else v
+
+    parts = sorted({to_part(v) for v in values}, key=lambda v: (v is not None, v))
+    merged = stage(replace_groups(read_partitions(spark, table, parts), batch, [date_col], touched), table.contract.name)
+    present = {r[0] for r in merged.select(target_part(merged, table).alias("_q")).distinct().collect()}
+    if set(parts) <= present:
         _write(merged, table, dynamic=True)
     else:
-        replace(spark, table, replace_groups(target, batch, [date_col], dates))
+        replace(spark, table, replace_groups(read(spark, table), batch, [date_col], touched))

@@ -123,8 +123,12 @@ def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, orders: Data
 
 
 def refresh_fact_dates(spark: SparkSession, tables: dict, dates: DataFrame) -> None:
-    """Recompute the stream's daily fact for the touched dates from the landed lines."""
-    landed = store.read(spark, tables["landed"])
+    """Recompute the stream's daily fact for the touched dates from the landed lines.
+
+    Only the landed partitions (months) holding those dates are read.
+    """
+    months = [r[0] for r in dates.select(F.trunc("date", "month").alias("_m")).distinct().collect()]
+    landed = store.read_partitions(spark, tables["landed"], months)
     chosen = landed.join(
         F.broadcast(dates.withColumnRenamed("date", "_d")), landed["sale_date"].eqNullSafe(F.col("_d")), "left_semi"
     )

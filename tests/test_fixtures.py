@@ -229,3 +229,17 @@ def test_no_dated_sales_fails_clearly(spark, orders, items):
     fact = sales.sales_daily_fact(orders.where(F.lit(False)), items)
     with pytest.raises(ValueError, match="no dated sales"):
         inv.inventory_snapshot(fact)
+
+
+def test_csv_stage_round_trip_keeps_types_and_nulls(spark):
+    from replenish.sources.csv import export_single_csv, scan_stage, write_csv
+
+    # Ids with leading zeros and letters, NULL money and a NULL date.
+    rows = _fact_rows(spark, [(dt.date(2018, 3, 1), "007", 3, "1.50"), (None, "A7", 1, None), (dt.date(2018, 3, 2), "7", 2, "0.00")])
+    folder = scratch_dir(spark, "test-csv")
+    back = export_single_csv(rows, folder + "/one", FACT_SALES_DAILY.schema, ["date", "product_id"])
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert [r["product_id"] for r in back.collect()] == ["A7", "007", "7"]
+    write_csv(rows.repartition(3), folder + "/parts")
+    staged = scan_stage(spark, folder + "/parts", FACT_SALES_DAILY.schema, "date")
+    assert sorted(map(tuple, staged.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
