@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS, recommend_from_fact, staged_fact, valid_sales_lines
 from replenish.plans import history, reports
-from replenish.plans.recommend import scenario_recommendations
+from replenish.plans.recommend import demand_window, scenario_recommendations
 from replenish.policy import DEFAULT_POLICY
 from replenish.sources.tables import read_products, read_scenarios, read_translation
 
@@ -129,3 +129,10 @@ def recommendation_backtest_monthly(
 ) -> DataFrame:
     """The policy replayed at every month end, beside the units sold in the next 30 days."""
     return history.recommendation_backtest(staged_fact(spark, tables_dir), first, last, DEFAULT_POLICY)
+
+
+def restock_budget(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -> DataFrame:
+    """What the recommended orders cost at each product's trailing 30-day unit price."""
+    fact = staged_fact(spark, tables_dir)
+    _, _, start, anchor = demand_window(fact, run_ts, DEFAULT_POLICY.window_days)
+    return reports.restock_budget(fact, recommend_from_fact(fact, DEFAULT_POLICY, run_ts), start, anchor)

@@ -156,3 +156,19 @@ SELECT m AS as_of_date, product_id, round(d, 4) AS avg_daily_sales_30d, stock AS
        CAST(n AS BIGINT) AS next_30d_units, n > stock AS would_run_out
 FROM p2
 """
+
+RESTOCK_BUDGET_SQL = f"""
+WITH fact AS ({FACT}),
+anchor AS (SELECT least(DATE '2026-01-17', max(date)) AS a FROM fact),
+w AS (
+    SELECT product_id, sum(qty_sold) AS u, CAST(sum(revenue) * 100 AS HUGEINT) AS cents
+    FROM fact, anchor WHERE fact.date BETWEEN anchor.a - 29 AND anchor.a GROUP BY product_id),
+p AS (
+    SELECT r.product_id, r.recommended_order_qty, r.status,
+           CASE WHEN w.u > 0 AND w.cents IS NOT NULL
+                THEN CAST((2 * w.cents + w.u) // (2 * w.u) AS DECIMAL(18,0)) / 100 END AS price_exact
+    FROM ({RECS}) r LEFT JOIN w USING (product_id))
+SELECT product_id, recommended_order_qty, status, CAST(price_exact AS DECIMAL(18,2)) AS avg_unit_price_30d,
+       CAST(recommended_order_qty * CAST(price_exact AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS order_value
+FROM p
+"""

@@ -29,8 +29,21 @@ RECOMMENDATION_COLUMNS = [
     "cumulative_qty_sold",
 ]
 
-# Largest scenario table joined by broadcast; a policy table is a handful of rows.
-MAX_BROADCAST_SCENARIOS = 10_000
+# Largest policy scenario table accepted; a policy table is a handful of rows.
+MAX_SCENARIOS = 10_000
+
+SCENARIO_COLUMNS = [
+    "scenario_id",
+    "scenario_name",
+    "product_id",
+    "avg_daily_sales_30d",
+    "current_stock",
+    "safety_stock",
+    "reorder_point",
+    "stock_days_left",
+    "recommended_order_qty",
+    "status",
+]
 
 
 def demand_window(fact: DataFrame, run_ts, window_days: int, latest: dt.date | None = None):
@@ -119,9 +132,9 @@ def scenario_recommendations(
 
     Demand and all-time units are computed once per product in a single
     aggregation; each scenario then only changes the opening stock and the
-    thresholds.  The scenario table is a small parameter table: its size is
-    checked before it is broadcast, and a larger one is joined without the
-    broadcast hint.
+    thresholds.  The scenario table is a small parameter table: its row count
+    is checked, its rows become one literal array, and each product row is
+    exploded over it in the same stage -- no join and no shuffle of the grid.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, window_days, latest)
     in_window = F.col("date").between(F.lit(start), F.lit(anchor))
@@ -130,16 +143,25 @@ def scenario_recommendations(
         F.sum(F.when(in_window, F.col("qty_sold"))).cast("bigint").alias("units_in_window"),
     )
     params = scenarios.select(
-        "scenario_id",
-        "scenario_name",
+        F.col("scenario_id").cast("bigint").alias("scenario_id"),
+        F.col("scenario_name").cast("string").alias("scenario_name"),
         F.col("starting_stock").cast("bigint").alias("starting_stock"),
         F.col("lead_time_days").cast("int").alias("lead_time_days"),
         F.col("safety_factor").cast("double").alias("safety_factor"),
         F.col("overstock_days").cast("int").alias("overstock_days"),
     )
-    side = F.broadcast(params) if params.count() <= MAX_BROADCAST_SCENARIOS else params
-    grid = per_product.crossJoin(side).withColumn(
-        "current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold"))
+    rows = params.limit(MAX_SCENARIOS + 1).collect()
+    if len(rows) > MAX_SCENARIOS:
+        raise ValueError(f"more than {MAX_SCENARIOS} policy scenarios: split the scenario table into runs")
+    if not rows:
+        return per_product.limit(0).select(*[F.lit(None).alias(c) for c in SCENARIO_COLUMNS])
+    literal = F.array(
+        *[
+            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in params.schema.fields])
+            for r in rows
+        ]
     )
+    grid = per_product.withColumn("_s", F.explode(literal)).select("product_id", "cumulative_qty_sold", "units_in_window", "_s.*")
+    grid = grid.withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
     recs = apply_policy(grid, window_days)
     return recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})

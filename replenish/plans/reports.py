@@ -154,3 +154,25 @@ def run_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         | ~F.col("qty_before").eqNullSafe(F.col("qty_after"))
     )
     return joined.where(changed).select("product_id", "status_before", "status_after", "qty_before", "qty_after")
+
+
+def restock_budget(fact: DataFrame, recs: DataFrame, start, end) -> DataFrame:
+    """Value of each product's recommended order at its trailing-window unit price.
+
+    The unit price is window revenue over window units, rounded half up to
+    cents; it and the order value are NULL when the product sold nothing (or
+    nothing priced) in the window.  Money stays in exact decimals.
+    """
+    in_window = F.col("date").between(F.lit(start), F.lit(end))
+    window = fact.where(in_window).groupBy("product_id").agg(
+        F.sum("qty_sold").alias("_units"), F.sum("revenue").alias("_revenue")
+    )
+    price = F.when(F.col("_units") > 0, (F.col("_revenue") / F.col("_units").cast("decimal(20,0)")).cast("decimal(18,2)"))
+    priced = recs.select("product_id", "recommended_order_qty", "status").join(window, "product_id", "left")
+    return priced.withColumn("avg_unit_price_30d", price).select(
+        "product_id",
+        "recommended_order_qty",
+        "status",
+        "avg_unit_price_30d",
+        (F.col("recommended_order_qty").cast("decimal(20,0)") * F.col("avg_unit_price_30d")).cast("decimal(18,2)").alias("order_value"),
+    )

@@ -24,6 +24,7 @@ CASES = [
     ("daily_rolling_demand", reports.daily_rolling_demand, reports_sql.DAILY_ROLLING_DEMAND_SQL),
     ("daily_stock_trajectory", reports.daily_stock_trajectory, reports_sql.DAILY_STOCK_TRAJECTORY_SQL),
     ("stockout_dates", reports.stockout_dates, reports_sql.STOCKOUT_DATES_SQL),
+    ("restock_budget", reports.restock_budget, reports_sql.RESTOCK_BUDGET_SQL),
 ]
 
 
