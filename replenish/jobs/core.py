@@ -16,7 +16,7 @@ from replenish.plans import inventory as inv
 from replenish.plans import recommend as rec
 from replenish.plans import sales
 from replenish.policy import DEFAULT_POLICY, Policy, as_utc
-from replenish.sources.scratch import stage
+from replenish.sources.scratch import stage, write_table
 from replenish.sources.tables import read_lines, read_orders
 
 # Run time of the reference report, in UTC.
@@ -33,20 +33,26 @@ def valid_sales_lines(spark: SparkSession, tables_dir: str, policy: Policy = DEF
     return sales.sales_lines(read_orders(spark, tables_dir), read_lines(spark, tables_dir), policy, visibility_cutoff(visible))
 
 
-def sales_daily_fact(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
-    """Daily units, revenue and freight per product (NULL-date rows included)."""
+def build_sales_daily_fact(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
+    """The plan of the daily fact (NULL-date rows included), not yet written."""
     return sales.fact_sales_daily(valid_sales_lines(spark, tables_dir, policy, visible))
 
 
+def sales_daily_fact(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Daily units, revenue and freight per product, written as a table and read back."""
+    return write_table(build_sales_daily_fact(spark, tables_dir), "fact_sales_daily", out_path)
+
+
 def staged_fact(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
     """The daily fact, written once to scratch so later steps reuse it."""
-    return stage(sales_daily_fact(spark, tables_dir, policy, visible), "fact")
+    return stage(build_sales_daily_fact(spark, tables_dir, policy, visible), "fact")
 
 
-def inventory_snapshot(spark: SparkSession, tables_dir: str, starting_stock: int = 100) -> DataFrame:
-    """Estimated stock per product from all sales, stamped with the latest sale date."""
+def inventory_snapshot(spark: SparkSession, tables_dir: str, starting_stock: int = 100, out_path: str | None = None) -> DataFrame:
+    """Estimated stock per product from all sales, stamped with the latest sale date,
+    written as a table and read back."""
     policy = Policy(starting_stock=starting_stock)
-    return inv.inventory_snapshot(staged_fact(spark, tables_dir, policy), policy)
+    return write_table(inv.inventory_snapshot(staged_fact(spark, tables_dir, policy), policy), "inventory_snapshot", out_path)
 
 
 def recommend_from_fact(fact: DataFrame, policy: Policy, run_ts, daily_safety: bool = False, keep_internal: bool = False):
@@ -61,9 +67,10 @@ def restock_recommendation(
     policy: Policy = DEFAULT_POLICY,
     visible=None,
 ) -> DataFrame:
-    """Per product: 30-day demand, safety stock, reorder point, cover, order quantity, status."""
+    """Per product: 30-day demand, safety stock, reorder point, cover, order quantity, status;
+    written as a table and read back."""
     fact = staged_fact(spark, tables_dir, policy, visible)
-    return recommend_from_fact(fact, policy, run_ts)
+    return write_table(recommend_from_fact(fact, policy, run_ts), "restock_recommendation")
 
 
 def restock_recommendation_backdated(spark: SparkSession, tables_dir: str, run_ts="2023-03-31 12:00:00") -> DataFrame:

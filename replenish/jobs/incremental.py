@@ -72,10 +72,11 @@ def advance(spark: SparkSession, layout: dict, pipeline: str, end: dt.datetime,
     store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, ntz_literal(now)))
 
 
-def _incremental_marts(spark: SparkSession, tables_dir: str, pipeline: str, days: int, lookback_days: int):
-    """Load a fact mart as of the watermark, then refresh one slice (and retry it)."""
+def _incremental_marts(spark: SparkSession, tables_dir: str, pipeline: str, days: int, lookback_days: int, attempts: int = 1):
+    """Load a fact mart as of the watermark, then refresh one slice (``attempts``
+    times: a retried slice changes nothing)."""
     marts_dir = scratch_dir(spark, "marts")
-    layout = store.create_marts(spark, marts_dir)
+    layout = store.mart_layout(marts_dir)
     watermarks = read_watermarks(spark, tables_dir)
     seed_watermarks(spark, layout, watermarks)
     start = watermark_of(store.read(spark, layout["etl_metadata"]), pipeline)
@@ -83,17 +84,22 @@ def _incremental_marts(spark: SparkSession, tables_dir: str, pipeline: str, days
     orders, lines = read_orders(spark, tables_dir), read_lines(spark, tables_dir)
     initial = dated(fact_sales_daily(sales_lines(_visible(orders, start), _visible(lines, start))))
     store.merge(spark, layout["fact_sales_daily"], initial.where(F.col("date") <= F.lit(start.date())))
-    for _ in range(2):
+    for _ in range(attempts):
         refresh_fact_slice(spark, orders, lines, layout, start, end, lookback_days)
     advance(spark, layout, pipeline, end, end)
     return layout, start, end
 
 
 def incremental_sales_daily(
-    spark: SparkSession, tables_dir: str, pipeline: str = INCREMENTAL_PIPELINE, days: int = SLICE_DAYS, lookback_days: int = 0
+    spark: SparkSession,
+    tables_dir: str,
+    pipeline: str = INCREMENTAL_PIPELINE,
+    days: int = SLICE_DAYS,
+    lookback_days: int = 0,
+    attempts: int = 1,
 ) -> DataFrame:
     """The fact mart after one watermark slice refreshed the dates it touches."""
-    layout, _, _ = _incremental_marts(spark, tables_dir, pipeline, days, lookback_days)
+    layout, _, _ = _incremental_marts(spark, tables_dir, pipeline, days, lookback_days, attempts)
     return store.read(spark, layout["fact_sales_daily"])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from replenish.jobs.core import (
     REPORT_RUN_TS,
     recommend_from_fact,
-    sales_daily_fact,
+    build_sales_daily_fact,
     staged_fact,
     valid_sales_lines,
     visibility_cutoff,
@@ -71,8 +71,8 @@ def sales_daily_upsert(
 ) -> DataFrame:
     """Merge a batch of recent daily sales into a fact mart loaded earlier, twice (replay)."""
     table = store.mart_layout(scratch_dir(spark, "marts"))["fact_sales_daily"]
-    target = dated(sales_daily_fact(spark, tables_dir, visible=target_visible))
-    batch = sales_daily_fact(spark, tables_dir).where(F.col("date") >= F.lit(batch_from))
+    target = dated(build_sales_daily_fact(spark, tables_dir, visible=target_visible))
+    batch = build_sales_daily_fact(spark, tables_dir).where(F.col("date") >= F.lit(batch_from))
     store.merge(spark, table, target)
     store.merge(spark, table, batch)
     store.merge(spark, table, batch)
@@ -124,7 +124,7 @@ def top_restock_by_run_date(spark: SparkSession, tables_dir: str, k: int = 10) -
 def stale_sales_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact mart rows an upsert-only load left wrong, against a full recompute."""
     mart = sales_daily_upsert(spark, tables_dir)
-    truth = dated(sales_daily_fact(spark, tables_dir))
+    truth = dated(build_sales_daily_fact(spark, tables_dir))
     return reports_stale(mart, truth)
 
 
@@ -149,7 +149,7 @@ def reports_stale(mart: DataFrame, truth: DataFrame) -> DataFrame:
 def sales_daily_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the daily fact as one sorted, headered CSV file and read it back typed."""
     folder = scratch_dir(spark, "export") + "/fact_sales_daily"
-    return export_single_csv(sales_daily_fact(spark, tables_dir), folder, MARTS["fact_sales_daily"].schema, ["date", "product_id"])
+    return export_single_csv(build_sales_daily_fact(spark, tables_dir), folder, MARTS["fact_sales_daily"].schema, ["date", "product_id"])
 
 
 # Four refresh runs: (run time, data visible at); the last sees no valid sale and fails.

@@ -150,12 +150,15 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
 def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bool = True) -> None:
     """Upsert ``batch`` by key, rewriting only the partitions it touches.
 
-    Partitioned writes are rebalanced on the partition column, so each
+    The first load into an absent table is a plain write.  Partitioned writes are rebalanced on the partition column, so each
     partition gets a few well-sized files rather than one per task.
     """
     rows = batch.select(*table.contract.columns)
     if validate:
         require_batch_keys(rows, table.key, table.contract.name)
+    if not exists(spark, table):
+        _write(rows, table, dynamic=False)
+        return
     if table.partition_column:
         target = read_partitions(spark, table, partition_values(rows, table))
         merged = upsert(target, rows, table.key)
@@ -198,6 +201,9 @@ def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates
     partition would end up with no rows at all, the whole table is rewritten
     instead, because a partition overwrite cannot express an empty partition.
     """
+    if not exists(spark, table):
+        _write(rows.select(*table.contract.columns), table, dynamic=False)
+        return
     values = [r[0] for r in dates.select(date_col).distinct().collect()]
     touched = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField(date_col, T.DateType())]))
     batch = rows.select(*table.contract.columns)

@@ -36,3 +36,15 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def write_table(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table and return it read back.
+
+    ``path`` must not exist yet (nothing is ever overwritten); without one the
+    table goes to a fresh folder under the checkpoint directory.
+    """
+    spark = df.sparkSession
+    target = path if path is not None else scratch_dir(spark, label)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -22,3 +22,9 @@ CASES = [
 def test_matches_duckdb(spark, request, folder, name, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert assert_same(job(spark, tables_dir), tables_dir, sql) > 0
+
+
+def test_retried_slice_changes_nothing(spark, sf01):
+    once = incremental.incremental_sales_daily(spark, sf01, attempts=1)
+    twice = incremental.incremental_sales_daily(spark, sf01, attempts=2)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)

@@ -35,3 +35,9 @@ def test_run_audit_log_records_every_run(spark, sf01):
     assert {r["pipeline_name"] for r in rows} == {"restock_hourly"}
     assert rows[-1]["row_count"] is None
     assert all(r["row_count"] and r["row_count"] > 0 for r in rows[:3])
+
+
+def test_rerun_of_the_refresh_changes_nothing(spark, sf01):
+    once = marts.hourly_mart_refresh(spark, sf01, runs=1)
+    twice = marts.hourly_mart_refresh(spark, sf01, runs=2)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
