@@ -14,20 +14,11 @@ from replenish.operators.lines import flag_line_problems
 from replenish.operators.orders import distinct_order_rows, flag_order_problems, orders_current_state as current_state
 from replenish.plans import quality
 from replenish.policy import VALID_STATUSES
-from replenish.schemas import TableContract, schema_of
+from replenish.schemas import CURRENT_ORDERS
 from replenish.sources import marts as store
 from replenish.sources.scratch import scratch_dir
 from replenish.sources.tables import read_lines, read_orders, read_products, read_translation
 
-CURRENT_ORDERS = TableContract(
-    "current_orders",
-    schema_of(
-        "order_id STRING, order_status STRING, order_purchase_timestamp STRING, ingested_at TIMESTAMP, "
-        "first_ingested_at TIMESTAMP, versions BIGINT"
-    ),
-    key=("order_id",),
-    nullable=("order_status", "order_purchase_timestamp"),
-)
 
 
 def split_by_problem(df: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

@@ -128,8 +128,7 @@ def refresh_marts(
     seed_watermarks(spark, layout, watermarks)
     try:
         lines_valid = stage(sales.sales_lines(orders, lines, policy), "valid_lines")
-        quarantine = lines_valid.where(F.col("sale_date").isNull())
-        quarantine.write.mode("overwrite").parquet(f"{marts_dir.rstrip('/')}/quarantine/undated_lines")
+        store.merge(spark, layout["quarantined_lines"], lines_valid.where(F.col("sale_date").isNull()), validate=False)
         fact = stage(sales.fact_sales_daily(lines_valid.where(F.col("sale_date").isNotNull())), "fact")
         rows = write_batches(spark, layout, build_batches(fact, policy, run))
         record_success(spark, layout, pipeline, run, run)

@@ -159,6 +159,28 @@ MARTS: dict[str, TableContract] = {
     c.name: c for c in (FACT_SALES_DAILY, INVENTORY_SNAPSHOT, RESTOCK_RECOMMENDATION)
 }
 
+# Valid sales lines set aside by a refresh because their purchase time does not parse.
+QUARANTINED_LINES = TableContract(
+    "quarantined_lines",
+    schema_of(
+        "order_id STRING, order_item_id INT, product_id STRING, price DECIMAL(18,2), freight_value DECIMAL(18,2), "
+        "order_status STRING, purchase_ts TIMESTAMP, sale_date DATE"
+    ),
+    key=("order_id", "order_item_id"),
+    nullable=("price", "freight_value", "purchase_ts", "sale_date"),
+)
+
+# One current row per order, as kept by the current-orders table.
+CURRENT_ORDERS = TableContract(
+    "current_orders",
+    schema_of(
+        "order_id STRING, order_status STRING, order_purchase_timestamp STRING, ingested_at TIMESTAMP, "
+        "first_ingested_at TIMESTAMP, versions BIGINT"
+    ),
+    key=("order_id",),
+    nullable=("order_status", "order_purchase_timestamp"),
+)
+
 # Schema of a recommendation run before it is conformed to the mart.
 RECOMMENDATION_RUN = schema_of(
     "run_ts TIMESTAMP, run_date DATE, product_id STRING, avg_daily_sales_30d DOUBLE, "

@@ -24,6 +24,7 @@ from replenish.schemas import (
     ETL_METADATA,
     FACT_SALES_DAILY,
     INVENTORY_SNAPSHOT,
+    QUARANTINED_LINES,
     RESTOCK_RECOMMENDATION,
     RUN_AUDIT,
     TableContract,
@@ -67,6 +68,7 @@ def mart_layout(marts_dir: str) -> dict[str, KeyedTable]:
         "restock_recommendation": KeyedTable(RESTOCK_RECOMMENDATION, f"{root}/restock_recommendation", "run_date"),
         "etl_metadata": KeyedTable(ETL_METADATA, f"{root}/etl_metadata"),
         "run_audit": KeyedTable(RUN_AUDIT, f"{root}/run_audit"),
+        "quarantined_lines": KeyedTable(QUARANTINED_LINES, f"{root}/quarantined_lines"),
     }
 
 

@@ -27,7 +27,7 @@ from replenish.operators.orders import distinct_order_rows, orders_current_state
 from replenish.plans import sales
 from replenish.plans.marts import build_batches, write_batches
 from replenish.policy import DEFAULT_POLICY, Policy
-from replenish.schemas import FACT_SALES_DAILY, TableContract, schema_of
+from replenish.schemas import CURRENT_ORDERS, FACT_SALES_DAILY, QUARANTINED_LINES, TableContract, schema_of
 from replenish.sources import marts as store
 from replenish.sources.scratch import stage
 
@@ -64,15 +64,6 @@ ORDER_VERSIONS = TableContract(
     nullable=("order_status", "order_purchase_timestamp"),
 )
 
-CURRENT_ORDERS = TableContract(
-    "current_orders",
-    schema_of(
-        "order_id STRING, order_status STRING, order_purchase_timestamp STRING, ingested_at TIMESTAMP, "
-        "first_ingested_at TIMESTAMP, versions BIGINT"
-    ),
-    key=("order_id",),
-    nullable=("order_status", "order_purchase_timestamp"),
-)
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -107,11 +98,12 @@ def stream_tables(root: str) -> dict[str, store.KeyedTable]:
         "quarantine": store.KeyedTable(LINE_ROWS, f"{r}/lines_quarantine"),
         "versions": store.KeyedTable(ORDER_VERSIONS, f"{r}/order_versions"),
         "current": store.KeyedTable(CURRENT_ORDERS, f"{r}/current_orders"),
+        "quarantined": store.KeyedTable(QUARANTINED_LINES, f"{r}/quarantined_lines"),
     }
 
 
 def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, orders: DataFrame, policy: Policy) -> DataFrame:
-    """Merge a micro-batch's valid lines into the landed table; returns the touched dates.
+    """Merge a micro-batch's valid lines into the landed table; returns them (staged).
 
     Lines resolve against the full order table, so a line arriving days after
     its order is still counted under the order's current state.
@@ -119,7 +111,12 @@ def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, orders: Data
     valid = valid_sales_lines(orders, batch, policy.valid_statuses)
     staged = stage(valid, "landed_batch")
     store.merge(spark, tables["landed"], staged, validate=False)
-    return staged.select(F.col("sale_date").alias("date")).distinct()
+    return staged
+
+
+def touched(landed_batch: DataFrame) -> DataFrame:
+    """The sale dates a landed micro-batch touches (NULL included)."""
+    return landed_batch.select(F.col("sale_date").alias("date")).distinct()
 
 
 def refresh_fact_dates(spark: SparkSession, tables: dict, dates: DataFrame) -> None:
@@ -141,7 +138,8 @@ def sales_fact_handler(tables: dict, orders: DataFrame, policy: Policy = DEFAULT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        dates = land_lines(spark, tables, batch, orders, policy)
+        landed = land_lines(spark, tables, batch, orders, policy)
+        dates = touched(landed)
         if not dates.isEmpty():
             refresh_fact_dates(spark, tables, stage(dates, "touched_dates"))
 
@@ -153,14 +151,16 @@ def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy:
 
     After the fact is refreshed for the touched dates, snapshot and
     recommendation are rebuilt from the dated fact (stock needs all history)
-    and upserted; lines with an unparseable purchase time stay out of the
-    marts, as in the hourly refresh.
+    and upserted; lines with an unparseable purchase time are quarantined and
+    stay out of the marts, as in the hourly refresh.
     """
-    update_fact = sales_fact_handler(tables, orders, policy)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        update_fact(batch, batch_id)
+        landed = land_lines(spark, tables, batch, orders, policy)
+        store.merge(spark, tables["quarantined"], landed.where(F.col("sale_date").isNull()), validate=False)
+        dates = touched(landed)
+        if not dates.isEmpty():
+            refresh_fact_dates(spark, tables, stage(dates, "touched_dates"))
         fact = stage(sales.dated(store.read(spark, tables["fact"])), "stream_fact")
         if not fact.isEmpty():
             write_batches(spark, layout, build_batches(fact, policy, run_ts))
