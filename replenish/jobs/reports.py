@@ -136,3 +136,10 @@ def restock_budget(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -
     fact = staged_fact(spark, tables_dir)
     _, _, start, anchor = demand_window(fact, run_ts, DEFAULT_POLICY.window_days)
     return reports.restock_budget(fact, recommend_from_fact(fact, DEFAULT_POLICY, run_ts), start, anchor)
+
+
+def category_stock_cover(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -> DataFrame:
+    """Estimated stock, 30-day demand and days of cover per English category."""
+    fact = staged_fact(spark, tables_dir)
+    recs = recommend_from_fact(fact, DEFAULT_POLICY, run_ts, keep_internal=True)
+    return reports.category_stock_cover(recs, _categories(spark, tables_dir), DEFAULT_POLICY.window_days)

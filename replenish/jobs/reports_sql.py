@@ -172,3 +172,15 @@ SELECT product_id, recommended_order_qty, status, CAST(price_exact AS DECIMAL(18
        CAST(recommended_order_qty * CAST(price_exact AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS order_value
 FROM p
 """
+
+CATEGORY_STOCK_COVER_SQL = f"""
+WITH r AS (SELECT product_id, current_stock, d FROM ({policy_rows_sql(FACT, REPORT_RUN_TS)})),
+g AS (
+    SELECT c.category_english, count(*) AS products, CAST(sum(r.current_stock) AS BIGINT) AS current_stock,
+           CAST(round(sum(r.d * 30)) AS BIGINT) AS units_30d
+    FROM r LEFT JOIN ({CATEGORIES}) c USING (product_id) GROUP BY c.category_english)
+SELECT category_english, products, current_stock, units_30d,
+       round(CAST(units_30d AS DOUBLE) / 30.0, 4) AS avg_daily_sales_30d,
+       round(CASE WHEN units_30d > 0 THEN CAST(current_stock AS DOUBLE) / (CAST(units_30d AS DOUBLE) / 30.0) END, 2) AS cover_days
+FROM g
+"""

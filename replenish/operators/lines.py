@@ -29,20 +29,18 @@ def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id", "inner")
 
 
-def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[str]) -> DataFrame:
-    """The cleaned sales grain: one row per sold unit of an order that is currently valid.
-
-    Each order is resolved to its latest version first (so a later cancellation
-    removes its lines), lines are de-duplicated on their key, and the purchase
-    text is parsed.  Lines with an unparseable purchase time are kept with a
-    NULL ``purchase_ts`` and ``sale_date``.
-    """
+def valid_order_states(orders: DataFrame, statuses: Iterable[str]) -> DataFrame:
+    """Orders whose current state is valid: ``order_id, order_status, order_purchase_timestamp``."""
     state = current_orders(orders.select("order_id", "order_status", "order_purchase_timestamp", "ingested_at"))
-    valid = state.where(is_valid_status("order_status", statuses)).select(
+    return state.where(is_valid_status("order_status", statuses)).select(
         "order_id", "order_status", "order_purchase_timestamp"
     )
+
+
+def lines_of_valid_orders(lines: DataFrame, states: DataFrame) -> DataFrame:
+    """De-duplicated lines joined to their order's valid current state, purchase time parsed."""
     units = distinct_lines(lines.select("order_id", "order_item_id", "product_id", "price", "freight_value"))
-    return join_lines_orders(units, valid).select(
+    return join_lines_orders(units, states).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -54,6 +52,17 @@ def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[st
     )
 
 
+def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[str]) -> DataFrame:
+    """The cleaned sales grain: one row per sold unit of an order that is currently valid.
+
+    Each order is resolved to its latest version first (so a later cancellation
+    removes its lines), lines are de-duplicated on their key, and the purchase
+    text is parsed.  Lines with an unparseable purchase time are kept with a
+    NULL ``purchase_ts`` and ``sale_date``.
+    """
+    return lines_of_valid_orders(lines, valid_order_states(orders, statuses))
+
+
 def flag_line_problems(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """De-duplicate lines and add a ``problem`` code: unknown order, else unknown product.
 

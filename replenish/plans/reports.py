@@ -176,3 +176,26 @@ def restock_budget(fact: DataFrame, recs: DataFrame, start, end) -> DataFrame:
         "avg_unit_price_30d",
         (F.col("recommended_order_qty").cast("decimal(20,0)") * F.col("avg_unit_price_30d")).cast("decimal(18,2)").alias("order_value"),
     )
+
+
+def category_stock_cover(recs_internal: DataFrame, categories: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per English category: products, estimated stock, window units, daily demand
+    and days of cover (stock over daily demand; NULL without demand).
+
+    Takes recommendation rows kept with their window units, so the totals
+    are exact sums of units rather than of rounded per-product averages.
+    """
+    per = with_category(recs_internal, categories).groupBy("category_english").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("current_stock").cast("bigint").alias("current_stock"),
+        F.coalesce(F.sum("units_in_window"), F.lit(0)).cast("bigint").alias("units_30d"),
+    )
+    daily = F.col("units_30d").cast("double") / F.lit(float(window_days))
+    return per.select(
+        "category_english",
+        "products",
+        "current_stock",
+        "units_30d",
+        F.round(daily, 4).alias("avg_daily_sales_30d"),
+        F.round(F.when(daily > 0, F.col("current_stock").cast("double") / daily), 2).alias("cover_days"),
+    )

@@ -152,8 +152,9 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
 def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bool = True) -> None:
     """Upsert ``batch`` by key, rewriting only the partitions it touches.
 
-    The first load into an absent table is a plain write.  Partitioned writes are rebalanced on the partition column, so each
-    partition gets a few well-sized files rather than one per task.
+    The first load into an absent table is a plain write.  Partitioned
+    writes are rebalanced on the partition column, so each partition gets a
+    few well-sized files rather than one per task.
     """
     rows = batch.select(*table.contract.columns)
     if validate:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replenish.operators.lines import LINE_KEY, flag_line_problems, valid_sales_lines
+from replenish.operators.lines import LINE_KEY, flag_line_problems, lines_of_valid_orders, valid_order_states
 from replenish.operators.orders import distinct_order_rows, orders_current_state
 from replenish.plans import sales
 from replenish.plans.marts import build_batches, write_batches
@@ -102,14 +102,14 @@ def stream_tables(root: str) -> dict[str, store.KeyedTable]:
     }
 
 
-def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, orders: DataFrame, policy: Policy) -> DataFrame:
+def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, states: DataFrame) -> DataFrame:
     """Merge a micro-batch's valid lines into the landed table; returns them (staged).
 
-    Lines resolve against the full order table, so a line arriving days after
-    its order is still counted under the order's current state.
+    Lines resolve against the valid current state of the full order table
+    (``states``, computed once per stream), so a line arriving days after its
+    order is still counted under the order's current state.
     """
-    valid = valid_sales_lines(orders, batch, policy.valid_statuses)
-    staged = stage(valid, "landed_batch")
+    staged = stage(lines_of_valid_orders(batch, states), "landed_batch")
     store.merge(spark, tables["landed"], staged, validate=False)
     return staged
 
@@ -133,12 +133,18 @@ def refresh_fact_dates(spark: SparkSession, tables: dict, dates: DataFrame) -> N
     store.replace_dates(spark, tables["fact"], rows, dates)
 
 
+def order_states(orders: DataFrame, policy: Policy) -> DataFrame:
+    """Valid current order states, written once to scratch for all micro-batches."""
+    return stage(valid_order_states(orders, policy.valid_statuses), "order_states")
+
+
 def sales_fact_handler(tables: dict, orders: DataFrame, policy: Policy = DEFAULT_POLICY):
     """``foreachBatch`` handler keeping the daily fact current, replay-safe."""
+    states = order_states(orders, policy)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = land_lines(spark, tables, batch, orders, policy)
+        landed = land_lines(spark, tables, batch, states)
         dates = touched(landed)
         if not dates.isEmpty():
             refresh_fact_dates(spark, tables, stage(dates, "touched_dates"))
@@ -154,9 +160,11 @@ def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy:
     and upserted; lines with an unparseable purchase time are quarantined and
     stay out of the marts, as in the hourly refresh.
     """
+    states = order_states(orders, policy)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = land_lines(spark, tables, batch, orders, policy)
+        landed = land_lines(spark, tables, batch, states)
         store.merge(spark, tables["quarantined"], landed.where(F.col("sale_date").isNull()), validate=False)
         dates = touched(landed)
         if not dates.isEmpty():
@@ -169,7 +177,13 @@ def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy:
 
 
 def lines_ingest_handler(tables: dict, orders: DataFrame, products: DataFrame):
-    """``foreachBatch`` handler splitting lines into clean and quarantine tables."""
+    """``foreachBatch`` handler splitting lines into clean and quarantine tables.
+
+    The known order and product ids are written once to scratch and reused by
+    every micro-batch.
+    """
+    orders = stage(orders.select("order_id").distinct(), "known_orders")
+    products = stage(products.select("product_id").distinct(), "known_products")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -25,6 +25,7 @@ CASES = [
     ("daily_stock_trajectory", reports.daily_stock_trajectory, reports_sql.DAILY_STOCK_TRAJECTORY_SQL),
     ("stockout_dates", reports.stockout_dates, reports_sql.STOCKOUT_DATES_SQL),
     ("restock_budget", reports.restock_budget, reports_sql.RESTOCK_BUDGET_SQL),
+    ("category_stock_cover", reports.category_stock_cover, reports_sql.CATEGORY_STOCK_COVER_SQL),
 ]
 
 
