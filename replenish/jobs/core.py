@@ -19,7 +19,7 @@ from replenish.policy import DEFAULT_POLICY, Policy, as_utc
 from replenish.sources.scratch import stage, write_table
 from replenish.sources.tables import read_lines, read_orders
 
-# Run time of the reference report, in UTC.
+# Run time of the standard report, in UTC.
 REPORT_RUN_TS = "2026-01-17 03:10:00"
 
 

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replenish.jobs.core import REPORT_RUN_TS, recommend_from_fact, staged_fact, valid_sales_lines
+from replenish.jobs.core import REPORT_RUN_TS, build_sales_daily_fact, recommend_from_fact, staged_fact, valid_sales_lines
 from replenish.plans import history, reports
 from replenish.plans.recommend import demand_window, scenario_recommendations
 from replenish.policy import DEFAULT_POLICY
@@ -55,7 +55,7 @@ def products_english_category(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def category_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily units, revenue and freight per English category."""
-    return reports.category_daily_sales(staged_fact(spark, tables_dir), _categories(spark, tables_dir))
+    return reports.category_daily_sales(build_sales_daily_fact(spark, tables_dir), _categories(spark, tables_dir))
 
 
 def restock_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,12 +111,12 @@ def recommendation_run_diff(
 
 def daily_rolling_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing 30-day demand per product as of each day it sold."""
-    return history.daily_rolling_demand(staged_fact(spark, tables_dir))
+    return history.daily_rolling_demand(build_sales_daily_fact(spark, tables_dir))
 
 
 def daily_stock_trajectory(spark: SparkSession, tables_dir: str, starting_stock: int = 100) -> DataFrame:
     """Estimated stock after each day a product sold."""
-    return history.daily_stock_trajectory(staged_fact(spark, tables_dir), starting_stock)
+    return history.daily_stock_trajectory(build_sales_daily_fact(spark, tables_dir), starting_stock)
 
 
 def stockout_dates(spark: SparkSession, tables_dir: str, starting_stock: int = 100) -> DataFrame:

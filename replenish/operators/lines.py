@@ -66,7 +66,7 @@ def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[st
 def flag_line_problems(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """De-duplicate lines and add a ``problem`` code: unknown order, else unknown product.
 
-    Both lookups are semi-joins against the distinct ids of the reference table,
+    Both lookups are semi-joins against the distinct ids of the lookup table,
     expressed as left joins to a one-column key set so that each line keeps
     its row; ids are compared exactly.
     """

@@ -12,7 +12,7 @@ from replenish.operators.lines import distinct_lines
 from replenish.operators.orders import distinct_order_rows, is_valid_status
 
 
-def _checks(table: str, agg_row: DataFrame, names: list[str]) -> DataFrame:
+def _as_check_rows(table: str, agg_row: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row aggregate into ``(table_name, check_name, row_count)`` rows."""
     pairs = ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names)
     return agg_row.selectExpr(f"stack({len(names)}, {pairs}) AS (check_name, row_count)").select(
@@ -44,8 +44,8 @@ def order_checks(orders: DataFrame) -> DataFrame:
     return reduce(
         DataFrame.unionByName,
         [
-            _checks("shop_orders", rows, ["rows"]),
-            _checks(
+            _as_check_rows("shop_orders", rows, ["rows"]),
+            _as_check_rows(
                 "shop_orders",
                 totals,
                 ["orders", "multi_version_orders", "null_status", "invalid_purchase_time", "null_purchase_time"],
@@ -58,7 +58,7 @@ def order_checks(orders: DataFrame) -> DataFrame:
 def _repeated(table: str, rows: DataFrame, totals: DataFrame) -> DataFrame:
     """``rows - distinct rows`` from two one-row aggregates, as a union then a sum."""
     both = rows.select(F.col("rows").alias("v")).unionByName(totals.select((-F.col("distinct_rows")).alias("v")))
-    return _checks(table, both.agg(F.sum("v").alias("repeated_rows")), ["repeated_rows"])
+    return _as_check_rows(table, both.agg(F.sum("v").alias("repeated_rows")), ["repeated_rows"])
 
 
 def line_checks(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,9 +78,9 @@ def line_checks(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     return reduce(
         DataFrame.unionByName,
         [
-            _checks("order_lines", rows, ["rows"]),
+            _as_check_rows("order_lines", rows, ["rows"]),
             _repeated("order_lines", rows, totals),
-            _checks("order_lines", totals, ["orphan_lines", "unknown_product_lines", "null_price", "null_freight"]),
+            _as_check_rows("order_lines", totals, ["orphan_lines", "unknown_product_lines", "null_price", "null_freight"]),
         ],
     )
 
@@ -93,7 +93,7 @@ def product_checks(products: DataFrame, translation: DataFrame) -> DataFrame:
         F.count_if(F.col("product_category_name").isNull()).alias("null_category"),
         F.count_if(F.col("product_category_name").isNotNull() & F.col("_t").isNull()).alias("untranslated_category"),
     )
-    return _checks("products", totals, ["rows", "null_category", "untranslated_category"])
+    return _as_check_rows("products", totals, ["rows", "null_category", "untranslated_category"])
 
 
 def raw_quality_report(orders: DataFrame, lines: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
