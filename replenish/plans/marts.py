@@ -118,9 +118,10 @@ def refresh_marts(
 ) -> RefreshOutcome:
     """Rebuild fact, snapshot and recommendation from raw tables and upsert the marts.
 
-    Lines whose purchase time does not parse are quarantined (their date
-    cannot be a mart key); everything else follows the fact, snapshot and
-    recommendation definitions.  Returns the outcome; a failure is recorded
+    Lines whose purchase time does not parse are set aside (their date cannot
+    be a mart key) and kept in the quarantine table once the marts are
+    written; everything else follows the fact, snapshot and recommendation
+    definitions.  Returns the outcome; a failure is recorded
     in the audit and then re-raised.
     """
     run = parse_run_ts(run_ts)
@@ -128,9 +129,9 @@ def refresh_marts(
     seed_watermarks(spark, layout, watermarks)
     try:
         lines_valid = stage(sales.sales_lines(orders, lines, policy), "valid_lines")
-        store.merge(spark, layout["quarantined_lines"], lines_valid.where(F.col("sale_date").isNull()), validate=False)
         fact = stage(sales.fact_sales_daily(lines_valid.where(F.col("sale_date").isNotNull())), "fact")
         rows = write_batches(spark, layout, build_batches(fact, policy, run))
+        store.merge(spark, layout["quarantined_lines"], lines_valid.where(F.col("sale_date").isNull()), validate=False)
         record_success(spark, layout, pipeline, run, run)
         outcome = RefreshOutcome(pipeline, run, "SUCCESS", rows, None)
         record_run(spark, layout, outcome)

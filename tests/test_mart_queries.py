@@ -41,3 +41,19 @@ def test_rerun_of_the_refresh_changes_nothing(spark, sf01):
     once = marts.hourly_mart_refresh(spark, sf01, runs=1)
     twice = marts.hourly_mart_refresh(spark, sf01, runs=2)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_failed_run_writes_no_mart_rows_but_is_audited(spark, sf01):
+    from replenish.sources import marts as store
+    from replenish.sources.scratch import scratch_dir
+
+    marts_dir = scratch_dir(spark, "test-marts")
+    with pytest.raises(ValueError, match="no dated sales"):
+        marts._run(spark, sf01, marts_dir, "2026-01-18 04:10:00", "2020-12-31 00:00:00")
+    layout = store.mart_layout(marts_dir)
+    for name in ("fact_sales_daily", "inventory_snapshot", "restock_recommendation", "quarantined_lines"):
+        assert store.read(spark, layout[name]).count() == 0, name
+    audit = store.read(spark, layout["run_audit"]).collect()
+    assert [(r["status"], r["row_count"]) for r in audit] == [("FAILED", None)]
+    marks = {r["pipeline_name"]: r["last_watermark_ts"] for r in store.read(spark, layout["etl_metadata"]).collect()}
+    assert marks["restock_hourly"].year == 2016
