@@ -18,6 +18,7 @@ from replenish.sources.scratch import scratch_dir
 from replenish.sources.tables import read_orders, read_products
 from replenish.streaming.lines import (
     current_orders_handler,
+    start_every,
     file_stream,
     lines_ingest_handler,
     mart_refresh_handler,
@@ -73,3 +74,25 @@ def streaming_orders_current_state(spark: SparkSession, tables_dir: str) -> Data
 
     _run_twice(stream, current_orders_handler(tables), f"{root}/_checkpoints/orders")
     return store.read(spark, tables["current"])
+
+
+def start_mart_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    orders: DataFrame,
+    state_dir: str,
+    marts_dir: str,
+    every: str = "1 hour",
+    policy: Policy = DEFAULT_POLICY,
+):
+    """Keep the three marts current from order-line files arriving in ``landing_dir``.
+
+    Processes new files every ``every`` (each micro-batch at its own run
+    time) and keeps stream state and its checkpoint under ``state_dir``.
+    Returns the running query; stop it with ``query.stop()``.
+    """
+    tables = stream_tables(state_dir)
+    layout = store.create_marts(spark, marts_dir)
+    handler = mart_refresh_handler(tables, layout, orders, policy)
+    stream = file_stream(spark, landing_dir, ORDER_LINES)
+    return start_every(stream, handler, f"{state_dir.rstrip('/')}/_checkpoint", every)

@@ -26,7 +26,7 @@ from replenish.operators.lines import LINE_KEY, flag_line_problems, lines_of_val
 from replenish.operators.orders import distinct_order_rows, orders_current_state
 from replenish.plans import sales
 from replenish.plans.marts import build_batches, write_batches
-from replenish.policy import DEFAULT_POLICY, Policy
+from replenish.policy import DEFAULT_POLICY, Policy, parse_run_ts
 from replenish.schemas import CURRENT_ORDERS, FACT_SALES_DAILY, QUARANTINED_LINES, TableContract, schema_of
 from replenish.sources import marts as store
 from replenish.sources.scratch import stage
@@ -89,6 +89,16 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
+def start_every(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, every: str = "1 hour"):
+    """Start a long-running query that processes new data every ``every``; returns it."""
+    return (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def stream_tables(root: str) -> dict[str, store.KeyedTable]:
     r = root.rstrip("/")
     return {
@@ -152,10 +162,11 @@ def sales_fact_handler(tables: dict, orders: DataFrame, policy: Policy = DEFAULT
     return handle
 
 
-def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy: Policy, run_ts):
+def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy: Policy, run_ts=None):
     """``foreachBatch`` handler keeping all three marts current.
 
-    After the fact is refreshed for the touched dates, snapshot and
+    ``run_ts`` fixes the run time; without it each micro-batch runs at its own
+    wall-clock time.  After the fact is refreshed for the touched dates, snapshot and
     recommendation are rebuilt from the dated fact (stock needs all history)
     and upserted; lines with an unparseable purchase time are quarantined and
     stay out of the marts, as in the hourly refresh.
@@ -171,7 +182,7 @@ def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy:
             refresh_fact_dates(spark, tables, stage(dates, "touched_dates"))
         fact = stage(sales.dated(store.read(spark, tables["fact"])), "stream_fact")
         if not fact.isEmpty():
-            write_batches(spark, layout, build_batches(fact, policy, run_ts))
+            write_batches(spark, layout, build_batches(fact, policy, parse_run_ts(run_ts)))
 
     return handle
 

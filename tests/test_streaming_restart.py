@@ -83,3 +83,29 @@ def test_late_older_order_versions_never_win(spark, sf01):
     assert_same(store.read(spark, tables["current"]), sf01, ingest_sql.ORDERS_CURRENT_STATE_SQL)
     batch = orders_current_state(read_orders(spark, sf01))
     assert normalise(batch.collect()) == normalise(store.read(spark, tables["current"]).collect())
+
+
+def test_long_running_mart_stream(spark, sf01):
+    from replenish.jobs import marts_sql
+    from replenish.streaming.jobs import start_mart_stream
+    from tests.compare import duckdb_rows
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    parts = _split(read_lines(spark, sf01), 2, os.path.join(work, "prepared"))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    _land(parts[0], landing, 0)
+    marts_dir = os.path.join(work, "marts")
+    query = start_mart_stream(spark, landing, read_orders(spark, sf01), os.path.join(work, "state"), marts_dir, every="1 second")
+    try:
+        query.processAllAvailable()
+        _land(parts[1], landing, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = store.read(spark, store.mart_layout(marts_dir)["restock_recommendation"])
+    assert got.select("run_date").distinct().count() == 1
+    cols, rows = duckdb_rows(sf01, marts_sql.HOURLY_MART_REFRESH_SQL)
+    keep = [cols.index(c) for c in ("product_id", "current_stock", "recommended_order_qty", "status")]
+    want = sorted(tuple(r[i] for i in keep) for r in rows)
+    assert sorted(tuple(r) for r in got.select("product_id", "current_stock", "recommended_order_qty", "status").collect()) == want
