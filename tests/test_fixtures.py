@@ -243,3 +243,35 @@ def test_csv_stage_round_trip_keeps_types_and_nulls(spark):
     write_csv(rows.repartition(3), folder + "/parts")
     staged = scan_stage(spark, folder + "/parts", FACT_SALES_DAILY.schema, "date")
     assert sorted(map(tuple, staged.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
+def test_late_order_needs_a_lookback(spark, orders, items):
+    from replenish.operators.merge import replace_groups
+
+    # A made-up order purchased on 2018-02-28 that only arrives on 2018-03-05.
+    late_at = dt.datetime(2018, 3, 5, tzinfo=dt.timezone.utc)
+    late_order = spark.createDataFrame([("o10", "delivered", "2018-02-28 12:00:00", late_at)], orders.schema)
+    late_item = spark.createDataFrame([("o10", 1, "E", Decimal("3.00"), Decimal("0.10"), late_at)], items.schema)
+    all_orders, all_items = orders.unionByName(late_order), items.unionByName(late_item)
+    start, end = parse_run_ts("2018-03-02 00:00:00"), parse_run_ts("2018-03-09 00:00:00")
+    target = sales.sales_daily_fact(orders, items).where(F.col("date") <= dt.date(2018, 3, 2))
+    dates, rows = inc.slice_update(all_orders, all_items, start, end)
+    missed = replace_groups(target, rows, ["date"], dates)
+    assert (dt.date(2018, 2, 28), "E") not in {(r["date"], r["product_id"]) for r in missed.collect()}
+    dates, rows = inc.slice_update(all_orders, all_items, start, end, lookback_days=5)
+    caught = replace_groups(target, rows, ["date"], dates)
+    assert (dt.date(2018, 2, 28), "E") in {(r["date"], r["product_id"]) for r in caught.collect()}
+
+
+def test_cancellation_stays_under_upsert_but_leaves_on_recompute(spark, orders, items):
+    from replenish.operators.merge import replace_groups
+
+    # A made-up later version of o3 that cancels it.
+    cancel = spark.createDataFrame([("o3", "canceled", "2018-03-02 00:00:00", dt.datetime(2018, 3, 10, tzinfo=dt.timezone.utc))], orders.schema)
+    before = sales.sales_daily_fact(orders, items)
+    after = sales.sales_daily_fact(orders.unionByName(cancel), items)
+    upserted = upsert(before, after, ["date", "product_id"])
+    assert (dt.date(2018, 3, 2), "A") in {(r["date"], r["product_id"]) for r in upserted.collect()}
+    recomputed = replace_groups(before, after.where(F.col("date") == dt.date(2018, 3, 2)), ["date"],
+                                spark.createDataFrame([(dt.date(2018, 3, 2),)], "date date"))
+    assert (dt.date(2018, 3, 2), "A") not in {(r["date"], r["product_id"]) for r in recomputed.collect()}
