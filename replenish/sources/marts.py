@@ -95,14 +95,23 @@ def create_if_absent(spark: SparkSession, table: KeyedTable) -> None:
     writer.parquet(table.path)
 
 
+MART_NAMES = ("fact_sales_daily", "inventory_snapshot", "restock_recommendation")
+
+
 def create_marts(spark: SparkSession, marts_dir: str) -> dict[str, KeyedTable]:
-    """Create all marts and control tables that are absent; existing ones are left alone."""
+    """Create the three marts if absent (existing ones are left alone) and return
+    the whole layout; control tables are created by their first write."""
     layout = mart_layout(marts_dir)
-    for table in layout.values():
-        create_if_absent(spark, table)
+    for name in MART_NAMES:
+        create_if_absent(spark, layout[name])
     return layout
 
 
+def is_empty(spark: SparkSession, table: KeyedTable) -> bool:
+    """Whether the table is absent or holds no rows."""
+    return not exists(spark, table) or read(spark, table).isEmpty()
+
+
 def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The table's rows in contract column order (empty when the folder is absent)."""
     try:
@@ -152,14 +161,14 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
 def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bool = True) -> None:
     """Upsert ``batch`` by key, rewriting only the partitions it touches.
 
-    The first load into an absent table is a plain write.  Partitioned
+    The first load into an absent or empty table is a plain write.  Partitioned
     writes are rebalanced on the partition column, so each partition gets a
     few well-sized files rather than one per task.
     """
     rows = batch.select(*table.contract.columns)
     if validate:
         require_batch_keys(rows, table.key, table.contract.name)
-    if not exists(spark, table):
+    if is_empty(spark, table):
         _write(rows, table, dynamic=False)
         return
     if table.partition_column:
@@ -204,7 +213,7 @@ def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates
     partition would end up with no rows at all, the whole table is rewritten
     instead, because a partition overwrite cannot express an empty partition.
     """
-    if not exists(spark, table):
+    if is_empty(spark, table):
         _write(rows.select(*table.contract.columns), table, dynamic=False)
         return
     values = [r[0] for r in dates.select(date_col).distinct().collect()]
