@@ -63,16 +63,26 @@ def require_valid(report: DataFrame) -> None:
 
 
 def require_batch_keys(batch: DataFrame, key: list[str], name: str = "batch") -> None:
-    """Reject a batch with a NULL or repeated key before anything is written."""
-    row = batch.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])).alias("null_keys"),
-    ).first()
-    distinct = batch.select(*key).distinct().count()
+    """Reject a batch with a NULL or repeated key before anything is written.
+
+    One pass: rows are grouped by key (partially aggregated) and the groups
+    summed, giving rows, distinct keys and rows with a NULL key part.
+    """
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    row = (
+        batch.groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.count(F.lit(1)).alias("keys"),
+            F.coalesce(F.sum(F.when(any_null, F.col("_n"))), F.lit(0)).alias("null_keys"),
+        )
+        .first()
+    )
     if row["null_keys"]:
         raise ConstraintViolation(f"{name}: {row['null_keys']} rows with a NULL key {key}")
-    if row["rows"] != distinct:
-        raise ConstraintViolation(f"{name}: {row['rows'] - distinct} rows repeat a key {key}")
+    if row["rows"] != row["keys"]:
+        raise ConstraintViolation(f"{name}: {row['rows'] - row['keys']} rows repeat a key {key}")
 
 
 def require_non_empty(df: DataFrame, what: str) -> DataFrame:

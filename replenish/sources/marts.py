@@ -161,12 +161,14 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
 def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bool = True) -> None:
     """Upsert ``batch`` by key, rewriting only the partitions it touches.
 
-    The first load into an absent or empty table is a plain write.  Partitioned
-    writes are rebalanced on the partition column, so each partition gets a
-    few well-sized files rather than one per task.
+    A batch to validate is staged first, so checking its keys and writing it
+    compute it once.  The first load into an absent or empty table is a plain
+    write.  Partitioned writes are rebalanced on the partition column, so each
+    partition gets a few well-sized files rather than one per task.
     """
     rows = batch.select(*table.contract.columns)
     if validate:
+        rows = stage(rows, f"{table.contract.name}_batch")
         require_batch_keys(rows, table.key, table.contract.name)
     if is_empty(spark, table):
         _write(rows, table, dynamic=False)
