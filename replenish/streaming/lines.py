@@ -124,23 +124,26 @@ def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, states: Data
     return staged
 
 
-def touched(landed_batch: DataFrame) -> DataFrame:
-    """The sale dates a landed micro-batch touches (NULL included)."""
-    return landed_batch.select(F.col("sale_date").alias("date")).distinct()
-
-
-def refresh_fact_dates(spark: SparkSession, tables: dict, dates: DataFrame) -> None:
+def refresh_fact_dates(spark: SparkSession, tables: dict, dates: list) -> None:
     """Recompute the stream's daily fact for the touched dates from the landed lines.
 
-    Only the landed partitions (months) holding those dates are read.
+    ``dates`` is the calendar-sized list of dates a micro-batch touched (NULL
+    included); only the landed partitions (months) holding them are read.
     """
-    months = [r[0] for r in dates.select(F.trunc("date", "month").alias("_m")).distinct().collect()]
+    months = sorted({d.replace(day=1) for d in dates if d is not None}) + ([None] if None in dates else [])
     landed = store.read_partitions(spark, tables["landed"], months)
-    chosen = landed.join(
-        F.broadcast(dates.withColumnRenamed("date", "_d")), landed["sale_date"].eqNullSafe(F.col("_d")), "left_semi"
-    )
-    rows = sales.fact_sales_daily(chosen)
-    store.replace_dates(spark, tables["fact"], rows, dates)
+    present = [d for d in dates if d is not None]
+    wanted = F.col("sale_date").isin(present) if present else F.lit(False)
+    if None in dates:
+        wanted = wanted | F.col("sale_date").isNull()
+    rows = sales.fact_sales_daily(landed.where(wanted))
+    touched_df = spark.createDataFrame([(d,) for d in dates], "date date")
+    store.replace_dates(spark, tables["fact"], rows, touched_df)
+
+
+def touched_dates(landed_batch: DataFrame) -> list:
+    """The sale dates a landed micro-batch touches (NULL included), as a list."""
+    return [r[0] for r in landed_batch.select("sale_date").distinct().collect()]
 
 
 def order_states(orders: DataFrame, policy: Policy) -> DataFrame:
@@ -154,10 +157,9 @@ def sales_fact_handler(tables: dict, orders: DataFrame, policy: Policy = DEFAULT
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = land_lines(spark, tables, batch, states)
-        dates = touched(landed)
-        if not dates.isEmpty():
-            refresh_fact_dates(spark, tables, stage(dates, "touched_dates"))
+        dates = touched_dates(land_lines(spark, tables, batch, states))
+        if dates:
+            refresh_fact_dates(spark, tables, dates)
 
     return handle
 
@@ -177,9 +179,9 @@ def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy:
         spark = batch.sparkSession
         landed = land_lines(spark, tables, batch, states)
         store.merge(spark, tables["quarantined"], landed.where(F.col("sale_date").isNull()), validate=False)
-        dates = touched(landed)
-        if not dates.isEmpty():
-            refresh_fact_dates(spark, tables, stage(dates, "touched_dates"))
+        dates = touched_dates(landed)
+        if dates:
+            refresh_fact_dates(spark, tables, dates)
         fact = stage(sales.dated(store.read(spark, tables["fact"])), "stream_fact")
         if not fact.isEmpty():
             write_batches(spark, layout, build_batches(fact, policy, parse_run_ts(run_ts)))
