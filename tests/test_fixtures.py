@@ -275,3 +275,15 @@ def test_cancellation_stays_under_upsert_but_leaves_on_recompute(spark, orders,
     recomputed = replace_groups(before, after.where(F.col("date") == dt.date(2018, 3, 2)), ["date"],
                                 spark.createDataFrame([(dt.date(2018, 3, 2),)], "date date"))
     assert (dt.date(2018, 3, 2), "A") not in {(r["date"], r["product_id"]) for r in recomputed.collect()}
+
+
+def test_publish_statements_merge_by_key_and_drop_staging():
+    from replenish.sources.jdbc import merge_statement, publish_statements
+
+    sql = merge_statement(FACT_SALES_DAILY, "fact_sales_daily", "fact_sales_daily__stage_r1")
+    assert "ON CONFLICT (date, product_id) DO UPDATE SET qty_sold = EXCLUDED.qty_sold" in sql
+    assert "revenue = EXCLUDED.revenue, freight_total = EXCLUDED.freight_total" in sql
+    merge = merge_statement(FACT_SALES_DAILY, "f", "s", dialect="ansi")
+    assert merge.startswith("MERGE INTO f t USING s s ON (t.date = s.date AND t.product_id = s.product_id)")
+    statements = publish_statements(MARTS, "r1")
+    assert len(statements) == 6 and statements[-1] == "DROP TABLE restock_recommendation__stage_r1"
