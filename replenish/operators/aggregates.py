@@ -72,3 +72,13 @@ def window_units(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sum("qty_sold").cast("bigint").alias("units_in_window"))
     )
+
+
+def product_totals(fact: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per product, in one aggregation: all-time units (NULL dates included) and
+    units within ``[start, end]`` (NULL when none), by a conditional sum."""
+    in_window = F.col("date").between(F.lit(start), F.lit(end))
+    return fact.groupBy("product_id").agg(
+        F.sum("qty_sold").cast("bigint").alias("cumulative_qty_sold"),
+        F.sum(F.when(in_window, F.col("qty_sold"))).cast("bigint").alias("units_in_window"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replenish.functions import policy_math as pm
-from replenish.operators.aggregates import latest_sale_date, window_bounds, window_units
+from replenish.operators.aggregates import latest_sale_date, product_totals, window_bounds, window_units
 from replenish.operators.policy import apply_policy, attach_parameters, cover_status
 from replenish.policy import DEFAULT_POLICY, Policy, parse_run_ts, utc_date
 
@@ -105,11 +105,7 @@ def recommendation_from_fact(
     NULL product id is one group like any other.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, policy.window_days, latest)
-    in_window = F.col("date").between(F.lit(start), F.lit(anchor))
-    per_product = fact.groupBy("product_id").agg(
-        F.sum("qty_sold").cast("bigint").alias("cumulative_qty_sold"),
-        F.sum(F.when(in_window, F.col("qty_sold"))).cast("bigint").alias("units_in_window"),
-    )
+    per_product = product_totals(fact, start, anchor)
     stocked = per_product.withColumns(
         {"starting_stock": F.lit(policy.starting_stock).cast("bigint")}
     ).withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
@@ -137,11 +133,7 @@ def scenario_recommendations(
     exploded over it in the same stage -- no join and no shuffle of the grid.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, window_days, latest)
-    in_window = F.col("date").between(F.lit(start), F.lit(anchor))
-    per_product = fact.groupBy("product_id").agg(
-        F.sum("qty_sold").cast("bigint").alias("cumulative_qty_sold"),
-        F.sum(F.when(in_window, F.col("qty_sold"))).cast("bigint").alias("units_in_window"),
-    )
+    per_product = product_totals(fact, start, anchor)
     params = scenarios.select(
         F.col("scenario_id").cast("bigint").alias("scenario_id"),
         F.col("scenario_name").cast("string").alias("scenario_name"),
