@@ -73,3 +73,9 @@ SELECT purchase_date, count(*) AS orders, count(*) FILTER (WHERE lag > 24.0) AS
        CAST(CASE WHEN max(lag) > 0 THEN ceil(max(lag) / 24.0) ELSE 0 END AS BIGINT) AS lookback_days
 FROM c GROUP BY purchase_date
 """
+
+MESSAGE_BUS_SALES_INGEST_SQL = """
+SELECT DISTINCT order_id, order_item_id, product_id, seller_id, timezone('UTC', shipping_limit_date) AS shipping_limit_date,
+       price, freight_value, timezone('UTC', ingested_at) AS ingested_at
+FROM order_lines
+"""

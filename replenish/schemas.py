@@ -159,6 +159,20 @@ MARTS: dict[str, TableContract] = {
     c.name: c for c in (FACT_SALES_DAILY, INVENTORY_SNAPSHOT, RESTOCK_RECOMMENDATION)
 }
 
+# Raw tables as landed from the event bus, keyed so that repeats land once.
+RAW_ORDERS = TableContract(
+    "shop_orders",
+    SHOP_ORDERS,
+    key=("order_id", "ingested_at"),
+    nullable=("order_status", "order_purchase_timestamp", "order_delivered_customer_date"),
+)
+RAW_LINES = TableContract(
+    "order_lines",
+    ORDER_LINES,
+    key=("order_id", "order_item_id"),
+    nullable=("price", "freight_value"),
+)
+
 # Valid sales lines set aside by a refresh because their purchase time does not parse.
 QUARANTINED_LINES = TableContract(
     "quarantined_lines",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS
 from replenish.policy import DEFAULT_POLICY, Policy, parse_run_ts
-from replenish.schemas import ORDER_LINES, SHOP_ORDERS
+from replenish.schemas import ORDER_LINES, RAW_LINES, RAW_ORDERS, SHOP_ORDERS
 from replenish.sources import marts as store
 from replenish.sources.scratch import scratch_dir
 from replenish.sources.tables import read_orders, read_products
@@ -22,6 +22,7 @@ from replenish.streaming.lines import (
     file_stream,
     lines_ingest_handler,
     mart_refresh_handler,
+    raw_merge_handler,
     run_to_end,
     sales_fact_handler,
     stream_tables,
@@ -96,3 +97,23 @@ def start_mart_stream(
     handler = mart_refresh_handler(tables, layout, orders, policy)
     stream = file_stream(spark, landing_dir, ORDER_LINES)
     return start_every(stream, handler, f"{state_dir.rstrip('/')}/_checkpoint", every)
+
+
+def message_bus_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land order and line events into keyed raw tables, as the bus consumer does.
+
+    With a broker, the streams come from :func:`bus_stream`; here the exported
+    order and line files of ``tables_dir`` are replayed as the event streams.
+    Both raw tables are merged by key, so repeats and replays land once; the
+    landed order lines are returned.
+    """
+    root = scratch_dir(spark, "bus")
+    raw_orders = store.KeyedTable(RAW_ORDERS, f"{root}/shop_orders")
+    raw_lines = store.KeyedTable(RAW_LINES, f"{root}/order_lines")
+
+    def orders() -> DataFrame:
+        return file_stream(spark, tables_dir, SHOP_ORDERS, glob="shop_orders.parquet")
+
+    _run_twice(orders, raw_merge_handler(raw_orders), f"{root}/_checkpoints/orders")
+    _run_twice(lambda: _lines_stream(spark, tables_dir), raw_merge_handler(raw_lines), f"{root}/_checkpoints/lines")
+    return store.read(spark, raw_lines)

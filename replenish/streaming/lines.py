@@ -224,3 +224,22 @@ def current_orders_handler(tables: dict):
         store.merge(spark, tables["current"], stage(orders_current_state(stored), "current_batch"), validate=False)
 
     return handle
+
+
+def bus_stream(spark: SparkSession, servers: str, topic: str, schema: T.StructType) -> DataFrame:
+    """Events of one topic of a Kafka-compatible bus, parsed from JSON values with
+    a declared schema (needs Spark's Kafka connector on the classpath)."""
+    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load()
+    return raw.select(F.from_json(F.col("value").cast("string"), schema).alias("_e")).select("_e.*")
+
+
+def raw_merge_handler(table: store.KeyedTable):
+    """``foreachBatch`` handler merging raw events into a raw table by its key:
+    exact repeats, even across micro-batches or replays, are kept once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = stage(batch.select(*table.contract.columns).distinct(), f"{table.contract.name}_events")
+        store.merge(spark, table, rows, validate=False)
+
+    return handle

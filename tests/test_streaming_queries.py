@@ -13,6 +13,7 @@ CASES = [
     ("streaming_lines_ingest", streams.streaming_lines_ingest, ingest_sql.ORDER_LINES_INGEST_SQL),
     ("streaming_orders_current_state", streams.streaming_orders_current_state, ingest_sql.ORDERS_CURRENT_STATE_SQL),
     ("streaming_mart_refresh", streams.streaming_mart_refresh, marts_sql.HOURLY_MART_REFRESH_SQL),
+    ("message_bus_sales_ingest", streams.message_bus_sales_ingest, ingest_sql.MESSAGE_BUS_SALES_INGEST_SQL),
 ]
 
 
