@@ -189,8 +189,10 @@ def target_part(target: DataFrame, table: KeyedTable) -> Column:
 
 
 def replace(spark: SparkSession, table: KeyedTable, rows: DataFrame) -> None:
-    """Replace the whole table with ``rows`` (staged first, so ``rows`` may read the table)."""
-    _write(stage(rows.select(*table.contract.columns), table.contract.name), table, dynamic=False)
+    """Replace the whole table with ``rows``; staged first when the table exists,
+    so ``rows`` may read the table it replaces."""
+    out = rows.select(*table.contract.columns)
+    _write(stage(out, table.contract.name) if exists(spark, table) else out, table, dynamic=False)
 
 
 def append(spark: SparkSession, table: KeyedTable, rows: DataFrame) -> None:
