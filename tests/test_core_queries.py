@@ -24,3 +24,16 @@ CASES = [
 def test_matches_duckdb(spark, request, folder, name, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert assert_same(job(spark, tables_dir), tables_dir, sql) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_joined_and_fused_recommendations_agree(spark, request, folder):
+    from replenish.plans import inventory as inv
+    from replenish.plans import recommend as rec
+    from tests.compare import normalise
+
+    fact = core.staged_fact(spark, request.getfixturevalue(folder))
+    for run_ts in ("2026-01-17 03:10:00", "2023-03-31 12:00:00"):
+        joined = rec.restock_recommendation(fact, inv.inventory_snapshot(fact), run_ts=run_ts)
+        fused = rec.recommendation_from_fact(fact, run_ts=run_ts)
+        assert normalise(joined.collect()) == normalise(fused.collect())
