@@ -287,3 +287,13 @@ def test_publish_statements_merge_by_key_and_drop_staging():
     assert merge.startswith("MERGE INTO f t USING s s ON (t.date = s.date AND t.product_id = s.product_id)")
     statements = publish_statements(MARTS, "r1")
     assert len(statements) == 6 and statements[-1] == "DROP TABLE restock_recommendation__stage_r1"
+
+
+def test_csv_header_must_match_the_declared_schema(spark):
+    from replenish.sources.csv import scan_csv, write_csv
+
+    folder = scratch_dir(spark, "test-csv") + "/swapped"
+    rows = _fact_rows(spark, [(dt.date(2018, 3, 1), "007", 3, "1.50")])
+    write_csv(rows.select("product_id", "date", "qty_sold", "revenue", "freight_total"), folder)
+    with pytest.raises(Exception):
+        scan_csv(spark, folder, FACT_SALES_DAILY.schema).collect()
