@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.llm import archive, language, main_text, mixture, quality, routing, shards, similar, word_bpe
+from replenish.llm import archive, language, licences, main_text, mixture, quality, routing, shards, similar, word_bpe
 from replenish.sources.tables import read_table
 
 SHARDS = 40
@@ -33,6 +33,15 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.*")
 
 
+def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that every document names, the best match first."""
+    scanned = licences.scan(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    found = F.sort_array(F.transform("licences", lambda one: F.struct(one["dice"].alias("dice"), one["licence"].alias("licence"))), asc=False)
+    return scanned.select("doc_id", found.alias("found")).select(
+        "doc_id", F.get("found", F.lit(0))["licence"].alias("licence"), F.get("found", F.lit(0))["dice"].alias("dice"), F.array_distinct("found.licence").alias("licences")
+    )
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics of every document and whether base and learned rules keep it."""
     docs = read_table(spark, sf_dir, "documents")
