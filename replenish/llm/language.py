@@ -41,8 +41,9 @@ class LanguageModel:
         """The rows of ``logs`` whose mean scores one lower-case word; none if nothing in it is known."""
         if word in self.words:
             return [self.words[word]]
-        marked, known = f" {word} ", self.grams.get
+        known = self.grams.get
         for length in GRAM_LENGTHS:
+            marked = f" {word} " if length > 1 else word
             rows = [row for i in range(len(marked) - length + 1) if (row := known(marked[i : i + length])) is not None]
             if rows:
                 return rows
@@ -102,6 +103,11 @@ def _scorer(model: LanguageModel) -> _Scorer:
     return _latest[model.key]
 
 
+def _grams(word: Column, length: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(word) - F.lit(length - 1)))
+    return F.transform(starts, lambda at: F.substring(word, at, F.lit(length)))
+
+
 def train(
     docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 5_000, features: int = 10_000
 ) -> LanguageModel:
@@ -121,11 +127,10 @@ def train(
         .groupBy("lang", "entry")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    marked = F.concat(F.lit(" "), F.col("entry"), F.lit(" "))
     kinds = [words.select("lang", F.lit(0).alias("length"), "entry", "n")]
     for length in GRAM_LENGTHS:
-        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(marked) - F.lit(length - 1)))
-        grams = F.explode(F.transform(starts, lambda i, k=length: F.substring(marked, i, F.lit(k))))
+        marked = F.concat(F.lit(" "), F.col("entry"), F.lit(" ")) if length > 1 else F.col("entry")
+        grams = F.explode(_grams(marked, length))
         kinds.append(words.select("lang", F.lit(length).alias("length"), grams.alias("entry"), "n"))
     counted = kinds[0]
     for kind in kinds[1:]:
