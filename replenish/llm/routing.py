@@ -40,10 +40,10 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` others with the largest inner product, for each vector."""
     found = []
-    for at in range(0, len(vectors), 1024):
-        scores = vectors[at : at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 256):
+        scores = vectors[at : at + 256] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())  # a view would keep all of it
     return np.concatenate(found)
 
 
@@ -154,7 +154,7 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
 
 
 def search(
-    vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = NEIGHBOURS, rows_per_part: int = 1_000, most_parts: int = 64
+    vectors: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = NEIGHBOURS, rows_per_part: int = BLOCK, most_parts: int = 64
 ) -> DataFrame:
     """For each query its ``k`` nearest others by inner product: ``query_id``, ``rank`` from 1,
     ``key`` and ``score``.
@@ -162,7 +162,8 @@ def search(
     Rows with a null key, or a vector that is null, zero, of another length than most or
     has a component that is null or not finite, take no part. A repeated key counts once.
     The router is fitted on at most ``SAMPLE`` vectors, chosen by a hash of their key; all
-    vectors are filed. Fewer than ``k`` others give fewer rows, and no queries give none."""
+    vectors are filed. A partition has about ``rows_per_part`` vectors: as every visit returns
+    ``k`` rows, more partitions than blocks would only add rows to merge. Fewer than ``k`` others give fewer rows, and no queries give none."""
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
