@@ -83,7 +83,7 @@ def balanced_partition(vectors: np.ndarray, graph: np.ndarray, parts: int, round
     return label
 
 
-def train_router(vectors: np.ndarray, parts: int, recall: float = 0.97, k: int = NEIGHBOURS, steps: int = 300) -> Router:
+def train_router(vectors: np.ndarray, parts: int, recall: float = 0.94, k: int = NEIGHBOURS, steps: int = 300) -> Router:
     """Fit the classifier to the partitions of each sample vector and its neighbours, and find
     the fewest visits that reach ``recall`` on the sample."""
     parts = max(1, min(parts, len(vectors) // (2 * k)))
