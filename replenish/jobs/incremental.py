@@ -86,7 +86,6 @@ def _incremental_marts(spark: SparkSession, tables_dir: str, pipeline: str, days
     store.merge(spark, layout["fact_sales_daily"], initial.where(F.col("date") <= F.lit(start.date())))
     for _ in range(attempts):
         refresh_fact_slice(spark, orders, lines, layout, start, end, lookback_days)
-    advance(spark, layout, pipeline, end, end)
     return layout, start, end
 
 
@@ -99,7 +98,8 @@ def incremental_sales_daily(
     attempts: int = 1,
 ) -> DataFrame:
     """The fact mart after one watermark slice refreshed the dates it touches."""
-    layout, _, _ = _incremental_marts(spark, tables_dir, pipeline, days, lookback_days, attempts)
+    layout, _, end = _incremental_marts(spark, tables_dir, pipeline, days, lookback_days, attempts)
+    advance(spark, layout, pipeline, end, end)
     return store.read(spark, layout["fact_sales_daily"])
 
 
@@ -117,9 +117,10 @@ def incremental_mart_refresh(
     fact = stage(store.read(spark, layout["fact_sales_daily"]), "fact")
     try:
         rows = write_batches(spark, layout, build_batches(fact, policy, end))
+        advance(spark, layout, pipeline, end, end)
         record_run(spark, layout, RefreshOutcome(PIPELINE, end, "SUCCESS", rows, f"slice {start.isoformat()} to {end.isoformat()}"))
     except Exception as exc:
-        record_run(spark, layout, RefreshOutcome(PIPELINE, end, "FAILED", None, str(exc)[:1000]))
+        record_run(spark, layout, RefreshOutcome(PIPELINE, end, "FAILED", None, str(exc)))
         raise
     return rec.recommendation_from_fact(fact, policy, end)
 

@@ -17,11 +17,10 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop exact repeats of the selected line columns.
 
     Rows equal in ``order_id, order_item_id`` are identical, so this keeps one
-    row per unit.  A plain ``distinct`` groups on the columns themselves and
-    runs as a hash aggregate with map-side de-duplication; the shuffle key
-    includes the unit key, which spreads even a very large order evenly.
+    row per unit.  The rows are dealt out by order, which the join to the orders
+    that follows can use as it is, so lines are shuffled once for both.
     """
-    return lines.distinct()
+    return lines.repartition("order_id").distinct()
 
 
 def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -66,12 +65,12 @@ def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[st
 def flag_line_problems(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """De-duplicate lines and add a ``problem`` code: unknown order, else unknown product.
 
-    Both lookups are semi-joins against the distinct ids of the lookup table,
-    expressed as left joins to a one-column key set so that each line keeps
-    its row; ids are compared exactly.
+    Both lookups are left joins to a one-column key set, so that each line keeps
+    its row; ids are compared exactly. The catalogue holds each product once, and
+    joining it without an aggregate lets Spark split a very common product.
     """
     order_ids = orders.select("order_id").distinct().withColumn("_order_known", F.lit(True))
-    product_ids = products.select("product_id").distinct().withColumn("_product_known", F.lit(True))
+    product_ids = products.select("product_id").withColumn("_product_known", F.lit(True))
     flagged = (
         distinct_lines(lines)
         .join(order_ids, "order_id", "left")

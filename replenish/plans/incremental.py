@@ -21,9 +21,6 @@ from replenish.operators.orders import distinct_order_rows, orders_with_purchase
 from replenish.plans import sales
 from replenish.policy import DEFAULT_POLICY, Policy
 
-# Largest watermark table joined by broadcast (one row per pipeline).
-MAX_BROADCAST_WATERMARKS = 10_000
-
 
 def watermark_slice(orders: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Distinct order rows with ``start < purchase_ts <= end`` (any status, any version)."""
@@ -72,9 +69,7 @@ def pending_since_watermark(valid_lines: DataFrame, watermarks: DataFrame) -> Da
     """Per watermark row: valid orders and units purchased after it, and the oldest such purchase.
 
     Lines are first reduced to one row per order (an order has one purchase
-    time), then matched to the watermarks below their purchase time with a
-    broadcast range join; the watermark table is a small control table whose
-    size is checked before it is broadcast.
+    time), then matched to the watermarks below their purchase time.
     """
     per_order = (
         valid_lines.where(F.col("purchase_ts").isNotNull())
@@ -82,8 +77,7 @@ def pending_since_watermark(valid_lines: DataFrame, watermarks: DataFrame) -> Da
         .agg(F.min("purchase_ts").alias("_ts"), F.count(F.lit(1)).alias("_units"))
     )
     marks = watermarks.select("pipeline_name", "last_watermark_ts").withColumn("_w", ntz_as_utc("last_watermark_ts"))
-    side = F.broadcast(marks) if marks.count() <= MAX_BROADCAST_WATERMARKS else marks
-    matched = per_order.join(side, per_order["_ts"] > side["_w"], "inner")
+    matched = per_order.join(marks, per_order["_ts"] > marks["_w"], "inner")
     pending = matched.groupBy("pipeline_name").agg(
         F.count(F.lit(1)).alias("pending_orders"),
         F.sum("_units").alias("pending_units"),

@@ -137,5 +137,5 @@ def refresh_marts(
         record_run(spark, layout, outcome)
         return outcome
     except Exception as exc:
-        record_run(spark, layout, RefreshOutcome(pipeline, run, "FAILED", None, str(exc)[:1000]))
+        record_run(spark, layout, RefreshOutcome(pipeline, run, "FAILED", None, str(exc)))
         raise

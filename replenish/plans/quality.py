@@ -66,7 +66,7 @@ def line_checks(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     units = (
         distinct_lines(lines.select("order_id", "order_item_id", "product_id", "price", "freight_value"))
         .join(_known(orders, "order_id", "_o"), "order_id", "left")
-        .join(_known(products, "product_id", "_p"), "product_id", "left")
+        .join(products.select("product_id", F.lit(True).alias("_p")), "product_id", "left")
     )
     totals = units.agg(
         F.count(F.lit(1)).alias("distinct_rows"),

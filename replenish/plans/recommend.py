@@ -29,9 +29,6 @@ RECOMMENDATION_COLUMNS = [
     "cumulative_qty_sold",
 ]
 
-# Largest policy scenario table accepted; a policy table is a handful of rows.
-MAX_SCENARIOS = 10_000
-
 SCENARIO_COLUMNS = [
     "scenario_id",
     "scenario_name",
@@ -128,9 +125,8 @@ def scenario_recommendations(
 
     Demand and all-time units are computed once per product in a single
     aggregation; each scenario then only changes the opening stock and the
-    thresholds.  The scenario table is a small parameter table: its row count
-    is checked, its rows become one literal array, and each product row is
-    exploded over it in the same stage -- no join and no shuffle of the grid.
+    thresholds.  The result has a row for every product and scenario, so the two
+    are combined without a condition; Spark picks the side to send around by size.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, window_days, latest)
     per_product = product_totals(fact, start, anchor)
@@ -142,18 +138,7 @@ def scenario_recommendations(
         F.col("safety_factor").cast("double").alias("safety_factor"),
         F.col("overstock_days").cast("int").alias("overstock_days"),
     )
-    rows = params.limit(MAX_SCENARIOS + 1).collect()
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} policy scenarios: split the scenario table into runs")
-    if not rows:
-        return per_product.limit(0).select(*[F.lit(None).alias(c) for c in SCENARIO_COLUMNS])
-    literal = F.array(
-        *[
-            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in params.schema.fields])
-            for r in rows
-        ]
-    )
-    grid = per_product.withColumn("_s", F.explode(literal)).select("product_id", "cumulative_qty_sold", "units_in_window", "_s.*")
+    grid = per_product.select("product_id", "cumulative_qty_sold", "units_in_window").crossJoin(params)
     grid = grid.withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
     recs = apply_policy(grid, window_days)
     return recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})

@@ -33,11 +33,11 @@ def export_single_csv(df: DataFrame, path: str, schema: T.StructType, order: Seq
     """Write ``df`` as one headered CSV file sorted by ``order`` (NULLs first) and
     return it read back with ``schema``.
 
-    The sort is a distributed range sort; only the final write is a single
-    task, because a single file is the point of the export.
+    One task sorts and writes all rows, because a single file in order is the
+    point of the export; joining sorted parts afterwards wouldn't keep their order.
     """
-    sorted_df = sort_by_key(df.select(*schema.fieldNames()), order)
-    write_csv(sorted_df, path, single_file=True)
+    rows = df.select(*schema.fieldNames()).repartition(1)
+    write_csv(rows.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in order]), path)
     return scan_csv(df.sparkSession, path, schema)
 
 

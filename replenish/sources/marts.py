@@ -10,6 +10,7 @@ partition overwrite.  Replaying a merge is a no-op.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -76,12 +77,19 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _require_absent(error: AnalysisException) -> None:
+    """Only a missing folder means an absent table; any other fault must not lead to a fresh write."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def exists(spark: SparkSession, table: KeyedTable) -> bool:
     """Whether the table's folder exists (resolving the relation lists it; no job runs)."""
     try:
         spark.read.schema(table.storage_schema()).parquet(table.path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        _require_absent(error)
         return False
 
 
@@ -116,7 +124,8 @@ def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The table's rows in contract column order (empty when the folder is absent)."""
     try:
         df = spark.read.schema(table.storage_schema()).parquet(table.path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _require_absent(error)
         return _empty(spark, table.contract.schema)
     return df.select(*table.contract.columns)
 
@@ -132,7 +141,8 @@ def read_partitions(spark: SparkSession, table: KeyedTable, values: list) -> Dat
     prunes every other partition folder before any file is opened."""
     try:
         df = spark.read.schema(table.storage_schema()).parquet(table.path)
-    except AnalysisException:
+    except AnalysisException as error:
+        _require_absent(error)
         return _empty(spark, table.contract.schema)
     present = [v for v in values if v is not None]
     cond = F.col(table.partition_column).isin(present) if present else F.lit(False)
@@ -209,13 +219,19 @@ def merge_many(spark: SparkSession, tables: Sequence[tuple[KeyedTable, DataFrame
         merge(spark, table, batch, validate=False)
 
 
+def _clear_partition(spark: SparkSession, table: KeyedTable, value: dt.date | None) -> None:
+    """Overwrite one partition with no rows."""
+    name = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()
+    columns = [field for field in table.storage_schema().fields if field.name != table.partition_column]
+    _empty(spark, T.StructType(columns)).write.mode("overwrite").parquet(f"{table.path}/{table.partition_column}={name}")
+
+
 def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates: DataFrame, date_col: str = "date") -> None:
     """Replace every row dated on one of ``dates`` with ``rows``; other rows stay.
 
     The touched dates are a calendar-sized list, read once.  Only the
-    partitions holding them are read and rewritten.  When a rewritten
-    partition would end up with no rows at all, the whole table is rewritten
-    instead, because a partition overwrite cannot express an empty partition.
+    partitions holding them are read and rewritten, one that ends up without
+    rows by an empty file.
     """
     if is_empty(spark, table):
         _write(rows.select(*table.contract.columns), table, dynamic=False)
@@ -233,7 +249,7 @@ def replace_dates(spark: SparkSession, table: KeyedTable, rows: DataFrame, dates
     parts = sorted({to_part(v) for v in values}, key=lambda v: (v is not None, v))
     merged = stage(replace_groups(read_partitions(spark, table, parts), batch, [date_col], touched), table.contract.name)
     present = {r[0] for r in merged.select(target_part(merged, table).alias("_q")).distinct().collect()}
-    if set(parts) <= present:
+    for part in set(parts) - present:
+        _clear_partition(spark, table, part)
+    if present:
         _write(merged, table, dynamic=True)
-    else:
-        replace(spark, table, replace_groups(read(spark, table), batch, [date_col], touched))

@@ -229,7 +229,7 @@ def current_orders_handler(tables: dict):
 def bus_stream(spark: SparkSession, servers: str, topic: str, schema: T.StructType) -> DataFrame:
     """Events of one topic of a Kafka-compatible bus, parsed from JSON values with
     a declared schema (needs Spark's Kafka connector on the classpath)."""
-    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).load()
+    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).option("startingOffsets", "earliest").load()
     return raw.select(F.from_json(F.col("value").cast("string"), schema).alias("_e")).select("_e.*")
 
 
