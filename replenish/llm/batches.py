@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+#: The one large helper object that this process keeps between batches and tasks.
+_kept: dict[str, object] = {}
+
+
+T = TypeVar("T")
+
+
+def keep_latest(key: str, make: Callable[[], T]) -> T:
+    """The object kept under ``key``, made if it isn't there; any other is let go first.
+
+    Workers outlive a stage, so caches of different operators would otherwise add up."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:

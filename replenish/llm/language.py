@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import segment_sums, text_slices
+from replenish.llm.batches import keep_latest, segment_sums, text_slices
 from replenish.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = (4, 3, 2, 1)
 RAREST = float(np.log(1e-7))
 _WORD = re.compile(r"[^\W\d_]+")
-_MOST_REMEMBERED = 500_000
+_MOST_REMEMBERED = 250_000
 
 
 @dataclass(frozen=True)
@@ -92,17 +92,6 @@ class _Scorer:
         return names, np.where(lettered, shares, 0.0)
 
 
-#: The scorer of the model that this process used last.
-_latest: dict[str, _Scorer] = {}
-
-
-def _scorer(model: LanguageModel) -> _Scorer:
-    if model.key not in _latest:
-        _latest.clear()
-        _latest[model.key] = _Scorer(model)
-    return _latest[model.key]
-
-
 def _grams(word: Column, length: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(word) - F.lit(length - 1)))
     return F.transform(starts, lambda at: F.substring(word, at, F.lit(length)))
@@ -164,7 +153,7 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
     tie give the first by name. Equal texts give equal results."""
 
     def score(texts: pa.Array) -> pa.Array:
-        scorer = _scorer(model)
+        scorer = keep_latest(model.key, lambda: _Scorer(model))
         names: list[str] = []
         scores: list[float] = []
         for part in text_slices(texts):

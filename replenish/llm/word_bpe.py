@@ -24,13 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from replenish.llm.batches import text_slices
+from replenish.llm.batches import keep_latest, text_slices
 
 #: Longest run that is encoded in one go.
 LEAF = 2_048
 #: Characters from which on a text is spread over several tasks.
 LONG_TEXT = 2_000_000
-_MOST_REMEMBERED = 400_000
+_MOST_REMEMBERED = 200_000
 
 
 _ASCII_RUN = re.compile(r"[a-z]+|[0-9]|[!-/:-`{-~]+")
@@ -149,16 +149,8 @@ class WordBpe:
         return np.array(self.ids, np.int32)[places], np.diff(bounds)
 
 
-#: The encoder that this process used last.
-_latest: dict[str, WordBpe] = {}
-
-
 def _encoder(definition: str, leaf: int = LEAF) -> WordBpe:
-    key = f"{leaf} {sha1(definition.encode()).hexdigest()}"
-    if key not in _latest:
-        _latest.clear()
-        _latest[key] = WordBpe(definition, leaf)
-    return _latest[key]
+    return keep_latest(f"{leaf} {sha1(definition.encode()).hexdigest()}", lambda: WordBpe(definition, leaf))
 
 
 def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
