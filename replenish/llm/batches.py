@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 #: The one large helper object that this process keeps between batches and tasks.
 _kept: dict[str, object] = {}
@@ -28,6 +28,11 @@ def keep_latest(key: str, make: Callable[[], T]) -> T:
     return _kept[key]
 
 
+def drop_kept() -> None:
+    """Let go of the kept object, in operators that need none."""
+    _kept.clear()
+
+
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of ``texts`` that hold about ``most`` bytes each, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)

@@ -7,6 +7,7 @@ greatest length for which there are any. A text's language has the largest sum.
 
 from __future__ import annotations
 
+import pickle
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -24,7 +25,7 @@ UNDETERMINED = "und"
 GRAM_LENGTHS = (4, 3, 2, 1)
 RAREST = float(np.log(1e-7))
 _WORD = re.compile(r"[^\W\d_]+")
-_MOST_REMEMBERED = 250_000
+_MOST_REMEMBERED = 100_000
 
 
 @dataclass(frozen=True)
@@ -152,8 +153,10 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
     a letter and any text under an empty model give ``und`` with score 0; languages that
     tie give the first by name. Equal texts give equal results."""
 
+    key, packed = model.key, pickle.dumps(model)  # unpacked once per worker, not once per task
+
     def score(texts: pa.Array) -> pa.Array:
-        scorer = keep_latest(model.key, lambda: _Scorer(model))
+        scorer = keep_latest(key, lambda: _Scorer(pickle.loads(packed)))
         names: list[str] = []
         scores: list[float] = []
         for part in text_slices(texts):

@@ -8,7 +8,6 @@ next rule is learned. The list becomes one ordered Spark conditional expression.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -18,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import text_slices
+from replenish.llm.batches import drop_kept, text_slices
+from replenish.llm.shingles import text_buffer, window_hashes, word_hashes
 
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
@@ -38,36 +38,50 @@ SHARES = {
 }
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """Words inside three-word windows that occur twice or more."""
-    windows = list(zip(words, words[1:], words[2:]))
-    if len(set(windows)) == len(windows):
+_BYTES = np.arange(256)
+_SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+#: Bytes that count, by name; a character counts at its first byte.
+_COUNTED = {
+    "word_chars": ~_SPACE & (_BYTES & 0xC0 != 0x80),
+    "n_symbols": np.isin(_BYTES, list(SYMBOLS.encode())),
+    "n_capitals": (_BYTES >= 65) & (_BYTES <= 90),
+    "n_digits": (_BYTES >= 48) & (_BYTES <= 57),
+    "n_marks": np.isin(_BYTES, list(b"!?")),
+}
+
+
+def _repeated_words(windows: np.ndarray) -> int:
+    """Words inside three-word windows that occur twice or more, from the hashes of all windows."""
+    order = np.argsort(windows)
+    ranked = windows[order]
+    same = ranked[1:] == ranked[:-1]
+    if not same.any():
         return 0
-    times = Counter(windows)
-    covered = bytearray(len(words))
-    for at, window in enumerate(windows):
-        if times[window] > 1:
-            covered[at : at + 3] = b"\1\1\1"
-    return sum(covered)
-
-
-def _counts(text: str) -> tuple[int, ...]:
-    raw = text.encode()
-    words = raw.split()  # at ASCII white space
-    letters = np.frombuffer(raw, np.uint8)
-    lines = [line for line in raw.split(b"\n") if line.strip()]
-    return (
-        len(words),
-        len(text) - sum(map(text.count, " \t\n\x0b\x0c\r")),
-        sum(map(text.count, SYMBOLS)),
-        len(lines) - len(set(lines)),
-        _repeated_words(words),
-        len(lines),
-        int(np.count_nonzero((letters >= 65) & (letters <= 90))),
-        int(np.count_nonzero((letters >= 48) & (letters <= 57))),
-        text.count("!") + text.count("?"),
-        len(set(words)),
-    )
+    again = order[np.append(same, False) | np.append(False, same)]
+    covered = np.zeros(len(windows) + 2, bool)
+    for step in range(3):
+        covered[again + step] = True
+    return int(np.count_nonzero(covered))
+
+
+def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The counts of one or more texts, each an array with a value for every text."""
+    data, offsets = text_buffer(texts)
+    found = {name: np.add.reduceat(table[data], offsets[:-1], dtype=np.int64) for name, table in _COUNTED.items()}
+    starts, words = word_hashes(data)
+    windows = window_hashes(words, 3)
+    bounds = np.searchsorted(starts, offsets)
+    spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+    found["n_words"] = np.diff(bounds)
+    found["n_distinct_words"] = np.array([len(np.unique(words[first:last])) for first, last in spans])
+    found["n_repeat_words"] = np.array([_repeated_words(windows[first : last - 2]) if last - first > 3 else 0 for first, last in spans])
+    lines = [
+        [line for line in data[first:last].tobytes().split(b"\n") if line.strip()]
+        for first, last in zip(offsets[:-1].tolist(), offsets[1:].tolist())
+    ]
+    found["n_lines"] = np.array([len(own) for own in lines])
+    found["n_dup_lines"] = found["n_lines"] - np.array([len(set(own)) for own in lines])
+    return found
 
 
 def text_counts(text: Column | str) -> Column:
@@ -78,12 +92,14 @@ def text_counts(text: Column | str) -> Column:
     windows that the text has more than once."""
 
     def count(texts: pa.Array) -> pa.Array:
-        rows = [_counts(text or "") for part in text_slices(texts) for text in part.to_pylist()]
-        columns = zip(*rows) if rows else [()] * len(COUNTS)
+        drop_kept()
+        parts = [_counts(part) for part in text_slices(texts)]
+        columns = [np.concatenate([np.empty(0, np.int64), *(part[name] for part in parts)]) for name in COUNTS]
         return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], list(COUNTS))
 
     count.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(count, ", ".join(f"{name} bigint" for name in COUNTS))(text)
+    # Declared as not deterministic, or Spark would count again for every filter on the counts.
+    return F.arrow_udf(count, ", ".join(f"{name} bigint" for name in COUNTS)).asNondeterministic()(text)
 
 
 def base_failed(counts: Column) -> Column:

@@ -15,6 +15,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1 = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_2 = np.uint64(0xC4CEB9FE1A85EC53)
 _SHIFT = np.uint64(33)
+#: Bytes whose words are hashed at once; the hashing takes about 40 times as much memory.
+_HASHED_BYTES = 256 << 10
 
 
 def mix64(values: np.ndarray) -> np.ndarray:
@@ -36,10 +38,23 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return starts, np.empty(0, np.uint64)
     lengths = ends - starts
-    letters = data[inside].astype(np.uint64) + np.uint64(1)
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    return starts, mix64(np.add.reduceat(letters * _powers(lengths.max())[place], firsts))
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.flatnonzero(np.diff(ends // _HASHED_BYTES)) + 1
+    for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(starts)]):
+        own, low, high = lengths[first:last], starts[first], ends[last - 1]
+        letters = data[low:high][inside[low:high]].astype(np.uint64) + np.uint64(1)
+        firsts = np.cumsum(own) - own
+        place = np.arange(len(letters)) - np.repeat(firsts, own)
+        hashes[first:last] = np.add.reduceat(letters * _powers(own.max())[place], firsts)
+    return starts, mix64(hashes)
+
+
+def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` consecutive words."""
+    rolled = np.zeros(max(0, len(words) - n + 1), np.uint64)
+    for k in range(n):
+        rolled = rolled * _BASE + words[k : k + len(rolled)]
+    return mix64(rolled)
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,10 +72,7 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     data, offsets = text_buffer(texts)
     starts, words = word_hashes(data)
     bounds = np.searchsorted(starts, offsets)
-    rolled = np.zeros(max(0, len(words) - n + 1), np.uint64)
-    for k in range(n):
-        rolled = rolled * _BASE + words[k : k + len(rolled)]
-    rolled = mix64(rolled)
+    rolled = window_hashes(words, n)
     sets = []
     for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if last - first >= n:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replenish.llm.batches import text_slices
+from replenish.llm.batches import drop_kept, text_slices
 from replenish.llm.components import components
 from replenish.llm.shingles import mix64, ngram_sets
 from replenish.sources.scratch import stage
@@ -54,6 +54,7 @@ def signature(text: Column | str, words: int, bands: int, rows: int) -> Column:
     salt = np.uint64(0x5851F42D4C957F2D)
 
     def sign(texts: pa.Array) -> pa.Array:
+        drop_kept()
         sets = [grams for part in text_slices(texts) for grams in ngram_sets(part, words)]
         known = np.array([len(grams) > 0 for grams in sets], bool)
         first = np.array([mix64(grams).sum(dtype=np.uint64) for grams in sets], np.uint64).view(np.int64)
