@@ -8,6 +8,8 @@ repeating work.  Results are read back from the tables the stream maintains.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS
@@ -42,7 +44,7 @@ def streaming_sales_daily(spark: SparkSession, tables_dir: str, policy: Policy =
     """The daily fact kept current as order lines stream in."""
     root = scratch_dir(spark, "stream")
     tables = stream_tables(root)
-    handler = sales_fact_handler(tables, read_orders(spark, tables_dir), policy)
+    handler = sales_fact_handler(tables, lambda: read_orders(spark, tables_dir), policy)
     _run_twice(lambda: _lines_stream(spark, tables_dir), handler, f"{root}/_checkpoints/fact")
     return store.read(spark, tables["fact"])
 
@@ -52,7 +54,7 @@ def streaming_mart_refresh(spark: SparkSession, tables_dir: str, run_ts=REPORT_R
     root = scratch_dir(spark, "stream")
     tables = stream_tables(root)
     layout = store.create_marts(spark, f"{root}/marts")
-    handler = mart_refresh_handler(tables, layout, read_orders(spark, tables_dir), policy, parse_run_ts(run_ts))
+    handler = mart_refresh_handler(tables, layout, lambda: read_orders(spark, tables_dir), policy, parse_run_ts(run_ts))
     _run_twice(lambda: _lines_stream(spark, tables_dir), handler, f"{root}/_checkpoints/marts")
     return store.read(spark, layout["restock_recommendation"])
 
@@ -80,7 +82,7 @@ def streaming_orders_current_state(spark: SparkSession, tables_dir: str) -> Data
 def start_mart_stream(
     spark: SparkSession,
     landing_dir: str,
-    orders: DataFrame,
+    orders: Callable[[], DataFrame],
     state_dir: str,
     marts_dir: str,
     every: str = "1 hour",
@@ -89,7 +91,8 @@ def start_mart_stream(
     """Keep the three marts current from order-line files arriving in ``landing_dir``.
 
     Processes new files every ``every`` (each micro-batch at its own run
-    time) and keeps stream state and its checkpoint under ``state_dir``.
+    time) and keeps stream state and its checkpoint under ``state_dir``; the two belong
+    together.  ``orders`` reads the order table anew for every micro-batch.
     Returns the running query; stop it with ``query.stop()``.
     """
     tables = stream_tables(state_dir)

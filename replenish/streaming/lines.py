@@ -18,30 +18,42 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replenish.functions.time import purchase_date
+from replenish.operators.constraints import check_batches, require_valid
 from replenish.operators.lines import LINE_KEY, flag_line_problems, lines_of_valid_orders, valid_order_states
 from replenish.operators.orders import distinct_order_rows, orders_current_state
 from replenish.plans import sales
-from replenish.plans.marts import build_batches, write_batches
+from replenish.plans.marts import build_batches
 from replenish.policy import DEFAULT_POLICY, Policy, parse_run_ts
-from replenish.schemas import CURRENT_ORDERS, FACT_SALES_DAILY, QUARANTINED_LINES, TableContract, schema_of
+from replenish.schemas import CURRENT_ORDERS, FACT_SALES_DAILY, MARTS, QUARANTINED_LINES, TableContract, schema_of
 from replenish.sources import marts as store
 from replenish.sources.scratch import stage
 
-# Valid sales lines as landed by the stream (one row per unit).
+# Lines as they arrived, one folder per micro-batch, so that a replay replaces its own.
 LANDED_LINES = TableContract(
     "landed_lines",
     schema_of(
-        "order_id STRING, order_item_id INT, product_id STRING, price DECIMAL(18,2), freight_value DECIMAL(18,2), "
-        "order_status STRING, purchase_ts TIMESTAMP, sale_date DATE"
+        "order_id STRING, order_item_id INT, product_id STRING, price DECIMAL(18,2), freight_value DECIMAL(18,2), batch BIGINT"
     ),
     key=tuple(LINE_KEY),
-    nullable=("price", "freight_value", "purchase_ts", "sale_date"),
+    nullable=("price", "freight_value"),
 )
 
+# Orders whose state differs from the one that earlier micro-batches used; no status: no longer valid.
+ORDER_CHANGES = TableContract(
+    "order_changes",
+    schema_of("order_id STRING, order_status STRING, order_purchase_timestamp STRING, batch BIGINT"),
+    key=("batch", "order_id"),
+    nullable=("order_status", "order_purchase_timestamp"),
+)
+
+# Dates that a micro-batch rewrites, noted before it does.
+BATCH_DATES = TableContract("batch_dates", schema_of("date DATE, batch BIGINT"), key=("batch", "date"), nullable=("date",))
+
 # The daily fact as kept by the stream: NULL-date rows are kept as their own group.
 STREAM_FACT = TableContract(
     "stream_fact", FACT_SALES_DAILY.schema, key=("date", "product_id"), nullable=("date", "revenue", "freight_total")
@@ -102,7 +114,10 @@ def start_every(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 def stream_tables(root: str) -> dict[str, store.KeyedTable]:
     r = root.rstrip("/")
     return {
-        "landed": store.KeyedTable(LANDED_LINES, f"{r}/landed_lines", "month", "sale_date"),
+        "landed": store.KeyedTable(LANDED_LINES, f"{r}/landed_lines", "batch"),
+        "changes": store.KeyedTable(ORDER_CHANGES, f"{r}/order_changes", "batch"),
+        "dates": store.KeyedTable(BATCH_DATES, f"{r}/batch_dates", "batch"),
+        "stamps": store.KeyedTable(BATCH_DATES, f"{r}/snapshot_stamps", "batch"),
         "fact": store.KeyedTable(STREAM_FACT, f"{r}/stream_fact", "month", "date"),
         "clean": store.KeyedTable(LINE_ROWS, f"{r}/lines_clean"),
         "quarantine": store.KeyedTable(LINE_ROWS, f"{r}/lines_quarantine"),
@@ -112,83 +127,120 @@ def stream_tables(root: str) -> dict[str, store.KeyedTable]:
     }
 
 
-def land_lines(spark: SparkSession, tables: dict, batch: DataFrame, states: DataFrame) -> DataFrame:
-    """Merge a micro-batch's valid lines into the landed table; returns them (staged).
+def _write_batch(table: store.KeyedTable, rows: DataFrame, batch_id: int, mode: str = "overwrite") -> None:
+    """Write a micro-batch's own folder of ``table``; what other micro-batches wrote stays."""
+    columns = [name for name in table.contract.columns if name != "batch"]
+    rows.select(*columns).write.mode(mode).parquet(f"{table.path}/batch={batch_id}")
 
-    Lines resolve against the valid current state of the full order table
-    (``states``, computed once per stream), so a line arriving days after its
-    order is still counted under the order's current state.
-    """
-    staged = stage(lines_of_valid_orders(batch, states), "landed_batch")
-    store.merge(spark, tables["landed"], staged, validate=False)
-    return staged
 
+def _note_dates(spark: SparkSession, table: store.KeyedTable, dates: list, batch_id: int) -> None:
+    """Note dates before they are rewritten. Notes are only added to, so that a replay also
+    mends the dates that an interrupted attempt had reached."""
+    _write_batch(table, _dates(spark, dates, "date"), batch_id, "append")
 
-def refresh_fact_dates(spark: SparkSession, tables: dict, dates: list) -> None:
-    """Recompute the stream's daily fact for the touched dates from the landed lines.
 
-    ``dates`` is the calendar-sized list of dates a micro-batch touched (NULL
-    included); only the landed partitions (months) holding them are read.
-    """
-    months = sorted({d.replace(day=1) for d in dates if d is not None}) + ([None] if None in dates else [])
-    landed = store.read_partitions(spark, tables["landed"], months)
-    present = [d for d in dates if d is not None]
-    wanted = F.col("sale_date").isin(present) if present else F.lit(False)
-    if None in dates:
-        wanted = wanted | F.col("sale_date").isNull()
-    rows = sales.fact_sales_daily(landed.where(wanted))
-    touched_df = spark.createDataFrame([(d,) for d in dates], "date date")
-    store.replace_dates(spark, tables["fact"], rows, touched_df)
+def changed_orders(states: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Orders whose valid state is new, gone or different, with the purchase time used before.
 
+    ``earlier`` holds the changes noted by earlier micro-batches; the last one of an order counts."""
+    last = earlier.groupBy("order_id").agg(F.max_by(F.struct("order_status", "order_purchase_timestamp"), "batch").alias("before"))
+    now = states.select("order_id", F.struct("order_status", "order_purchase_timestamp").alias("now"))
+    same = F.col("now.order_status").eqNullSafe(F.col("before.order_status")) & F.col("now.order_purchase_timestamp").eqNullSafe(
+        F.col("before.order_purchase_timestamp")
+    )
+    return now.join(last, "order_id", "full_outer").where(~same).select(
+        "order_id", "now.*", F.col("before.order_status").alias("status_before"), F.col("before.order_purchase_timestamp").alias("time_before")
+    )
 
-def touched_dates(landed_batch: DataFrame) -> list:
-    """The sale dates a landed micro-batch touches (NULL included), as a list."""
-    return [r[0] for r in landed_batch.select("sale_date").distinct().collect()]
+
+def refresh_fact(spark: SparkSession, tables: dict, batch: DataFrame, batch_id: int, orders: DataFrame, policy: Policy) -> list:
+    """Land a micro-batch's lines and bring the stream's fact up to date with ``orders``.
+
+    Every date is recomputed in full that has a line of this micro-batch, or an order that
+    appeared, was cancelled or was moved to or from it since the last one. Lines whose order
+    is not known yet wait among the landed ones. Returns the dates (a calendar-sized list,
+    NULL included)."""
+    _write_batch(tables["landed"], batch, batch_id)
+    landed = store.read(spark, tables["landed"])
+    states = stage(valid_order_states(orders, policy.valid_statuses), "order_states")
+    earlier = store.read(spark, tables["changes"]).where(F.col("batch") < batch_id)
+    changes = stage(changed_orders(states, earlier), "order_changes")
+    arrived = states.join(landed.where(F.col("batch") == batch_id).select("order_id"), "order_id", "left_semi")
+    times = (
+        arrived.select("order_purchase_timestamp")
+        .unionByName(changes.where("order_status IS NOT NULL").select("order_purchase_timestamp"))
+        .unionByName(changes.where("status_before IS NOT NULL").select(F.col("time_before").alias("order_purchase_timestamp")))
+    )
+    touched = times.select(purchase_date("order_purchase_timestamp").alias("date")).distinct()
+    _note_dates(spark, tables["dates"], [row[0] for row in touched.collect()], batch_id)
+    noted = store.read(spark, tables["dates"]).where(F.col("batch") == batch_id).select("date").distinct()
+    dates = [row[0] for row in noted.collect()]
+    if dates:
+        affected = states.where(_among(purchase_date("order_purchase_timestamp"), dates))
+        lines = stage(lines_of_valid_orders(landed.join(affected, "order_id", "left_semi"), affected), "affected_lines")
+        store.replace_dates(spark, tables["fact"], sales.fact_sales_daily(lines), noted)
+        if None in dates:
+            store.replace(spark, tables["quarantined"], lines.where(F.col("sale_date").isNull()))
+    _write_batch(tables["changes"], changes, batch_id)
+    return dates
 
 
-def order_states(orders: DataFrame, policy: Policy) -> DataFrame:
-    """Valid current order states, written once to scratch for all micro-batches."""
-    return stage(valid_order_states(orders, policy.valid_statuses), "order_states")
+def _among(date: Column, dates: list) -> Column:
+    found = F.coalesce(date.isin([d for d in dates if d is not None]), F.lit(False))
+    return found | date.isNull() if None in dates else found
 
 
-def sales_fact_handler(tables: dict, orders: DataFrame, policy: Policy = DEFAULT_POLICY):
-    """``foreachBatch`` handler keeping the daily fact current, replay-safe."""
-    states = order_states(orders, policy)
+def sales_fact_handler(tables: dict, orders: Callable[[], DataFrame], policy: Policy = DEFAULT_POLICY):
+    """``foreachBatch`` handler keeping the daily fact current, replay-safe.
+
+    ``orders`` reads the order table; it is called for every micro-batch, so that new,
+    cancelled and corrected orders take effect with the next lines that arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        dates = touched_dates(land_lines(spark, tables, batch, states))
-        if dates:
-            refresh_fact_dates(spark, tables, dates)
+        refresh_fact(batch.sparkSession, tables, batch, batch_id, orders(), policy)
 
     return handle
 
 
-def mart_refresh_handler(tables: dict, layout: dict, orders: DataFrame, policy: Policy, run_ts=None):
+def mart_refresh_handler(tables: dict, layout: dict, orders: Callable[[], DataFrame], policy: Policy, run_ts=None):
     """``foreachBatch`` handler keeping all three marts current.
 
     ``run_ts`` fixes the run time; without it each micro-batch runs at its own
-    wall-clock time.  After the fact is refreshed for the touched dates, snapshot and
-    recommendation are rebuilt from the dated fact (stock needs all history)
-    and upserted; lines with an unparseable purchase time are quarantined and
-    stay out of the marts, as in the hourly refresh.
+    wall-clock time.  Only the touched dates of the fact mart are rewritten.  Snapshot and
+    recommendation are rebuilt from the dated fact (stock needs all history).  The stream
+    keeps one snapshot: when the latest sale date moves, the snapshot moves with it, and
+    those that other jobs wrote for other dates stay.  Lines with an unparseable purchase
+    time are quarantined and stay out of the marts, as in the hourly refresh.
     """
-    states = order_states(orders, policy)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = land_lines(spark, tables, batch, states)
-        store.merge(spark, tables["quarantined"], landed.where(F.col("sale_date").isNull()), validate=False)
-        dates = touched_dates(landed)
+        dates = [d for d in refresh_fact(spark, tables, batch, batch_id, orders(), policy) if d is not None]
+        fact = sales.dated(store.read(spark, tables["fact"]))
+        batches = {} if fact.isEmpty() else build_batches(fact, policy, parse_run_ts(run_ts))
+        if batches:
+            batches["fact_sales_daily"] = batches["fact_sales_daily"].where(_among(F.col("date"), dates))
+            batches = {name: stage(rows, name) for name, rows in batches.items()}
+            require_valid(check_batches(batches, MARTS))
+        changed = batches.get("fact_sales_daily", store.read(spark, layout["fact_sales_daily"]).limit(0))
         if dates:
-            refresh_fact_dates(spark, tables, dates)
-        fact = stage(sales.dated(store.read(spark, tables["fact"])), "stream_fact")
-        if not fact.isEmpty():
-            write_batches(spark, layout, build_batches(fact, policy, parse_run_ts(run_ts)))
+            store.replace_dates(spark, layout["fact_sales_daily"], changed, _dates(spark, dates, "date"))
+        if batches:
+            snapshot, recommendation = batches["inventory_snapshot"], batches["restock_recommendation"]
+            _note_dates(spark, tables["stamps"], [row[0] for row in snapshot.select("run_date").distinct().collect()], batch_id)
+            noted = store.read(spark, tables["stamps"]).where(F.col("batch") <= batch_id)
+            before = noted.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+            stamps = noted.where(F.col("batch") >= (batch_id if before is None else before)).select(F.col("date").alias("run_date"))
+            store.replace_dates(spark, layout["inventory_snapshot"], snapshot, stamps, "run_date")
+            store.replace_dates(spark, layout["restock_recommendation"], recommendation, recommendation.select("run_date"), "run_date")
 
     return handle
 
 
+def _dates(spark: SparkSession, dates: list, name: str) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in dates], f"{name} date")
+
+
 def lines_ingest_handler(tables: dict, orders: DataFrame, products: DataFrame):
     """``foreachBatch`` handler splitting lines into clean and quarantine tables.
 
