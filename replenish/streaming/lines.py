@@ -1,11 +1,11 @@
 """Structured Streaming over the order exports and order lines.
 
-Every stream is written with ``foreachBatch`` into keyed Parquet tables whose
-merges are idempotent, and progress is kept in a checkpoint, so a restart
+Every stream is written with ``foreachBatch`` into Parquet tables whose
+updates are idempotent, and progress is kept in a checkpoint, so a restart
 resumes where it stopped and a replayed micro-batch changes nothing:
 
-* landed rows are merged by key (a repeat, even in a later micro-batch,
-  leaves the table as it was);
+* landed rows are merged by key, or kept in a folder of their micro-batch that
+  a replay writes anew;
 * derived tables are *recomputed* for the groups a micro-batch touches, from
   the landed rows, never incremented -- so replaying a batch, or crashing
   between two writes, cannot double count.
