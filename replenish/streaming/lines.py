@@ -11,7 +11,8 @@ resumes where it stopped and a replayed micro-batch changes nothing:
   between two writes, cannot double count.
 
 State lives in tables rather than in the streaming state store because stock
-needs all history; each micro-batch reads only the partitions it touches.
+needs all history. A micro-batch scans the landed lines for orders of the dates
+it touches, and rewrites only the months that hold them.
 """
 
 from __future__ import annotations
