@@ -17,29 +17,21 @@ from replenish.jobs.core import valid_sales_lines, visibility_cutoff
 from replenish.operators.merge import advance_watermarks, insert_if_absent
 from replenish.plans import incremental as inc
 from replenish.plans import recommend as rec
-from replenish.plans.marts import PIPELINE, RefreshOutcome, build_batches, record_run, seed_watermarks, write_batches
+from replenish.plans.marts import record_success, seed_watermarks
 from replenish.plans.sales import dated, fact_sales_daily, sales_lines
-from replenish.policy import DEFAULT_POLICY, INITIAL_WATERMARK, Policy, as_utc
+from replenish.policy import DEFAULT_POLICY, INITIAL_WATERMARK, Policy
 from replenish.schemas import ETL_WATERMARKS
 from replenish.sources import marts as store
-from replenish.sources.scratch import scratch_dir, stage
+from replenish.sources.scratch import scratch_dir
 from replenish.sources.tables import read_lines, read_orders, read_watermarks
 
 INCREMENTAL_PIPELINE = "sales_daily_incremental"
 SLICE_DAYS = 7
 
 
-def watermark_of(watermarks: DataFrame, pipeline: str) -> dt.datetime:
-    """A pipeline's stored watermark, read as UTC."""
-    row = watermarks.where(F.col("pipeline_name") == pipeline).select("last_watermark_ts").first()
-    if row is None:
-        raise ValueError(f"no watermark for pipeline {pipeline!r}")
-    return as_utc(row["last_watermark_ts"])
-
-
 def orders_watermark_slice(spark: SparkSession, tables_dir: str, pipeline: str = INCREMENTAL_PIPELINE, days: int = SLICE_DAYS) -> DataFrame:
     """Order rows purchased within the pipeline's next slice ``(watermark, watermark + days]``."""
-    start = watermark_of(read_watermarks(spark, tables_dir), pipeline)
+    start = inc.watermark_of(read_watermarks(spark, tables_dir), pipeline)
     return inc.watermark_slice(read_orders(spark, tables_dir), start, start + dt.timedelta(days=days))
 
 
@@ -47,46 +39,17 @@ def _visible(df: DataFrame, t: dt.datetime) -> DataFrame:
     return df.where(F.col("ingested_at") <= visibility_cutoff(t))
 
 
-def refresh_fact_slice(
-    spark: SparkSession,
-    orders: DataFrame,
-    lines: DataFrame,
-    layout: dict,
-    start: dt.datetime,
-    end: dt.datetime,
-    lookback_days: int = 0,
-    policy: Policy = DEFAULT_POLICY,
-) -> None:
-    """Replace the fact mart's rows on every date the slice touches."""
-    dates, rows = inc.slice_update(orders, lines, start, end, lookback_days, policy)
-    store.replace_dates(spark, layout["fact_sales_daily"], rows, dates)
-
-
-def advance(spark: SparkSession, layout: dict, pipeline: str, end: dt.datetime, now: dt.datetime) -> None:
-    """Move ``pipeline``'s watermark to ``end`` (never backwards)."""
-    table = layout["etl_metadata"]
-    outcomes = spark.createDataFrame(
-        [(pipeline, True, end.astimezone(dt.timezone.utc).replace(tzinfo=None))],
-        "pipeline_name string, succeeded boolean, slice_end timestamp_ntz",
-    )
-    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, ntz_literal(now)))
-
-
-def _incremental_marts(spark: SparkSession, tables_dir: str, pipeline: str, days: int, lookback_days: int, attempts: int = 1):
-    """Load a fact mart as of the watermark, then refresh one slice (``attempts``
-    times: a retried slice changes nothing)."""
+def _marts_at_watermark(spark: SparkSession, tables_dir: str, pipeline: str) -> tuple[str, dt.datetime]:
+    """New marts whose fact holds what was known at the pipeline's watermark; their folder and that time."""
     marts_dir = scratch_dir(spark, "marts")
-    layout = store.mart_layout(marts_dir)
+    layout = store.create_marts(spark, marts_dir)
     watermarks = read_watermarks(spark, tables_dir)
     seed_watermarks(spark, layout, watermarks)
-    start = watermark_of(store.read(spark, layout["etl_metadata"]), pipeline)
-    end = start + dt.timedelta(days=days)
+    start = inc.watermark_of(watermarks, pipeline)
     orders, lines = read_orders(spark, tables_dir), read_lines(spark, tables_dir)
     initial = dated(fact_sales_daily(sales_lines(_visible(orders, start), _visible(lines, start))))
     store.merge(spark, layout["fact_sales_daily"], initial.where(F.col("date") <= F.lit(start.date())))
-    for _ in range(attempts):
-        refresh_fact_slice(spark, orders, lines, layout, start, end, lookback_days)
-    return layout, start, end
+    return marts_dir, start
 
 
 def incremental_sales_daily(
@@ -97,9 +60,14 @@ def incremental_sales_daily(
     lookback_days: int = 0,
     attempts: int = 1,
 ) -> DataFrame:
-    """The fact mart after one watermark slice refreshed the dates it touches."""
-    layout, _, end = _incremental_marts(spark, tables_dir, pipeline, days, lookback_days, attempts)
-    advance(spark, layout, pipeline, end, end)
+    """The fact mart after one watermark slice refreshed the dates it touches (``attempts``
+    times: a retried slice changes nothing)."""
+    marts_dir, start = _marts_at_watermark(spark, tables_dir, pipeline)
+    layout, end = store.mart_layout(marts_dir), start + dt.timedelta(days=days)
+    for _ in range(attempts):
+        dates, rows = inc.slice_update(read_orders(spark, tables_dir), read_lines(spark, tables_dir), start, end, lookback_days)
+        store.replace_dates(spark, layout["fact_sales_daily"], rows, dates)
+    record_success(spark, layout, pipeline, end, end)
     return store.read(spark, layout["fact_sales_daily"])
 
 
@@ -111,18 +79,13 @@ def incremental_sales_daily_lookback(spark: SparkSession, tables_dir: str, lookb
 def incremental_mart_refresh(
     spark: SparkSession, tables_dir: str, pipeline: str = INCREMENTAL_PIPELINE, days: int = SLICE_DAYS, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Refresh the fact by slice, then rebuild snapshot and recommendation from the
-    updated fact at ``run_ts = end``; returns that recommendation run."""
-    layout, start, end = _incremental_marts(spark, tables_dir, pipeline, days, 0)
-    fact = stage(store.read(spark, layout["fact_sales_daily"]), "fact")
-    try:
-        rows = write_batches(spark, layout, build_batches(fact, policy, end))
-        advance(spark, layout, pipeline, end, end)
-        record_run(spark, layout, RefreshOutcome(PIPELINE, end, "SUCCESS", rows, f"slice {start.isoformat()} to {end.isoformat()}"))
-    except Exception as exc:
-        record_run(spark, layout, RefreshOutcome(PIPELINE, end, "FAILED", None, str(exc)))
-        raise
-    return rec.recommendation_from_fact(fact, policy, end)
+    """Refresh marts by their next slice and return the recommendation run of its end.
+
+    The marts are first loaded as of the watermark; on marts that exist already, call
+    ``plans.incremental.refresh_next_slice`` itself, run after run."""
+    marts_dir, _ = _marts_at_watermark(spark, tables_dir, pipeline)
+    outcome = inc.refresh_next_slice(spark, read_orders(spark, tables_dir), read_lines(spark, tables_dir), marts_dir, pipeline, days, policy=policy)
+    return rec.recommendation_from_fact(store.read(spark, store.mart_layout(marts_dir)["fact_sales_daily"]), policy, outcome.run_ts)
 
 
 def pending_since_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,10 +106,10 @@ def watermark_seed(
 ) -> DataFrame:
     """Add a starting watermark for every pipeline that has none (twice: a rerun changes nothing)."""
     table = store.mart_layout(scratch_dir(spark, "marts"))["etl_metadata"]
-    store.replace(spark, table, read_watermarks(spark, tables_dir))
+    store.record(spark, table, read_watermarks(spark, tables_dir))
     seeds = spark.createDataFrame([(p, initial, now) for p in pipelines], ETL_WATERMARKS)
     for _ in range(2):
-        store.replace(spark, table, insert_if_absent(store.read(spark, table), seeds, ["pipeline_name"]))
+        store.record(spark, table, insert_if_absent(store.read(spark, table), seeds, ["pipeline_name"]))
     return store.read(spark, table)
 
 
@@ -154,4 +117,4 @@ def apply_run_outcomes(spark: SparkSession, table: store.KeyedTable, outcomes: D
     """Advance the watermark table from run outcomes (``pipeline_name, succeeded,
     slice_end``): failed runs are ignored, no watermark moves backwards, unknown
     pipelines are added, and ``updated_at`` moves only where the watermark did."""
-    store.replace(spark, table, advance_watermarks(store.read(spark, table), outcomes, ntz_literal(now)))
+    store.record(spark, table, advance_watermarks(store.read(spark, table), outcomes, ntz_literal(now)))

@@ -13,13 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.functions.time import ntz_as_utc, utc_instant
-from replenish.operators.orders import distinct_order_rows, orders_with_purchase_time
+from replenish.operators.lines import lines_of_valid_orders, valid_order_states
+from replenish.operators.orders import distinct_order_rows, orders_with_purchase_time, visible_at
 from replenish.plans import sales
-from replenish.policy import DEFAULT_POLICY, Policy
+from replenish.plans.marts import RefreshOutcome, build_batches, record_run, record_success, write_batches
+from replenish.policy import DEFAULT_POLICY, Policy, as_utc, parse_run_ts
+from replenish.sources import marts as store
+from replenish.sources.scratch import stage
 
 
 def watermark_slice(orders: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -32,19 +36,6 @@ def watermark_slice(orders: DataFrame, start: dt.datetime, end: dt.datetime) ->
     )
 
 
-def touched_dates(valid_lines: DataFrame, start: dt.datetime, end: dt.datetime, lookback_days: int = 0) -> DataFrame:
-    """Distinct sale dates of the slice's lines (bounded by the slice's span in days)."""
-    lower = start - dt.timedelta(days=lookback_days)
-    in_slice = (F.col("purchase_ts") > utc_instant(lower)) & (F.col("purchase_ts") <= utc_instant(end))
-    return valid_lines.where(in_slice).select(F.col("sale_date").alias("date")).distinct()
-
-
-def refreshed_dates(valid_lines: DataFrame, dates: list[dt.date], end: dt.datetime) -> DataFrame:
-    """Full daily-fact rows for the given dates, from lines purchased up to ``end``."""
-    upto = valid_lines.where((F.col("purchase_ts") <= utc_instant(end)) & F.col("sale_date").isin(dates))
-    return sales.fact_sales_daily(upto)
-
-
 def slice_update(
     orders: DataFrame,
     lines: DataFrame,
@@ -55,14 +46,64 @@ def slice_update(
 ) -> tuple[DataFrame, DataFrame]:
     """``(dates, rows)``: the dates a slice touches and their recomputed fact rows.
 
-    Lines are taken as visible at ``end`` (arrived by then).  The touched
-    dates are a list bounded by the slice's span in days, read once; the
-    recomputation then filters on it as a literal set.
+    Orders and lines are taken as visible at ``end`` (arrived by then).  Only lines of
+    orders purchased on the slice's days are joined at all: the orders are found first, and
+    the lines of others leave before any are shuffled.  What remains is stored, so that
+    dates and rows come from one pass.
+    """
+    lower, cutoff = as_utc(start) - dt.timedelta(days=lookback_days), utc_instant(end)
+    states = orders_with_purchase_time(valid_order_states(visible_at(orders, cutoff), policy.valid_statuses))
+    near = states.where((F.col("purchase_ts") <= cutoff) & (F.col("purchase_ts") >= utc_instant(lower.replace(hour=0, minute=0, second=0, microsecond=0))))
+    near = stage(near.drop("purchase_ts"), "slice_orders")
+    own = visible_at(lines, cutoff).join(near.select("order_id"), "order_id", "left_semi")
+    sold = stage(lines_of_valid_orders(own, near), "slice_lines")
+    dates = sold.where(F.col("purchase_ts") > utc_instant(lower)).select(F.col("sale_date").alias("date")).distinct()
+    return dates, sales.fact_sales_daily(sold).join(dates, "date", "left_semi")
+
+
+def watermark_of(watermarks: DataFrame, pipeline: str) -> dt.datetime:
+    """A pipeline's stored watermark, read as UTC."""
+    row = watermarks.where(F.col("pipeline_name") == pipeline).select("last_watermark_ts").first()
+    if row is None:
+        raise ValueError(f"no watermark for pipeline {pipeline!r}")
+    return as_utc(row["last_watermark_ts"])
+
+
+def refresh_next_slice(
+    spark: SparkSession,
+    orders: DataFrame,
+    lines: DataFrame,
+    marts_dir: str,
+    pipeline: str,
+    days: int = 7,
+    lookback_days: int = 0,
+    policy: Policy = DEFAULT_POLICY,
+) -> RefreshOutcome:
+    """Bring existing marts forward by one slice of purchase time, from their own watermark.
+
+    The fact's touched dates are replaced, snapshot and recommendation rebuilt from it as of
+    the slice's end, and only then does the watermark move, so a run that failed is simply
+    run again.  Every run leaves an audit row, a failed one before the error is raised.
     """
-    visible = sales.sales_lines(orders, lines, policy, visible=utc_instant(end))
-    found = sorted(r[0] for r in touched_dates(visible, start, end, lookback_days).collect())
-    dates = visible.sparkSession.createDataFrame([(d,) for d in found], "date date")
-    return dates, refreshed_dates(visible, found, end)
+    layout = store.create_marts(spark, marts_dir)
+    run = parse_run_ts()
+    try:
+        start = watermark_of(store.read(spark, layout["etl_metadata"]), pipeline)
+        run = start + dt.timedelta(days=days)
+        dates, rows = slice_update(orders, lines, start, run, lookback_days, policy)
+        store.replace_dates(spark, layout["fact_sales_daily"], rows, dates)
+        fact, written = store.read(spark, layout["fact_sales_daily"]), 0
+        if not fact.isEmpty():
+            batches = build_batches(fact, policy, run)
+            del batches["fact_sales_daily"]
+            written = write_batches(spark, layout, batches)
+        record_success(spark, layout, pipeline, run, run)
+        outcome = RefreshOutcome(pipeline, run, "SUCCESS", written, f"slice {start.isoformat()} to {run.isoformat()}")
+    except Exception as exc:
+        record_run(spark, layout, RefreshOutcome(pipeline, run, "FAILED", None, str(exc)))
+        raise
+    record_run(spark, layout, outcome)
+    return outcome
 
 
 def pending_since_watermark(valid_lines: DataFrame, watermarks: DataFrame) -> DataFrame:

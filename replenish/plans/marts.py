@@ -60,7 +60,7 @@ def build_batches(fact: DataFrame, policy: Policy, run_ts) -> dict[str, DataFram
 
 
 def write_batches(spark: SparkSession, layout: dict, batches: dict[str, DataFrame]) -> int:
-    """Check all three batches, then upsert them; returns the recommendation row count.
+    """Check all batches, then upsert them; returns the recommendation row count.
 
     The batches are small derivations of the staged fact; they are cached for
     the duration of the load (a lost executor recomputes them from the fact).
@@ -68,8 +68,8 @@ def write_batches(spark: SparkSession, layout: dict, batches: dict[str, DataFram
     cached = {name: df.persist() for name, df in batches.items()}
     try:
         require_valid(check_batches(cached, MARTS))
-        for name in ("fact_sales_daily", "inventory_snapshot", "restock_recommendation"):
-            store.merge(spark, layout[name], cached[name], validate=False)
+        for name, batch in cached.items():
+            store.merge(spark, layout[name], batch, validate=False)
         return cached["restock_recommendation"].count()
     finally:
         for df in cached.values():
@@ -82,7 +82,7 @@ def seed_watermarks(spark: SparkSession, layout: dict, watermarks: DataFrame | N
         return
     table = layout["etl_metadata"]
     current = store.read(spark, table)
-    store.replace(spark, table, insert_if_absent(current, watermarks.select(*ETL_WATERMARKS.fieldNames()), ["pipeline_name"]))
+    store.record(spark, table, insert_if_absent(current, watermarks.select(*ETL_WATERMARKS.fieldNames()), ["pipeline_name"]))
 
 
 def record_success(spark: SparkSession, layout: dict, pipeline: str, slice_end: dt.datetime, now: dt.datetime) -> None:
@@ -94,7 +94,7 @@ def record_success(spark: SparkSession, layout: dict, pipeline: str, slice_end:
     )
     state = store.read(spark, table)
     now_ntz = ntz_literal(now)
-    store.replace(spark, table, advance_watermarks(state, outcomes, now_ntz))
+    store.record(spark, table, advance_watermarks(state, outcomes, now_ntz))
 
 
 def record_run(spark: SparkSession, layout: dict, outcome: RefreshOutcome) -> None:

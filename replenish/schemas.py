@@ -106,9 +106,6 @@ class TableContract:
     def not_null(self) -> list[str]:
         return [c for c in self.columns if c not in self.nullable]
 
-    def type_of(self, column: str) -> T.DataType:
-        return self.schema[column].dataType
-
 
 FACT_SALES_DAILY = TableContract(
     "fact_sales_daily",
@@ -194,11 +191,3 @@ CURRENT_ORDERS = TableContract(
     key=("order_id",),
     nullable=("order_status", "order_purchase_timestamp"),
 )
-
-# Schema of a recommendation run before it is conformed to the mart.
-RECOMMENDATION_RUN = schema_of(
-    "run_ts TIMESTAMP, run_date DATE, product_id STRING, avg_daily_sales_30d DOUBLE, "
-    "lead_time_days INT, safety_factor DOUBLE, safety_stock BIGINT, reorder_point BIGINT, "
-    "current_stock BIGINT, stock_days_left DOUBLE, recommended_order_qty BIGINT, "
-    "status STRING, starting_stock BIGINT, cumulative_qty_sold BIGINT"
-)

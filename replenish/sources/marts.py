@@ -6,12 +6,15 @@ partitioned so that a merge rewrites only the partitions a batch touches
 written to scratch under the checkpoint directory (so the plan no longer reads
 the folder it is about to replace), and then written back with dynamic
 partition overwrite.  Replaying a merge is a no-op.
+
+Tables without such a partition are logs: writes only add files, so one that
+stops midway leaves every earlier row readable, and reading picks each key's
+latest row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -35,12 +38,16 @@ from replenish.sources.scratch import stage
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Where a keyed table lives and how it is laid out."""
+    """Where a keyed table lives and how it is laid out.
+
+    With ``latest``, the table is a log: of the rows with one key, that with the greatest
+    value in this column counts.  A partition column ``batch`` numbers the micro-batches."""
 
     contract: TableContract
     path: str
     partition_column: str | None = None
     partition_of: str | None = None
+    latest: str | None = None
 
     @property
     def key(self) -> list[str]:
@@ -55,8 +62,8 @@ class KeyedTable:
 
     def storage_schema(self) -> T.StructType:
         fields = list(self.contract.schema.fields)
-        if self.partition_column and self.partition_of:
-            fields.append(T.StructField(self.partition_column, T.DateType(), True))
+        if self.partition_column and self.partition_column not in self.contract.columns:
+            fields.append(T.StructField(self.partition_column, T.DateType() if self.partition_of else T.LongType(), True))
         return T.StructType(fields)
 
 
@@ -67,7 +74,7 @@ def mart_layout(marts_dir: str) -> dict[str, KeyedTable]:
         "fact_sales_daily": KeyedTable(FACT_SALES_DAILY, f"{root}/fact_sales_daily", "month", "date"),
         "inventory_snapshot": KeyedTable(INVENTORY_SNAPSHOT, f"{root}/inventory_snapshot", "run_date"),
         "restock_recommendation": KeyedTable(RESTOCK_RECOMMENDATION, f"{root}/restock_recommendation", "run_date"),
-        "etl_metadata": KeyedTable(ETL_METADATA, f"{root}/etl_metadata"),
+        "etl_metadata": KeyedTable(ETL_METADATA, f"{root}/etl_metadata", latest="last_watermark_ts"),
         "run_audit": KeyedTable(RUN_AUDIT, f"{root}/run_audit"),
         "quarantined_lines": KeyedTable(QUARANTINED_LINES, f"{root}/quarantined_lines"),
     }
@@ -127,9 +134,35 @@ def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
     except AnalysisException as error:
         _require_absent(error)
         return _empty(spark, table.contract.schema)
+    if table.latest:
+        row = F.max_by(F.struct(*table.contract.columns), table.latest).alias("_row")
+        df = df.groupBy(*table.key).agg(row).select("_row.*")
     return df.select(*table.contract.columns)
 
 
+def record(spark: SparkSession, table: KeyedTable, rows: DataFrame) -> None:
+    """Add the rows that a log doesn't hold yet; no file of it is ever rewritten."""
+    new = stage(rows.select(*table.contract.columns).subtract(read(spark, table)), table.contract.name)
+    if not new.isEmpty():
+        append(spark, table, new)
+
+
+def read_batches(spark: SparkSession, table: KeyedTable, before: int) -> DataFrame:
+    """The rows that micro-batches before this one wrote."""
+    try:
+        df = spark.read.schema(table.storage_schema()).parquet(table.path)
+    except AnalysisException as error:
+        _require_absent(error)
+        return _empty(spark, table.contract.schema)
+    return df.where(F.col("batch") < before).select(*table.contract.columns)
+
+
+def write_batch(table: KeyedTable, rows: DataFrame, batch_id: int, mode: str = "overwrite") -> None:
+    """Write a micro-batch's own folder of ``table``; what other micro-batches wrote stays."""
+    columns = [name for name in table.contract.columns if name != "batch"]
+    rows.select(*columns).write.mode(mode).parquet(f"{table.path}/batch={batch_id}")
+
+
 def partition_values(df: DataFrame, table: KeyedTable) -> list:
     """Distinct partition values a batch touches (months or run dates: a calendar-sized list)."""
     expr = table.partition_expr()
@@ -211,14 +244,6 @@ def append(spark: SparkSession, table: KeyedTable, rows: DataFrame) -> None:
     rows.select(*table.contract.columns).write.mode("append").parquet(table.path)
 
 
-def merge_many(spark: SparkSession, tables: Sequence[tuple[KeyedTable, DataFrame]]) -> None:
-    """Validate every batch before writing any, then merge them in order."""
-    for table, batch in tables:
-        require_batch_keys(batch.select(*table.contract.columns), table.key, table.contract.name)
-    for table, batch in tables:
-        merge(spark, table, batch, validate=False)
-
-
 def _clear_partition(spark: SparkSession, table: KeyedTable, value: dt.date | None) -> None:
     """Overwrite one partition with no rows."""
     name = "__HIVE_DEFAULT_PARTITION__" if value is None else value.isoformat()

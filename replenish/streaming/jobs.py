@@ -24,7 +24,7 @@ from replenish.streaming.lines import (
     file_stream,
     lines_ingest_handler,
     mart_refresh_handler,
-    raw_merge_handler,
+    raw_events_handler,
     run_to_end,
     sales_fact_handler,
     stream_tables,
@@ -63,7 +63,7 @@ def streaming_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed line ingest: repeats dropped, unknown orders and products quarantined."""
     root = scratch_dir(spark, "stream")
     tables = stream_tables(root)
-    handler = lines_ingest_handler(tables, read_orders(spark, tables_dir), read_products(spark, tables_dir))
+    handler = lines_ingest_handler(tables, lambda: read_orders(spark, tables_dir), lambda: read_products(spark, tables_dir))
     _run_twice(lambda: _lines_stream(spark, tables_dir), handler, f"{root}/_checkpoints/ingest")
     return store.read(spark, tables["clean"]).unionByName(store.read(spark, tables["quarantine"]))
 
@@ -107,16 +107,16 @@ def message_bus_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     With a broker, the streams come from :func:`bus_stream`; here the exported
     order and line files of ``tables_dir`` are replayed as the event streams.
-    Both raw tables are merged by key, so repeats and replays land once; the
+    Both raw tables hold each key once, however often its event comes; the
     landed order lines are returned.
     """
     root = scratch_dir(spark, "bus")
-    raw_orders = store.KeyedTable(RAW_ORDERS, f"{root}/shop_orders")
-    raw_lines = store.KeyedTable(RAW_LINES, f"{root}/order_lines")
+    raw_orders = store.KeyedTable(RAW_ORDERS, f"{root}/shop_orders", "batch")
+    raw_lines = store.KeyedTable(RAW_LINES, f"{root}/order_lines", "batch")
 
     def orders() -> DataFrame:
         return file_stream(spark, tables_dir, SHOP_ORDERS, glob="shop_orders.parquet")
 
-    _run_twice(orders, raw_merge_handler(raw_orders), f"{root}/_checkpoints/orders")
-    _run_twice(lambda: _lines_stream(spark, tables_dir), raw_merge_handler(raw_lines), f"{root}/_checkpoints/lines")
+    _run_twice(orders, raw_events_handler(raw_orders), f"{root}/_checkpoints/orders")
+    _run_twice(lambda: _lines_stream(spark, tables_dir), raw_events_handler(raw_lines), f"{root}/_checkpoints/lines")
     return store.read(spark, raw_lines)

@@ -4,8 +4,8 @@ Every stream is written with ``foreachBatch`` into Parquet tables whose
 updates are idempotent, and progress is kept in a checkpoint, so a restart
 resumes where it stopped and a replayed micro-batch changes nothing:
 
-* landed rows are merged by key, or kept in a folder of their micro-batch that
-  a replay writes anew;
+* landed rows are kept in a folder of their micro-batch, which a replay writes
+  anew and no other micro-batch touches;
 * derived tables are *recomputed* for the groups a micro-batch touches, from
   the landed rows, never incremented -- so replaying a batch, or crashing
   between two writes, cannot double count.
@@ -18,6 +18,8 @@ it touches, and rewrites only the months that hold them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +79,8 @@ ORDER_VERSIONS = TableContract(
     nullable=("order_status", "order_purchase_timestamp"),
 )
 
+# Events that can't be told apart by key, as they came.
+UNREADABLE_EVENTS = TableContract("unreadable_events", schema_of("value STRING"), key=(), nullable=("value",))
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -120,24 +124,18 @@ def stream_tables(root: str) -> dict[str, store.KeyedTable]:
         "dates": store.KeyedTable(BATCH_DATES, f"{r}/batch_dates", "batch"),
         "stamps": store.KeyedTable(BATCH_DATES, f"{r}/snapshot_stamps", "batch"),
         "fact": store.KeyedTable(STREAM_FACT, f"{r}/stream_fact", "month", "date"),
-        "clean": store.KeyedTable(LINE_ROWS, f"{r}/lines_clean"),
-        "quarantine": store.KeyedTable(LINE_ROWS, f"{r}/lines_quarantine"),
-        "versions": store.KeyedTable(ORDER_VERSIONS, f"{r}/order_versions"),
-        "current": store.KeyedTable(CURRENT_ORDERS, f"{r}/current_orders"),
+        "clean": store.KeyedTable(LINE_ROWS, f"{r}/lines_clean", "batch"),
+        "quarantine": store.KeyedTable(LINE_ROWS, f"{r}/lines_quarantine", "batch"),
+        "versions": store.KeyedTable(ORDER_VERSIONS, f"{r}/order_versions", "batch"),
+        "current": store.KeyedTable(CURRENT_ORDERS, f"{r}/current_orders", "batch", latest="batch"),
         "quarantined": store.KeyedTable(QUARANTINED_LINES, f"{r}/quarantined_lines"),
     }
 
 
-def _write_batch(table: store.KeyedTable, rows: DataFrame, batch_id: int, mode: str = "overwrite") -> None:
-    """Write a micro-batch's own folder of ``table``; what other micro-batches wrote stays."""
-    columns = [name for name in table.contract.columns if name != "batch"]
-    rows.select(*columns).write.mode(mode).parquet(f"{table.path}/batch={batch_id}")
-
-
 def _note_dates(spark: SparkSession, table: store.KeyedTable, dates: list, batch_id: int) -> None:
     """Note dates before they are rewritten. Notes are only added to, so that a replay also
     mends the dates that an interrupted attempt had reached."""
-    _write_batch(table, _dates(spark, dates, "date"), batch_id, "append")
+    store.write_batch(table, _dates(spark, dates, "date"), batch_id, "append")
 
 
 def changed_orders(states: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -161,7 +159,7 @@ def refresh_fact(spark: SparkSession, tables: dict, batch: DataFrame, batch_id:
     appeared, was cancelled or was moved to or from it since the last one. Lines whose order
     is not known yet wait among the landed ones. Returns the dates (a calendar-sized list,
     NULL included)."""
-    _write_batch(tables["landed"], batch, batch_id)
+    store.write_batch(tables["landed"], batch, batch_id)
     landed = store.read(spark, tables["landed"])
     states = stage(valid_order_states(orders, policy.valid_statuses), "order_states")
     earlier = store.read(spark, tables["changes"]).where(F.col("batch") < batch_id)
@@ -182,7 +180,7 @@ def refresh_fact(spark: SparkSession, tables: dict, batch: DataFrame, batch_id:
         store.replace_dates(spark, tables["fact"], sales.fact_sales_daily(lines), noted)
         if None in dates:
             store.replace(spark, tables["quarantined"], lines.where(F.col("sale_date").isNull()))
-    _write_batch(tables["changes"], changes, batch_id)
+    store.write_batch(tables["changes"], changes, batch_id)
     return dates
 
 
@@ -242,57 +240,71 @@ def _dates(spark: SparkSession, dates: list, name: str) -> DataFrame:
     return spark.createDataFrame([(d,) for d in dates], f"{name} date")
 
 
-def lines_ingest_handler(tables: dict, orders: DataFrame, products: DataFrame):
+def lines_ingest_handler(tables: dict, orders: Callable[[], DataFrame], products: Callable[[], DataFrame]):
     """``foreachBatch`` handler splitting lines into clean and quarantine tables.
 
-    The known order and product ids are written once to scratch and reused by
-    every micro-batch.
-    """
-    orders = stage(orders.select("order_id").distinct(), "known_orders")
-    products = stage(products.select("product_id").distinct(), "known_products")
+    ``orders`` and ``products`` are read anew for every micro-batch. A line that an earlier
+    micro-batch landed, in either table, is a repeat and dropped."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        flagged = stage(flag_line_problems(batch, orders, products).select(*LINE_ROWS.columns), "lines_batch")
-        store.merge(spark, tables["clean"], flagged.where(F.col("problem").isNull()), validate=False)
-        store.merge(spark, tables["quarantine"], flagged.where(F.col("problem").isNotNull()), validate=False)
+        landed = [store.read_batches(spark, tables[name], batch_id).select(*LINE_KEY) for name in ("clean", "quarantine")]
+        new = batch.join(landed[0].unionByName(landed[1]), LINE_KEY, "left_anti")
+        flagged = stage(flag_line_problems(new, orders(), products()).select(*LINE_ROWS.columns), "lines_batch")
+        store.write_batch(tables["clean"], flagged.where(F.col("problem").isNull()), batch_id)
+        store.write_batch(tables["quarantine"], flagged.where(F.col("problem").isNotNull()), batch_id)
 
     return handle
 
 
+def _land_new(table: store.KeyedTable, rows: DataFrame, batch_id: int) -> None:
+    """Write the rows whose key no earlier micro-batch landed."""
+    landed = store.read_batches(rows.sparkSession, table, batch_id).select(*table.key)
+    store.write_batch(table, rows.join(landed, table.key, "left_anti"), batch_id)
+
+
 def current_orders_handler(tables: dict):
-    """``foreachBatch`` handler merging order versions and their current state.
+    """``foreachBatch`` handler landing order versions and their current state.
 
-    Versions are merged by ``(order_id, ingested_at)``; the current row of
-    every touched order is then recomputed from all its stored versions, so
-    an older version arriving late never overwrites a newer one.
-    """
+    A version is known by ``(order_id, ingested_at)``; the current row of every order that a
+    micro-batch names is recomputed from all its landed versions, so an older version
+    arriving late never overwrites a newer one."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions = stage(distinct_order_rows(batch.select(*ORDER_VERSIONS.columns)), "versions_batch")
-        store.merge(spark, tables["versions"], versions, validate=False)
-        touched = versions.select("order_id").distinct()
-        stored = store.read(spark, tables["versions"]).join(touched, "order_id", "left_semi")
-        store.merge(spark, tables["current"], stage(orders_current_state(stored), "current_batch"), validate=False)
+        _land_new(tables["versions"], versions, batch_id)
+        stored = store.read_batches(spark, tables["versions"], batch_id + 1).join(versions, "order_id", "left_semi")
+        store.write_batch(tables["current"], orders_current_state(stored), batch_id)
 
     return handle
 
 
+def parse_events(values: DataFrame, schema: T.StructType) -> DataFrame:
+    """The fields of JSON events with a declared schema, and the event's text as ``value``.
+
+    Fields that are missing or can't be read are NULL."""
+    return values.select(F.from_json(F.col("value").cast("string"), schema).alias("_e"), F.col("value").cast("string").alias("value")).select("_e.*", "value")
+
+
 def bus_stream(spark: SparkSession, servers: str, topic: str, schema: T.StructType) -> DataFrame:
-    """Events of one topic of a Kafka-compatible bus, parsed from JSON values with
-    a declared schema (needs Spark's Kafka connector on the classpath)."""
-    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic).option("startingOffsets", "earliest").load()
-    return raw.select(F.from_json(F.col("value").cast("string"), schema).alias("_e")).select("_e.*")
+    """Events of one topic of a Kafka-compatible bus, from its earliest one on
+    (needs Spark's Kafka connector on the classpath)."""
+    raw = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    return parse_events(raw.option("startingOffsets", "earliest").load(), schema)
 
 
-def raw_merge_handler(table: store.KeyedTable):
-    """``foreachBatch`` handler merging raw events into a raw table by its key:
-    exact repeats, even across micro-batches or replays, are kept once."""
+def raw_events_handler(table: store.KeyedTable, unreadable: store.KeyedTable | None = None):
+    """``foreachBatch`` handler landing events in a raw table, once for each key, however
+    often and in however many micro-batches they repeat.
+
+    Events without a whole key go to ``unreadable`` with their text; a table is needed there
+    if the stream has such texts, as one from a bus does."""
+    keyed = reduce(and_, [F.col(name).isNotNull() for name in table.key])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = stage(batch.select(*table.contract.columns).distinct(), f"{table.contract.name}_events")
-        store.merge(spark, table, rows, validate=False)
+        if unreadable is not None:
+            store.write_batch(unreadable, batch.where(~keyed), batch_id)
+        _land_new(table, batch.where(keyed).select(*table.contract.columns).dropDuplicates(table.key), batch_id)
 
     return handle
