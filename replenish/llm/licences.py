@@ -106,8 +106,9 @@ def licences(text: Column | str, templates: list[tuple[str, str]] | None = None,
         return F.array_max(F.transform(fitting, lambda one: F.struct(dice(one).alias("dice"), one["licence"].alias("licence"))))
 
     def judge(passage: Column) -> Column:
-        compared = lambda own: F.when(F.size(own) > 1, _let(bigrams(own), best))
-        found = F.when(F.regexp_count(passage, F.lit(r"\s+")) <= 2 * longest, _let(words(passage), compared))
+        # Each distinct word but the first ends a bigram of its own, so more words than this are too many bigrams.
+        fits = lambda own: (F.size(own) > 1) & (F.size(F.array_distinct(own)) <= longest + 1)
+        found = _let(words(passage), lambda own: F.when(fits(own), _let(bigrams(own), best)))
         return _let(found, lambda one: F.struct(one["licence"].alias("licence"), one["dice"].alias("dice"), passage.alias("passage")))
 
     return F.filter(F.transform(_passages(text), judge), lambda found: found["dice"] >= least)

@@ -68,8 +68,9 @@ def test_rules_without_labels_keep_what_passes_the_base(spark):
 
 def test_licences_by_dice(spark):
     texts = ["words\nReleased under the MIT License.", "released UNDER the mit licence", None, "", "License", "Licensed under CC BY-NC 4.0.\nLicensed under the ISC License"]
+    texts.append("Released under the MIT License. " * 500)  # one long line with few distinct bigrams
     found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
-    assert [{one.licence for one in row.licences} for row in found] == [{"MIT"}, set(), set(), set(), set(), {"CC-BY-NC-4.0", "ISC"}]
+    assert [{one.licence for one in row.licences} for row in found] == [{"MIT"}, set(), set(), set(), set(), {"CC-BY-NC-4.0", "ISC"}, {"MIT"}]
 
 
 def test_main_text_drops_the_frame(spark):
