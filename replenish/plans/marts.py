@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.functions.time import ntz_literal
+from replenish.functions.time import ntz_literal, purchase_date
 from replenish.operators.aggregates import latest_sale_date
 from replenish.operators.constraints import check_batches, conform_to_mart, require_valid
+from replenish.operators.lines import lines_of_valid_orders, valid_order_states
 from replenish.operators.merge import advance_watermarks, insert_if_absent
 from replenish.plans import inventory as inv
 from replenish.plans import recommend as rec
@@ -128,10 +129,12 @@ def refresh_marts(
     layout = store.create_marts(spark, marts_dir)
     seed_watermarks(spark, layout, watermarks)
     try:
-        lines_valid = stage(sales.sales_lines(orders, lines, policy), "valid_lines")
-        fact = stage(sales.fact_sales_daily(lines_valid.where(F.col("sale_date").isNotNull())), "fact")
+        states = stage(valid_order_states(orders, policy.valid_statuses), "order_states")
+        fact = stage(sales.dated(sales.fact_sales_daily(lines_of_valid_orders(lines, states))), "fact")
         rows = write_batches(spark, layout, build_batches(fact, policy, run))
-        store.merge(spark, layout["quarantined_lines"], lines_valid.where(F.col("sale_date").isNull()), validate=False)
+        undated = stage(states.where(purchase_date("order_purchase_timestamp").isNull()), "undated_orders")
+        set_aside = lines_of_valid_orders(lines.join(undated.select("order_id"), "order_id", "left_semi"), undated)
+        store.merge(spark, layout["quarantined_lines"], stage(set_aside, "undated_lines"), validate=False)
         record_success(spark, layout, pipeline, run, run)
         outcome = RefreshOutcome(pipeline, run, "SUCCESS", rows, None)
         record_run(spark, layout, outcome)
