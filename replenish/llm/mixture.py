@@ -8,13 +8,13 @@ its target allows, and a seeded selection of its documents once more for the fra
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replenish.operators.ranking import global_positions
 from replenish.sources.scratch import stage
 
-#: Documents of a source fall into so many cells by their hash; the fraction is cut at a cell.
+#: Documents of a source fall into so many cells by their hash; the fraction is filled with whole cells.
 CELLS = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,8 +51,34 @@ def water_fill(sources: DataFrame, epochs: float = 3.0) -> DataFrame:
     return sources.withColumn("target", F.coalesce(F.least(limit, rising), F.lit(0.0)))
 
 
-def _cell(key: str, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(CELLS)).cast("int")
+def _cell(key: str, text: str, seed: int) -> Column:
+    """The cell of a document by its key, or by its text if it has none."""
+    return F.pmod(F.when(F.col(key).isNull(), F.xxhash64(F.lit(-seed - 1), F.col(text))).otherwise(F.xxhash64(F.lit(seed), F.col(key))), F.lit(CELLS)).cast("int")
+
+
+def _fill(cells: Column, wanted: Column, source_size: Column) -> Column:
+    """Go through the ``cells`` of a source in order and take each that fits into what is left of ``wanted``.
+
+    ``turns`` are the cells at which taking stops, starts again and so on. Less is left in the
+    end than any cell passed over has; ``extra`` is the least of these if it comes nearer to
+    ``wanted``. Cells without words always fit, so their hash alone decides."""
+    start = F.struct(
+        wanted.cast("double").alias("left"), F.lit(True).alias("taking"), F.array().cast("array<int>").alias("turns"),
+        F.lit(None).cast("struct<size:bigint,cell:int>").alias("passed"),
+    )
+
+    def step(state: Column, one: Column) -> Column:
+        size, cell = one["size"], one["cell"]
+        fits = F.when(size > 0, size <= state["left"]).otherwise(cell * source_size.cast("double") < wanted * CELLS)
+        return F.struct(
+            F.when(fits, state["left"] - size).otherwise(state["left"]).alias("left"),
+            fits.alias("taking"),
+            F.when(fits == state["taking"], state["turns"]).otherwise(F.concat(state["turns"], F.array(cell))).alias("turns"),
+            F.when(fits | (size == 0), state["passed"]).otherwise(F.least(state["passed"], F.struct(size.alias("size"), cell.alias("cell")))).alias("passed"),
+        )
+
+    nearer = lambda state: F.when(state["passed"]["size"] < 2 * state["left"], state["passed"]["cell"])
+    return F.aggregate(cells, start, step, lambda state: F.struct(state["turns"].alias("turns"), F.coalesce(nearer(state), F.lit(-1)).alias("extra")))
 
 
 def plan_mixture(
@@ -61,11 +87,11 @@ def plan_mixture(
     """The measured documents and, for each source, how often to repeat them.
 
     The first table has ``key``, ``source``, ``size`` and ``cell`` for each document, the
-    second ``source``, ``source_size``, ``target``, ``whole``, ``until`` and ``extra``:
-    each document appears ``whole`` times, and once more if its cell is below ``until`` or is
-    the one cell ``extra`` that best fills what is then left. Both are small beside the texts and stored, so that later steps need not count words again."""
+    second ``source``, ``source_size``, ``target``, ``whole``, ``turns`` and ``extra``:
+    each document appears ``whole`` times, and once more if its cell is among those that fill
+    the fraction. Both are small beside the texts and stored, so that later steps need not count words again."""
     sizes = stage(
-        docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _cell(key, seed).alias("cell")),
+        docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), _cell(key, text, seed).alias("cell")),
         "mix-sizes",
     )
     cells = stage(sizes.groupBy("source", "cell").agg(F.sum("size").alias("size")), "mix-cells")
@@ -73,33 +99,24 @@ def plan_mixture(
     targets = stage(water_fill(sources, epochs), "mix-targets").withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     )
-    own = Window.partitionBy("source")
-    filled = F.sum("size").over(own.orderBy("cell"))
-    inside = F.col("filled") <= F.col("wanted")
-    gap = F.col("wanted") - F.coalesce(F.max(F.when(inside, F.col("filled"))).over(own), F.lit(0))
-    missed = F.abs(F.col("gap") - F.col("size"))
-    cut = (
-        cells.withColumn("filled", filled)
-        .join(targets.select(F.col("source").alias("own"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("wanted")), F.col("source").eqNullSafe(F.col("own")))
-        .withColumn("gap", gap)
-        .groupBy("source")
-        .agg((F.max(F.when(inside, F.col("cell"))) + 1).alias("until"), F.min_by("cell", F.when(~inside & (missed < F.col("gap")), missed)).alias("extra"))
-    )
-    plan = targets.join(cut.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")), "left").drop("own")
-    return sizes, stage(plan.withColumns({"until": F.coalesce("until", F.lit(0)), "extra": F.coalesce("extra", F.lit(-1))}), "mix-plan")
+    listed = cells.groupBy(F.col("source").alias("own")).agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("cells"))
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+    plan = targets.join(listed, F.col("source").eqNullSafe(F.col("own"))).withColumn("fill", _fill(F.col("cells"), wanted, F.col("source_size")))
+    return sizes, stage(plan.select(*targets.columns, "fill.*"), "mix-plan")
 
 
 def copies(cell: Column, of: str = "") -> Column:
     """How often a document of ``cell`` appears by its source's plan, a struct or row ``of`` it."""
-    return F.col(f"{of}whole") + ((cell < F.col(f"{of}until")) | (cell == F.col(f"{of}extra"))).cast("int")
+    taking = F.size(F.filter(f"{of}turns", lambda turn: turn <= cell)) % 2 == 0
+    return F.col(f"{of}whole") + (taking | (cell == F.col(f"{of}extra"))).cast("int")
 
 
 def mixture_report(docs: DataFrame, epochs: float = 3.0, seed: int = 11, **columns: str) -> DataFrame:
     """For each document its size, its source's size and target, and the words that the mix takes.
 
     A null source is a source of its own, a null text has size 0, and a source without words
-    has target 0. Rows with equal keys in one source are taken equally often. An empty table
-    gives an empty result."""
+    has target 0. Rows with equal keys in one source are taken equally often, as are rows
+    without a key that have equal texts. An empty table gives an empty result."""
     sizes, plan = plan_mixture(docs, epochs, seed, **columns)
     joined = sizes.join(plan.withColumnRenamed("source", "own"), F.col("source").eqNullSafe(F.col("own")))
     return joined.select(
@@ -110,6 +127,6 @@ def mixture_report(docs: DataFrame, epochs: float = 3.0, seed: int = 11, **colum
 def mix(docs: DataFrame, epochs: float = 3.0, seed: int = 11, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """The mixed documents: every row as often as its source's plan says, all columns kept."""
     _, plan = plan_mixture(docs, epochs, seed, text, source, key)
-    times = plan.select(F.struct("source", "whole", "until", "extra").alias("_mix"))
-    repeated = docs.join(times, F.col(source).eqNullSafe(F.col("_mix.source"))).withColumn("_mix", copies(_cell(key, seed), "_mix."))
+    times = plan.select(F.struct("source", "whole", "turns", "extra").alias("_mix"))
+    repeated = docs.join(times, F.col(source).eqNullSafe(F.col("_mix.source"))).withColumn("_mix", copies(_cell(key, text, seed), "_mix."))
     return repeated.withColumn("_mix", F.explode(F.array_repeat(F.lit(True), F.col("_mix")))).drop("_mix")

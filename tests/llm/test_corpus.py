@@ -52,6 +52,16 @@ def test_mixture_nears_its_targets(spark, odd):
     assert mixed.agg(F.sum(mixture.word_count("text"))).first()[0] == sum(row.taken for row in sources)
 
 
+@pytest.mark.parametrize("keyed", [True, False])
+@pytest.mark.parametrize("target", [30_000, 50_000])
+def test_mixture_fills_the_fraction_around_a_long_text(spark, target, keyed):
+    rows = [(k if keyed else None, f"{k} " * (100 if k else 60_000), "s") for k in range(1001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2):
+        taken = mixture.mix(docs, target / 160_000, seed).agg(F.sum(mixture.word_count("text"))).first()[0]
+        assert abs(taken - target) <= 100
+
+
 def test_mixture_of_nothing(spark):
     assert mixture.mixture_report(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
