@@ -24,12 +24,17 @@ LICENCE_NAMES = {
     "BSD-3-Clause": "the BSD 3-Clause License",
     "CC-BY-4.0": "CC BY 4.0",
     "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
+    "CC-BY-ND-4.0": "CC BY-ND 4.0",
     "CC-BY-SA-4.0": "CC BY-SA 4.0",
     "CC0-1.0": "CC0 1.0",
     "EPL-2.0": "the Eclipse Public License, version 2.0",
     "GPL-2.0": "the GNU General Public License, version 2",
     "GPL-3.0": "the GNU General Public License, version 3",
     "ISC": "the ISC License",
+    "LGPL-2.0": "the GNU Library General Public License, version 2",
+    "LGPL-2.1": "the GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "the GNU Lesser General Public License, version 3",
     "MIT": "the MIT License",
     "MPL-2.0": "the Mozilla Public License, version 2.0",
@@ -37,25 +42,66 @@ LICENCE_NAMES = {
 }
 #: How short notices are worded.
 NOTICES = ("Licensed under {}.", "Released under {}.", "This work is licensed under {}.")
-#: Opening paragraphs of longer notices.
-PARAGRAPHS = {
-    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
-    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-    "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
-    "above copyright notice and this permission notice appear in all copies.",
-    "MIT": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
-    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
-    "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
-    "You can obtain one at http://mozilla.org/MPL/2.0/.",
+#: The GNU licences: how a header names the licence and its version, and how the licence text is headed.
+GNU_LICENCES = {
+    "AGPL-3.0": ("Affero General", ", either version 3", "Version 3, 19 November 2007"),
+    "GPL-2.0": ("General", "; either version 2", "Version 2, June 1991"),
+    "GPL-3.0": ("General", ", either version 3", "Version 3, 29 June 2007"),
+    "LGPL-2.0": ("Library General", "; either version 2", "Version 2, June 1991"),
+    "LGPL-2.1": ("Lesser General", "; either version 2.1", "Version 2.1, February 1999"),
+    "LGPL-3.0": ("Lesser General", ", either version 3", "Version 3, 29 June 2007"),
 }
+#: What headers call the work; the last is for all other names, so that these favour no licence.
+GNU_WORKS = ("This program is ", "This library is ", "")
+GNU_HEADER = (
+    "{}free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+    "by the Free Software Foundation{} of the License, or (at your option) any later version."
+)
+CREATIVE_COMMONS = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+}
+#: Wording that two licences share counts for the second if the text has wording of its own too, else for the first.
+SHARED = {"BSD": ("BSD-2-Clause", "BSD-3-Clause")}
+#: Headers and paragraphs of the other licences.
+PARAGRAPHS = (
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+     "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", 'The ASF licenses this file to you under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+     "with the License."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+     "this software without specific prior written permission."),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the "
+     "public domain worldwide."),
+    ("CC0-1.0", "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related or neighboring rights to this work."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at "
+     "https://www.eclipse.org/legal/epl-2.0/"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+     "above copyright notice and this permission notice appear in all copies."),
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+     "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+     "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+     "You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled "
+     "binary, for any purpose, commercial or non-commercial, and by any means."),
+)
 
 
 def default_templates() -> list[tuple[str, str]]:
     short = [(licence, notice.format(name)) for licence, name in LICENCE_NAMES.items() for notice in NOTICES]
-    return short + list(PARAGRAPHS.items())
+    gnu = [(licence, GNU_HEADER.format(work, name, version)) for licence, (name, version, _) in GNU_LICENCES.items() for work in GNU_WORKS]
+    gnu += [(licence, f"GNU {name} Public License {heading}") for licence, (name, _, heading) in GNU_LICENCES.items()]
+    commons = [(licence, f"This work is licensed under a Creative Commons {name} 4.0 International License.") for licence, name in CREATIVE_COMMONS.items()]
+    return short + gnu + commons + list(PARAGRAPHS)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -85,6 +131,14 @@ def _passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), paragraphs)
 
 
+def _settle_shared(found: Column) -> Column:
+    """Name one licence where a passage has the wording of two."""
+    for name, (first, second) in SHARED.items():
+        rename = lambda other: F.transform(found, lambda one: F.when(one["licence"] == name, one.withField("licence", F.lit(other))).otherwise(one))
+        found = F.when(F.exists(found, lambda one: one["licence"] == second), rename(second)).otherwise(rename(first))
+    return found
+
+
 def licences(text: Column | str, templates: list[tuple[str, str]] | None = None, least: float = LEAST_DICE) -> Column:
     """An array of ``licence``, ``dice`` and ``passage``, one for each passage that resembles a notice.
 
@@ -94,7 +148,7 @@ def licences(text: Column | str, templates: list[tuple[str, str]] | None = None,
     grams = [(name, _notice_bigrams(notice)) for name, notice in templates or default_templates()]
     grams = [(name, own) for name, own in grams if own]
     known = F.array(
-        *[F.struct(F.lit(name).alias("licence"), F.lit(len(own)).alias("size"), F.array(*map(F.lit, own)).alias("grams")) for name, own in grams]
+        *[F.struct(F.lit(name).alias("licence"), F.lit(len(own)).alias("size"), F.split(F.lit("|".join(own)), r"\|").alias("grams")) for name, own in grams]
     )
     near = least / (2 - least)
     longest = max(len(own) for _, own in grams) / near
@@ -111,7 +165,7 @@ def licences(text: Column | str, templates: list[tuple[str, str]] | None = None,
         found = _let(words(passage), lambda own: F.when(fits(own), _let(bigrams(own), best)))
         return _let(found, lambda one: F.struct(one["licence"].alias("licence"), one["dice"].alias("dice"), passage.alias("passage")))
 
-    return F.filter(F.transform(_passages(text), judge), lambda found: found["dice"] >= least)
+    return _let(F.filter(F.transform(_passages(text), judge), lambda found: found["dice"] >= least), _settle_shared)
 
 
 def scan(docs: DataFrame, text: str = "text", name: str = "licences") -> DataFrame:

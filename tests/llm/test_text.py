@@ -73,6 +73,35 @@ def test_licences_by_dice(spark):
     assert [{one.licence for one in row.licences} for row in found] == [{"MIT"}, set(), set(), set(), set(), {"CC-BY-NC-4.0", "ISC"}, {"MIT"}]
 
 
+GNU = (
+    "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
+    "Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+)
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission.",
+)
+
+
+def test_standard_headers_name_their_own_licence(spark):
+    texts = {
+        GNU.format("This program", ";", "General", ";", "2"): "GPL-2.0",
+        GNU.format("This program", ":", "General", ",", "3"): "GPL-3.0",
+        GNU.format("This library", ";", "Lesser General", ";", "2.1"): "LGPL-2.1",
+        GNU.format("This program", ":", "Lesser General", ",", "3"): "LGPL-3.0",
+        GNU.format("Example", ":", "Lesser General", ",", "3"): "LGPL-3.0",
+        GNU.format("This program", ":", "Affero General", ",", "3"): "AGPL-3.0",
+        f"{BSD}\n\n{CLAUSES[0]}": "BSD-2-Clause",
+        f"{BSD}\n\n{CLAUSES[0]}\n\n{CLAUSES[1]}": "BSD-3-Clause",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+    }
+    texts |= {notice: licences.SHARED.get(name, (name,))[0] for name, notice in licences.default_templates()}
+    found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {row.text: {one.licence for one in row.licences} for row in found} == {text: {name} for text, name in texts.items()}
+
+
 def test_main_text_drops_the_frame(spark):
     body = "A long sentence with many words that belongs to the article and says something of interest. " * 3
     page = (
