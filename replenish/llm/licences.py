@@ -1,20 +1,29 @@
 """Licence scans: passages compared with licence notices by Dice coefficient over word bigrams.
 
-Each line and each paragraph of a text is lower-cased and reduced to words. The Dice
+Each line, sentence and paragraph of a text is lower-cased and reduced to words. The Dice
 coefficient of two bigram sets can reach a threshold only if their sizes are close, so most
-notices are ruled out by size before any bigrams are compared. All of it is column
-expressions on one row: nothing is shuffled, however often a notice repeats.
+notices are ruled out by size before any bigrams are compared, and passages without any of
+the words that a match needs are not even split. A sentence may also quote a whole notice
+among other words. All of it is column expressions on one row: nothing is shuffled, however
+often a notice repeats.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
+#: Frequent words, which say little about whether a passage is a notice.
+FREQUENT = frozenset("by is of or the this to".split())
+#: A line without letters or digits, as between the paragraphs of a comment.
+PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=:)[ \t\r]*\n"
 
 #: SPDX identifiers and the names that notices give the licences.
 LICENCE_NAMES = {
@@ -119,16 +128,25 @@ def bigrams(own: Column) -> Column:
     return F.array_distinct(F.transform(F.slice(own, 2, F.greatest(F.size(own), F.lit(1))), lambda word, at: F.concat_ws(" ", F.get(own, at), word)))
 
 
+def _notice_words(notice: str) -> list[str]:
+    """The words of a notice, which is plain ASCII."""
+    return re.findall("[a-z0-9]+", notice.lower())
+
+
 def _notice_bigrams(notice: str) -> list[str]:
-    """The same of a notice, which is plain ASCII."""
-    own = re.findall("[a-z0-9]+", notice.lower())
+    own = _notice_words(notice)
     return list(dict.fromkeys(map(" ".join, zip(own, own[1:]))))
 
 
-def _passages(text: Column) -> Column:
-    """All lines, and the paragraphs of several lines."""
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda part: F.contains(F.trim(part), F.lit("\n")))
-    return F.concat(F.split(text, "\n"), paragraphs)
+def _telling_words(notices: list[list[str]], near: float) -> list[str]:
+    """Words of which a passage has at least one if it shares a part ``near`` of any notice's bigrams."""
+    telling: list[str] = []
+    told = lambda gram: any(word in gram for word in telling)
+    for own in sorted(notices, key=len):
+        rest = sorted({word for gram in own for word in gram.split()}, key=lambda word: (word in FREQUENT, -len(word), word))
+        while rest and sum(map(told, own)) <= len(own) * (1 - near) + 1e-9:
+            telling.append(rest.pop(0))
+    return [word for word in dict.fromkeys(telling) if not any(other in word for other in telling if other != word)]
 
 
 def _settle_shared(found: Column) -> Column:
@@ -143,15 +161,26 @@ def licences(text: Column | str, templates: list[tuple[str, str]] | None = None,
     """An array of ``licence``, ``dice`` and ``passage``, one for each passage that resembles a notice.
 
     A passage counts for the notice it is most like, on ties for the licence last by name. A
+    sentence that is like none counts fully for every notice that it quotes word for word. A
     null or empty text has none. Notices of fewer than two words match nothing."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    grams = [(name, _notice_bigrams(notice)) for name, notice in templates or default_templates()]
-    grams = [(name, own) for name, own in grams if own]
+    grams = [(name, _notice_bigrams(notice), _notice_words(notice)) for name, notice in templates or default_templates()]
+    grams = [one for one in grams if one[1]]
     known = F.array(
-        *[F.struct(F.lit(name).alias("licence"), F.lit(len(own)).alias("size"), F.split(F.lit("|".join(own)), r"\|").alias("grams")) for name, own in grams]
+        *[
+            F.struct(
+                F.lit(name).alias("licence"), F.lit(len(own)).alias("size"), F.split(F.lit("|".join(own)), r"\|").alias("grams"),
+                F.lit(f" {' '.join(notice)} ").alias("quote"),
+            )
+            for name, own, notice in grams
+        ]
     )
     near = least / (2 - least)
-    longest = max(len(own) for _, own in grams) / near
+    longest = max(len(own) for _, own, _ in grams) / near
+    telling = _telling_words([own for _, own, _ in grams], near)
+
+    def promising(passage: Column) -> Column:
+        return _let(F.lower(passage), lambda lower: reduce(or_, [F.contains(lower, F.lit(word)) for word in telling]))
 
     def best(grams: Column) -> Column:
         size = F.size(grams)
@@ -159,13 +188,30 @@ def licences(text: Column | str, templates: list[tuple[str, str]] | None = None,
         dice = lambda one: 2 * F.size(F.array_intersect(grams, one["grams"])) / (size + one["size"])
         return F.array_max(F.transform(fitting, lambda one: F.struct(dice(one).alias("dice"), one["licence"].alias("licence"))))
 
+    def result(licence: Column, dice: Column, passage: Column) -> Column:
+        return F.struct(licence.alias("licence"), dice.alias("dice"), passage.alias("passage"))
+
     def judge(passage: Column) -> Column:
         # Each distinct word but the first ends a bigram of its own, so more words than this are too many bigrams.
         fits = lambda own: (F.size(own) > 1) & (F.size(F.array_distinct(own)) <= longest + 1)
         found = _let(words(passage), lambda own: F.when(fits(own), _let(bigrams(own), best)))
-        return _let(found, lambda one: F.struct(one["licence"].alias("licence"), one["dice"].alias("dice"), passage.alias("passage")))
+        return _let(found, lambda one: result(one["licence"], one["dice"], passage))
+
+    def quoted(passage: Column) -> Column:
+        whole = F.concat(F.lit(" "), F.array_join(words(passage), " "), F.lit(" "))
+        names = _let(whole, lambda own: F.transform(F.filter(known, lambda one: F.contains(own, one["quote"])), lambda one: one["licence"]))
+        return F.transform(F.array_distinct(names), lambda name: result(name, F.lit(1.0), passage))
+
+    def judge_sentence(passage: Column) -> Column:
+        return _let(judge(passage), lambda one: F.when(one["dice"] >= least, F.array(one)).otherwise(quoted(passage)))
+
+    def search(paragraphs: Column) -> Column:
+        pieces = lambda end: F.filter(F.flatten(F.transform(paragraphs, lambda part: F.split(part, end))), promising)
+        several = F.filter(paragraphs, lambda part: F.contains(F.trim(part, F.lit(" \t\r\n")), F.lit("\n")))
+        alike = F.filter(F.transform(F.concat(pieces("\n"), several), judge), lambda one: one["dice"] >= least)
+        return _let(F.concat(alike, F.flatten(F.transform(pieces(SENTENCE_END), judge_sentence))), _settle_shared)
 
-    return _let(F.filter(F.transform(_passages(text), judge), lambda found: found["dice"] >= least), _settle_shared)
+    return _let(F.when(promising(text), F.filter(F.split(text, PARAGRAPH_END), promising)).otherwise(F.array().cast("array<string>")), search)
 
 
 def scan(docs: DataFrame, text: str = "text", name: str = "licences") -> DataFrame:

@@ -102,6 +102,27 @@ def test_standard_headers_name_their_own_licence(spark):
     assert {row.text: {one.licence for one in row.licences} for row in found} == {text: {name} for text, name in texts.items()}
 
 
+def test_notices_among_other_words(spark):
+    header = "\n".join(
+        " * " + line
+        for line in (
+            "Example, a made-up program\n\nThis program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+            "Public License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.\n\n"
+            "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY."
+        ).split("\n")
+    )
+    texts = {
+        "Copyright 2020 Jane Doe. Licensed under the MIT License.": {"MIT"},
+        "This project is licensed under the MIT License - see the LICENSE file for details.": {"MIT"},
+        "You may use it as licensed under the ISC License or, if you like that better, as released under\nthe MIT License": {"ISC", "MIT"},
+        f"/*\n{header}\n */": {"GPL-2.0"},
+        "# " + BSD.replace("forms, ", "forms,\n# ") + "\n# " + CLAUSES[0] + "\n# " + CLAUSES[1]: {"BSD-3-Clause"},
+        "The license of this software is not yet settled. We will say under which terms it comes.": set(),
+    }
+    found = licences.scan(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {row.text: {one.licence for one in row.licences} for row in found} == texts
+
+
 def test_main_text_drops_the_frame(spark):
     body = "A long sentence with many words that belongs to the article and says something of interest. " * 3
     page = (
