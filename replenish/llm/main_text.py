@@ -27,6 +27,28 @@ HIDDEN_TAGS = frozenset("script style noscript template title textarea select sv
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FRAME_TAGS = frozenset("nav aside footer form dialog menu button".split())
 TEXT_TAGS = frozenset(("article", "main"))
+#: Elements whose end tag may be missing: the start tags that end them, and the elements that these don't reach out of.
+_SECTIONS = "article aside blockquote body button caption details dialog fieldset figure footer form header main nav section table td th"
+OPTIONAL_ENDS = {
+    "li": ("li", f"ul ol menu dir {_SECTIONS}"),
+    "dt": ("dt dd", f"dl {_SECTIONS}"),
+    "dd": ("dt dd", f"dl {_SECTIONS}"),
+    "p": (
+        "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu "
+        "nav ol p pre section table ul",
+        "button caption table td th",
+    ),
+    "td": ("td th", "tr table"),
+    "th": ("td th", "tr table"),
+    "tr": ("tr tbody tfoot", "table"),
+    "thead": ("tbody tfoot", "table"),
+    "tbody": ("tbody tfoot", "table"),
+    "tfoot": ("tbody", "table"),
+    "option": ("option", "select"),
+}
+OPTIONAL_ENDS = {tag: (frozenset(enders.split()), tuple(fences.split())) for tag, (enders, fences) in OPTIONAL_ENDS.items()}
+#: For each start tag the elements that it ends.
+ENDED_BY = {ender: tuple(tag for tag, (enders, _) in OPTIONAL_ENDS.items() if ender in enders) for ender in frozenset().union(*(e for e, _ in OPTIONAL_ENDS.values()))}
 #: Words in class, id and role attributes that name a part of the page's frame.
 FRAME_WORDS = frozenset(
     "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus footer "
@@ -106,6 +128,7 @@ class BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool, bool]] = []  # tag, markup, lasting frame, inside a link
+        self.places: dict[str, list[int]] = {}  # where each tag stands in the list above
         self.hidden = ""
         self.parts: list[str] = []
         self.linked = 0
@@ -115,6 +138,21 @@ class BlockParser(HTMLParser):
     def state(self) -> tuple[str, int, bool, bool]:
         return self.open[-1] if self.open else ("", UNKNOWN, False, False)
 
+    def push(self, tag: str, markup: int, lasting: bool, link: bool) -> None:
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, markup, lasting, link))
+
+    def close_element(self, tag: str) -> None:
+        """End the innermost open ``tag`` and all inside it, if there is one within reach."""
+        places = self.places.get(tag)
+        if not places:
+            return
+        at = places[-1]
+        if tag in OPTIONAL_ENDS and any(self.places.get(fence, [])[-1:] > [at] for fence in OPTIONAL_ENDS[tag][1]):
+            return
+        while len(self.open) > at:
+            self.places[self.open.pop()[0]].pop()
+
     def finish_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -126,6 +164,13 @@ class BlockParser(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self.finish_block()
+        for ended in ENDED_BY.get(tag, ()):
+            if self.places.get(ended):
+                link = self.state()[3]
+                self.close_element(ended)
+                _, markup, lasting, still = self.state()
+                if link and not still:  # only its own end tag ends a link
+                    self.push("a", markup, lasting, True)
         if tag in VOID_TAGS:
             return
         if tag in HIDDEN_TAGS:
@@ -143,7 +188,7 @@ class BlockParser(HTMLParser):
                 markup = FRAME
             elif names & TEXT_WORDS and markup == UNKNOWN:
                 markup = ARTICLE
-        self.open.append((tag, markup, lasting, link or tag == "a"))
+        self.push(tag, markup, lasting, link or tag == "a")
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -151,10 +196,7 @@ class BlockParser(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self.finish_block()
-        for at in range(len(self.open) - 1, max(-1, len(self.open) - 200), -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
+        self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
         if self.hidden:

@@ -134,3 +134,26 @@ def test_main_text_drops_the_frame(spark):
     pages = [page, plain, None, "", "<p>", "<nav>only a menu</nav>"]
     found = [row.t for row in spark.createDataFrame([(p,) for p in pages], "html string").select(main_text.main_text("html").alias("t")).collect()]
     assert found == [f"A headline of this article here {body.strip()} fish & chips!", f"{body.strip()} {body.strip()}", "", "", "", ""]
+
+
+def test_main_text_after_many_open_elements():
+    body = "A long sentence with many words that belongs to the article and says something of interest. " * 3
+    tree = main_text.default_tree()
+    for item in ("<li><a href=/>Home</a>", "<li><span>Home", "<p>Home", "<dt>Home<dd>Page"):
+        page = f"<body><nav><ul>{item * 400}</ul></nav><article><p>{body}<p>{body}</article>"
+        assert main_text.extract(page, tree) == f"{body.strip()} {body.strip()}"
+
+
+def test_elements_end_where_their_successors_start():
+    def markup(page: str) -> dict[str, tuple[int, int]]:
+        parser = main_text.BlockParser()
+        parser.feed(page)
+        parser.close()
+        parser.finish_block()
+        return {text: (linked, markup) for text, _, linked, markup in parser.blocks}
+
+    frame, unknown = (0, main_text.FRAME), (0, main_text.UNKNOWN)
+    assert markup("<ul><li class=ad>a<li>b</ul>") == {"a": frame, "b": unknown}
+    assert markup("<ul><li class=ad>a<ul><li>b</li></li><li>c</ul>d</ul>e") == {"a": frame, "b": frame, "c": frame, "d": frame, "e": unknown}
+    assert markup("<table><tr class=ad><td>a<td>b<tr><td>c</table>") == {"a": frame, "b": frame, "c": unknown}
+    assert markup("<p class=ad>a<a href=/><div>b</div></a>c") == {"a": frame, "b": (1, main_text.UNKNOWN), "c": unknown}
