@@ -161,30 +161,27 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
         yield emit([result(pa.concat_tables(kept), key)])
 
 
-def similarity_classes(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL
-) -> DataFrame:
-    """For each row its ``key``, ``class_id`` and ``n_links``.
-
-    ``n_links`` counts the other rows whose n-gram sets have at least this Jaccard
-    ``similarity`` to the row's own, exact copies included; a class holds all rows joined by
-    links, and its id is its least key. A text without words has no link and is its own
-    class, as is a row that no other resembles. A row with a null key takes the class of its
-    exact copies, else null. Keys are whole numbers."""
+def _classes_of_rows(numbered: DataFrame, text: str, key: str, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """For each row of a stored table with row numbers in ``_row``: its number and key, the row with the
+    least key of its class as ``first``, and ``n_links``. ``first`` is null for a text without words."""
     bands, rows = choose_bands(similarity, recall)
     signed = stage(
-        docs.select(F.col(key).cast("bigint").alias("key"), signature(F.col(text), words, bands, rows).alias("s")).select("key", "s.*"), "similar-signed"
+        numbered.select("_row", F.col(key).cast("bigint").alias("key"), signature(F.col(text), words, bands, rows).alias("s")).select("_row", "key", "s.*"),
+        "similar-signed",
     )
+    first = F.struct(F.col("key").isNull().alias("unnamed"), "key", "_row")
     nodes = stage(
-        signed.where("a IS NOT NULL").groupBy("a", "b").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")),
+        signed.where("a IS NOT NULL").groupBy("a", "b").agg(
+            F.min("_row").alias("node"), F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
+        ),
         "similar-nodes",
     )
-    placed = nodes.where("node IS NOT NULL").select("node", F.posexplode("bands").alias("band", "hash"))
+    placed = nodes.select("node", F.posexplode("bands").alias("band", "hash"))
     crowded = placed.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     meeting = placed.join(crowded, ["band", "hash"]).groupBy("node").agg(F.collect_list(F.struct("band", "hash", "size")).alias("buckets"))
     meeting = stage(meeting.join(nodes.select("node", "copies", "bands"), "node"), "similar-meeting")
 
-    texts = docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
+    texts = numbered.select(F.col("_row").alias("node"), F.col(text).alias("text"))
     members = texts.join(meeting, "node").withColumn("grams", gram_set("text", words)).drop("text")
     members = members.withColumn("bucket", F.explode("buckets")).select("node", "copies", "bands", "grams", "bucket.*")
     parts = F.ceil(F.col("size") / BLOCK)
@@ -197,20 +194,37 @@ def similarity_classes(
 
     roots = components(found, "node", "root")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = (
-        nodes.select("a", "b", "node", "copies")
+    classes = stage(
+        nodes.select("a", "b", "node", "first", "copies")
         .join(links, "node", "left")
         .join(roots, "node", "left")
-        .select("a", "b", F.coalesce("root", "node").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    )
-    return signed.drop("bands").join(stage(classes, "similar-classes"), ["a", "b"], "left").select(
-        "key", F.when(F.col("a").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        .select("a", "b", F.coalesce("root", "node").alias("root"), "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")),
+        "similar-classes",
     )
+    named = classes.join(classes.groupBy("root").agg(F.min("first").alias("least")), "root").select("a", "b", F.col("least").alias("first"), "n_links")
+    return signed.drop("bands").join(stage(named, "similar-named"), ["a", "b"], "left").select("_row", "key", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _number_rows(docs: DataFrame) -> DataFrame:
+    """Rows are told apart by a stored number, as keys may repeat or be null."""
+    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "similar-rows")
+
+
+def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", **options: float) -> DataFrame:
+    """For each row its ``key``, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other rows whose n-gram sets have at least this Jaccard
+    ``similarity`` to the row's own, exact copies included; a class holds all rows joined by
+    links, and its id is its least key, null if no row has one. A text without words has no
+    link and is its own class, as is a row that no other resembles. Keys are whole numbers and
+    may repeat. Options are ``words``, ``similarity`` and ``recall``."""
+    found = _classes_of_rows(_number_rows(docs.select(key, text)), text, key, **options)
+    return found.select("key", F.when(F.col("first").isNull(), F.col("key")).otherwise(F.col("first.key")).alias("class_id"), "n_links")
 
 
 def first_of_each_class(docs: DataFrame, text: str = "text", key: str = "doc_id", **options: float) -> DataFrame:
-    """Keep the document with the least key of each class, with all columns; rows with a null
-    key stay, and of rows that repeat a kept key all stay."""
-    classes = similarity_classes(docs, text, key, **options)
-    later = stage(classes.where("class_id <> key").select(F.col("key").alias(key)).distinct(), "similar-later")
-    return docs.join(later, key, "left_anti")
+    """Keep one row of each class, with all columns: that with the least key, or any if several
+    share it or none has one. Texts without words all stay."""
+    numbered = _number_rows(docs)
+    later = stage(_classes_of_rows(numbered, text, key, **options).where("first._row <> _row").select("_row"), "similar-later")
+    return numbered.join(later, "_row", "left_anti").drop("_row")

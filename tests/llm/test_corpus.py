@@ -36,6 +36,17 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {(row.key, row.class_id, row.n_links) for row in found if row.key > 40} == {(99, 99, 0), (100, 100, 0)}
 
 
+def test_rows_with_repeated_or_null_keys_are_compared(spark):
+    words = [f"w{k}" for k in range(100)]
+    near, other = " ".join(words), " ".join(words[::-1])
+    rows = [(5, near), (5, near), (None, near), (None, f"{near} x"), (7, f"{near} y"), (None, other), (None, f"{other} x"), (8, None), (8, ""), (5, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((tuple(row) for row in similar.similarity_classes(docs).collect()), key=str)
+    assert found == sorted([(5, 5, 4)] * 2 + [(None, 5, 4)] * 2 + [(7, 5, 4)] + [(None, None, 1)] * 2 + [(8, 8, 0)] * 2 + [(5, 5, 0)], key=str)
+    kept = [tuple(row) for row in similar.first_of_each_class(docs).collect()]
+    assert len(kept) == 5 and {(5, near), (8, None), (8, ""), (5, "alone")} < set(kept)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 99), (5, 5), (None, 3)], "left long, right long")
     assert {tuple(row) for row in components.components(edges).collect()} == {(k, 0) for k in range(1, 61)} | {(100, 99)}
