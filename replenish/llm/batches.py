@@ -49,3 +49,22 @@ def segment_sums(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     if full.any():
         sums[full] = np.add.reduceat(rows, (np.cumsum(counts) - counts)[full], axis=0, dtype=np.float64)
     return sums
+
+
+class Seen:
+    """Distinct strings in the order of their first appearance, held compactly."""
+
+    def __init__(self) -> None:
+        self.strings = pa.array([], pa.string())
+
+    def __len__(self) -> int:
+        return len(self.strings)
+
+    def places(self, strings: pa.Array) -> tuple[np.ndarray, list[str]]:
+        """Where each of these distinct strings stands, and the new ones, which now stand last."""
+        found = pc.index_in(strings, value_set=self.strings)
+        new = strings.filter(found.is_null())
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = len(self) + np.arange(len(new))
+        self.strings = pa.concat_arrays([self.strings, new])
+        return places, new.to_pylist()

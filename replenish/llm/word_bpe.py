@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha1
 from itertools import chain
 
@@ -24,13 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from replenish.llm.batches import keep_latest, text_slices
+from replenish.llm.batches import Seen, keep_latest, text_slices
 
 #: Longest run that is encoded in one go.
 LEAF = 2_048
 #: Characters from which on a text is spread over several tasks.
 LONG_TEXT = 2_000_000
-_MOST_REMEMBERED = 200_000
+#: Words and unsplit runs whose ids a worker remembers.
+_MOST_WORDS, _MOST_RUNS = 1_000_000, 100_000
+#: Bytes of text that are encoded at once.
+_SLICE_BYTES = 2 << 20
 
 
 _ASCII_RUN = re.compile(r"[a-z]+|[0-9]|[!-/:-`{-~]+")
@@ -55,9 +58,8 @@ class WordBpe:
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[str, int] = {"": 0}
-        self.known: dict[str, list[int]] = {}
-        self.ids, self.starts = array("i"), array("q", [0, 0])
+        self.words, self.known = Seen(), {}
+        self.ids, self.starts = array("i"), array("q", [0])
 
     def runs(self, text: str) -> list[str]:
         """What the pre-tokenizer makes of a text, in the model's alphabet."""
@@ -87,42 +89,38 @@ class WordBpe:
     def _by_runs(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.run_ids, self.runs(text))))
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, which hold no space and aren't empty."""
-        joined = " ".join(words)
-        if len(joined.split()) != len(words) or any(token in joined for token in self.special):
-            odd = {word for word in words if len(word.split()) != 1 or any(token in word for token in self.special)}
-            for word in odd:
-                self.ids.extend(self._special_ids(word))
-                self._remember(word)
-            words = [word for word in words if word not in odd]
-        if self.simple:
-            for word in words:
-                if word.isascii() and word.isprintable() and "'" not in word:
-                    for run in _ASCII_RUN.findall(word.lower()):
-                        self.ids.extend(self._known_ids(run))
-                    self._remember(word)
-            words = [word for word in words if word not in self.index]
-        joined = self.whole.normalizer.normalize_str(" ".join(words))
-        pieces = self.whole.pre_tokenizer.pre_tokenize_str(joined)
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word. Words hold no ASCII white space."""
+        found: list[list[int]] = [[]] * len(words)
+        rest = []
+        joined = "\n".join(words)
+        special = any(token in joined for token in self.special)
+        for place, word in enumerate(words):
+            if special and any(token in word for token in self.special):
+                found[place] = self._special_ids(word)
+            elif self.simple and word.isascii() and word.isprintable() and "'" not in word:
+                found[place] = list(chain.from_iterable(map(self._known_ids, _ASCII_RUN.findall(word.lower()))))
+            elif word.split() == [word]:
+                rest.append(place)
+            else:  # other white space, which would shift the words in the row below
+                found[place] = self._by_runs(word)
+        row = self.whole.normalizer.normalize_str(" ".join(words[place] for place in rest))
+        runs = self.whole.pre_tokenizer.pre_tokenize_str(row)
         at, end = 0, -1
-        for word in words:
-            end = joined.find(" ", end + 1)
-            end = len(joined) if end < 0 else end
-            while at < len(pieces) and pieces[at][1][0] < end:
-                self.ids.extend(self._known_ids(pieces[at][0]))
+        for place in rest:
+            first, end = at, row.find(" ", end + 1)
+            while at < len(runs) and (end < 0 or runs[at][1][0] < end):
                 at += 1
-            self._remember(word)
+            found[place] = list(chain.from_iterable(self._known_ids(run) for run, _ in runs[first:at]))
+        return found
 
     def _known_ids(self, run: str) -> list[int]:
         if run not in self.known:
+            if len(self.known) >= _MOST_RUNS:
+                self.known.clear()
             self.known[run] = self.run_ids(run)
         return self.known[run]
 
-    def _remember(self, word: str) -> None:
-        self.index[word] = len(self.starts) - 1
-        self.starts.append(len(self.ids))
-
     def _special_ids(self, text: str) -> list[int]:
         """The ids of a text that may name special tokens, which stand for themselves."""
         for token in self.special:
@@ -131,21 +129,21 @@ class WordBpe:
                 return [*self._special_ids(before), self.whole.token_to_id(token), *self._special_ids(after)]
         return self._by_runs(text)
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        if len(self.index) > _MOST_REMEMBERED:
+        if len(self.words) > _MOST_WORDS:
             self.forget()
-        words = [(text or "").replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        new = set().union(*words).difference(self.index)
-        if new:
-            self._learn(list(new))
-        counts = np.array([len(own) for own in words])
-        at = np.fromiter(map(self.index.__getitem__, chain.from_iterable(words)), np.int64, counts.sum())
-        starts = np.array(self.starts)
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        places, new = self.words.places(words.dictionary)
+        for ids in self._word_ids(new):
+            self.ids.extend(ids)
+            self.starts.append(len(self.ids))
+        at, starts = places[words.indices.to_numpy()], np.array(self.starts)
         first, sizes = starts[at], starts[at + 1] - starts[at]
         ends = np.cumsum(sizes)
         places = np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+        bounds = np.concatenate([[0], ends])[_offsets(split).to_numpy()]
         return np.array(self.ids, np.int32)[places], np.diff(bounds)
 
 
@@ -153,6 +151,11 @@ def _encoder(definition: str, leaf: int = LEAF) -> WordBpe:
     return keep_latest(f"{leaf} {sha1(definition.encode()).hexdigest()}", lambda: WordBpe(definition, leaf))
 
 
+def _once(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+    """A column function that Spark doesn't repeat for each use of its result."""
+    return F.arrow_udf(function, returns).asNondeterministic()
+
+
 def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids, pa.int32()))
 
@@ -162,11 +165,11 @@ def token_ids(text: Column | str, definition: str) -> Column:
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(definition)
-        parts = [_lists(*encoder.encode(part.to_pylist())) for part in text_slices(texts)]
+        parts = [_lists(*encoder.encode(part)) for part in text_slices(texts, _SLICE_BYTES)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "array<int>")(text)
+    return _once(encode, "array<int>")(text)
 
 
 def decoded(ids: Column | str, definition: str) -> Column:
@@ -240,7 +243,7 @@ def _piece_ids(piece: Column, definition: str, leaf: int) -> Column:
         return pa.array(rows, pa.list_(pa.int32()))
 
     encode.__annotations__ = {"pieces": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "array<int>")(piece)
+    return _once(encode, "array<int>")(piece)
 
 
 def _rejoined(parts: Column, definition: str, leaf: int) -> Column:
@@ -260,7 +263,7 @@ def _rejoined(parts: Column, definition: str, leaf: int) -> Column:
         return pa.array(rows, pa.list_(pa.int32()))
 
     join.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(join, "array<int>")(parts)
+    return _once(join, "array<int>")(parts)
 
 
 def _tree(encoder: WordBpe, parts: list[tuple[list[int], bool]]) -> list[int]:

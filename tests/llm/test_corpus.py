@@ -103,6 +103,23 @@ def test_tokens_match_the_library_however_texts_are_cut(spark):
             assert row.token_ids == ids and row.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_after_any_white_space(spark):
+    definition, rng = jobs.tokenizer_definition(), random.Random(5)
+    library, blanks = Tokenizer.from_str(definition), [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u200b", "\ufeff"]
+    texts = [f"{blank}hello" for blank in blanks] + [f"{blank}über café{blank}" for blank in blanks]
+    texts += ["".join(rng.choice(blanks) * rng.randint(0, 2) + rng.choice(("hello", "It's", "É", "e\u0301", "\u0301", "Σ", "<|endoftext|>", "12")) for _ in range(30)) for _ in range(300)]
+    found = word_bpe.encode_texts(spark.createDataFrame([(text,) for text in texts], "text string"), definition).collect()
+    assert {row.text: row.token_ids for row in found} == {text: library.encode(text, add_special_tokens=False).ids for text in texts}
+
+
+def test_texts_are_encoded_once_however_often_ids_are_used(spark):
+    docs, seen = spark.createDataFrame([(k, "some words") for k in range(50)], "doc_id long, text string"), spark.sparkContext.accumulator(0)
+    definition = jobs.tokenizer_definition()
+    encoded = word_bpe.encode_texts(docs, definition)
+    plan = encoded.select(F.size("token_ids"), F.hash("token_ids"), word_bpe.decoded("token_ids", definition))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("encode(") == len([line for line in plan.split("\n") if "ArrowEvalPython [encode(" in line])
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u\r\nX: 1", None), (4, "v", ""), (5, "w", "é\r\n\r\n<p>" * 400_000), (None, "n", "x"), (None, "n", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
