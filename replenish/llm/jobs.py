@@ -1,27 +1,27 @@
 """Ready-to-run jobs on corpus tables: each takes the session and the folder of the tables.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Results that would
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id,
+text). Results that would
 repeat whole texts carry digests of them instead.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.llm import archive, language, licences, main_text, mixture, quality, routing, shards, similar, word_bpe
+from replenish.llm import archive, language, lexical, licences, main_text, mixture, quality, resample, routing, shards, similar, token_counts, word_bpe
 from replenish.sources.tables import read_table
 
 SHARDS = 40
+#: Texts of more tokens than this don't fit into one training sequence.
+SEQUENCE_TOKENS = 2048
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The contents of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return file.read()
+    return token_counts.read_tokenizer(name, folder).decode()
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,3 +107,24 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), "size", F.col("checksum").alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "row_number",
     )
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.ranked_search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes and tokens every document has, and whether it overflows one sequence."""
+    docs = read_table(spark, sf_dir, "documents")
+    counted = docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count("text", token_counts.read_tokenizer("word_bpe_49k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def benchmark_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark's texts."""
+    return resample.importance_sample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
