@@ -31,14 +31,19 @@ LEAF = 2_048
 #: Characters from which on a text is spread over several tasks.
 LONG_TEXT = 2_000_000
 #: Words and unsplit runs whose ids a worker remembers.
-_MOST_WORDS, _MOST_RUNS = 1_000_000, 100_000
+_MOST_WORDS, _MOST_RUNS = 500_000, 50_000
 #: Bytes of text that are encoded at once.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 _ASCII_RUN = re.compile(r"[a-z]+|[0-9]|[!-/:-`{-~]+")
 
 
+def vocabulary(tokenizer: Tokenizer) -> list[str]:
+    """The tokens in the order of their ids."""
+    return [tokenizer.id_to_token(k) or "" for k in range(tokenizer.get_vocab_size())]
+
+
 class WordBpe:
     """A tokenizer with an end-of-word mark, from the contents of its JSON file."""
 
@@ -49,7 +54,7 @@ class WordBpe:
         spec["model"]["end_of_word_suffix"] = None
         self.closing, self.open = self.whole.model, Tokenizer.from_str(json.dumps(spec)).model
         self.special = [token["content"] for token in spec["added_tokens"]]
-        self.tokens = [self.whole.id_to_token(k) or "" for k in range(self.whole.get_vocab_size())]
+        self.tokens = vocabulary(self.whole)
         self.leaf = leaf
         #: Whether plain ASCII falls into runs of letters, single digits and runs of other signs, in lower case.
         self.simple = self.runs("aB12?!c_<") == ["ab", "1", "2", "?!", "c", "_<"]
@@ -174,9 +179,10 @@ def token_ids(text: Column | str, definition: str) -> Column:
 
 def decoded(ids: Column | str, definition: str) -> Column:
     """The text that ids stand for: their tokens with a space between, special ones included."""
+    by_id = vocabulary(Tokenizer.from_str(definition))  # tasks need no tokenizer beside the encoding ones
 
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = pa.array(_encoder(definition).tokens)
+        tokens = pa.array(by_id)
         texts = [pc.binary_join(pa.ListArray.from_arrays(_offsets(part), tokens.take(part.flatten())), " ") for part in _cut(lists)]
         return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
