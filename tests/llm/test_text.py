@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -146,14 +147,49 @@ def test_main_text_after_many_open_elements():
 
 def test_elements_end_where_their_successors_start():
     def markup(page: str) -> dict[str, tuple[int, int]]:
-        parser = main_text.BlockParser()
+        parser = main_text.BlockParser(page)
         parser.feed(page)
         parser.close()
         parser.finish_block()
-        return {text: (linked, markup) for text, _, linked, markup in parser.blocks}
+        return {text: (linked, markup) for text, _, linked, markup, _ in parser.blocks}
 
     frame, unknown = (0, main_text.FRAME), (0, main_text.UNKNOWN)
     assert markup("<ul><li class=ad>a<li>b</ul>") == {"a": frame, "b": unknown}
     assert markup("<ul><li class=ad>a<ul><li>b</li></li><li>c</ul>d</ul>e") == {"a": frame, "b": frame, "c": frame, "d": frame, "e": unknown}
     assert markup("<table><tr class=ad><td>a<td>b<tr><td>c</table>") == {"a": frame, "b": frame, "c": unknown}
     assert markup("<p class=ad>a<a href=/><div>b</div></a>c") == {"a": frame, "b": (1, main_text.UNKNOWN), "c": unknown}
+
+
+BODY = "A long sentence with many words that belongs to the article and says something of interest. " * 3
+MENU = "<div><a href=/>Home</a></div><div><a href=/n>News</a></div>"
+
+
+def extracted(page: str) -> str:
+    return main_text.extract(page, main_text.default_tree())
+
+
+def test_names_that_only_mention_the_frame_keep_the_article():
+    for names in ("content has-sidebar", "post no-comments", "market-share story", "with-banner entry"):
+        assert extracted(f"{MENU}<div class='{names}'><p>{BODY}</p></div><div class=site-footer>{BODY}</div>") == BODY.strip()
+    page = f"<body><form action=/>{MENU}<p>{BODY}</p><p>{BODY}</p></form>"
+    assert extracted(page) == f"{BODY.strip()} {BODY.strip()}"
+    assert extracted(f"<article><p>{BODY}</p></article><form><p>Leave your address and we will write to you every week</p></form>") == BODY.strip()
+
+
+def test_elements_without_an_end_hide_nothing_else():
+    assert extracted(f"<article><object data=x><p>{BODY}</p></article>") == BODY.strip()
+    assert extracted(f"<article><svg><svg>a</svg>b</svg><p>{BODY}</p></article>") == BODY.strip()
+    assert extracted(f"<article><svg><svg>a</svg><p>{BODY}</p></article>") == BODY.strip()
+
+
+def test_neighbours_decide_where_markup_says_nothing():
+    short = "<div>Seven words that stand on their own</div>"
+    assert "Seven words" in extracted(f"{MENU}<p>{BODY}</p>{short}<p>{BODY}</p>{MENU}")
+    assert "Seven words" not in extracted(f"<p>{BODY}</p>{MENU}{short}{MENU}")
+
+
+def test_pages_cut_off_inside_a_tag_take_linear_time():
+    start = time.process_time()
+    for part in ("<a ", "<a href=\"", "<a b='x' ", "<!--", "</a ", "<"):
+        assert extracted(f"<article><p>{BODY}</p></article>" + part * (1_000_000 // len(part))).startswith(BODY.strip())
+    assert time.process_time() - start < 20
