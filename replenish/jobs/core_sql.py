@@ -132,3 +132,6 @@ SELECT product_id, stock_days_left, status,
             WHEN dl IS NOT NULL AND dl > 60 THEN 'OVERSTOCK' ELSE 'OK' END AS cover_status
 FROM ({policy_rows_sql(FACT, REPORT_RUN_TS)})
 """
+
+# The daily fact without sales of unknown date, as a mart holds it.
+DATED_SALES_SQL = f"SELECT * FROM ({SALES_DAILY_FACT_SQL}) WHERE date IS NOT NULL"

@@ -18,6 +18,7 @@ from replenish.schemas import ORDER_LINES, RAW_LINES, RAW_ORDERS, SHOP_ORDERS
 from replenish.sources import marts as store
 from replenish.sources.scratch import scratch_dir
 from replenish.sources.tables import read_orders, read_products
+from replenish.streaming.order_changes import follow_orders
 from replenish.streaming.lines import (
     current_orders_handler,
     start_every,
@@ -59,6 +60,15 @@ def streaming_mart_refresh(spark: SparkSession, tables_dir: str, run_ts=REPORT_R
     return store.read(spark, layout["restock_recommendation"])
 
 
+def streaming_order_changes_refresh(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The fact mart after orders and lines have both streamed in; new, cancelled and corrected
+    orders reach sales that were counted before."""
+    root = scratch_dir(spark, "stream")
+    orders = file_stream(spark, tables_dir, SHOP_ORDERS, glob="shop_orders.parquet")
+    follow_orders(orders, _lines_stream(spark, tables_dir), f"{root}/state", f"{root}/marts", policy, run_ts)
+    return store.read(spark, store.mart_layout(f"{root}/marts")["fact_sales_daily"])
+
+
 def streaming_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed line ingest: repeats dropped, unknown orders and products quarantined."""
     root = scratch_dir(spark, "stream")
