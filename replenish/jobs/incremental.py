@@ -22,6 +22,7 @@ from replenish.plans.sales import dated, fact_sales_daily, sales_lines
 from replenish.policy import DEFAULT_POLICY, INITIAL_WATERMARK, Policy
 from replenish.schemas import ETL_WATERMARKS
 from replenish.sources import marts as store
+from replenish.sources.order_history import write_order_history
 from replenish.sources.scratch import scratch_dir
 from replenish.sources.tables import read_lines, read_orders, read_watermarks
 
@@ -88,6 +89,18 @@ def incremental_mart_refresh(
     return rec.recommendation_from_fact(store.read(spark, store.mart_layout(marts_dir)["fact_sales_daily"]), policy, outcome.run_ts)
 
 
+def incremental_refresh_catch_up(
+    spark: SparkSession, tables_dir: str, pipeline: str = INCREMENTAL_PIPELINE, days: int = SLICE_DAYS, runs: int = 13, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """The recommendation mart after marts that lie some weeks behind have caught up, each run
+    going on where the last one ended."""
+    marts_dir, start = _marts_at_watermark(spark, tables_dir, pipeline)
+    history = scratch_dir(spark, "order-history")
+    write_order_history(read_orders(spark, tables_dir), read_lines(spark, tables_dir), history)
+    inc.catch_up(spark, history, marts_dir, pipeline, start + runs * dt.timedelta(days=days), days, policy=policy)
+    return store.read(spark, store.mart_layout(marts_dir)["restock_recommendation"])
+
+
 def pending_since_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pipeline: valid orders and units purchased after its watermark."""
     return inc.pending_since_watermark(valid_sales_lines(spark, tables_dir), read_watermarks(spark, tables_dir))

@@ -12,6 +12,7 @@ or a full refresh.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from replenish.plans import sales
 from replenish.plans.marts import RefreshOutcome, build_batches, record_run, record_success, write_batches
 from replenish.policy import DEFAULT_POLICY, Policy, as_utc, parse_run_ts
 from replenish.sources import marts as store
+from replenish.sources.order_history import sales_known_at
 from replenish.sources.scratch import stage
 
 
@@ -61,6 +63,18 @@ def slice_update(
     return dates, sales.fact_sales_daily(sold).join(dates, "date", "left_semi")
 
 
+def stored_slice_update(
+    spark: SparkSession, history: str, start: dt.datetime, end: dt.datetime, lookback_days: int = 0, policy: Policy = DEFAULT_POLICY
+) -> tuple[DataFrame, DataFrame]:
+    """As :func:`slice_update`, from an order history stored by purchase day: only the slice's
+    own days are opened."""
+    lower, end = as_utc(start) - dt.timedelta(days=lookback_days), as_utc(end)
+    known = sales_known_at(spark, history, end, lower.date(), end.date(), policy)
+    sold = stage(known.where(F.col("purchase_ts") <= utc_instant(end)), "slice_lines")
+    dates = sold.where(F.col("purchase_ts") > utc_instant(lower)).select(F.col("sale_date").alias("date")).distinct()
+    return dates, sales.fact_sales_daily(sold).join(dates, "date", "left_semi")
+
+
 def watermark_of(watermarks: DataFrame, pipeline: str) -> dt.datetime:
     """A pipeline's stored watermark, read as UTC."""
     row = watermarks.where(F.col("pipeline_name") == pipeline).select("last_watermark_ts").first()
@@ -78,19 +92,55 @@ def refresh_next_slice(
     days: int = 7,
     lookback_days: int = 0,
     policy: Policy = DEFAULT_POLICY,
+) -> RefreshOutcome:
+    """Bring existing marts forward by one slice of purchase time, found in the raw tables."""
+    return refresh_slice(spark, lambda start, end: slice_update(orders, lines, start, end, lookback_days, policy), marts_dir, pipeline, days, policy)
+
+
+def catch_up(
+    spark: SparkSession,
+    history: str,
+    marts_dir: str,
+    pipeline: str,
+    until: dt.datetime,
+    days: int = 7,
+    lookback_days: int = 0,
+    policy: Policy = DEFAULT_POLICY,
+) -> list[RefreshOutcome]:
+    """Bring existing marts forward, slice after slice, while a whole one ends by ``until``.
+
+    Each run starts at the watermark that the last successful one stored. So after a stop,
+    calling this again continues with the slice that was not finished, and once the marts have
+    caught up it does nothing. ``history`` is an order history stored by purchase day."""
+    watermarks, outcomes = store.mart_layout(marts_dir)["etl_metadata"], []
+    while watermark_of(store.read(spark, watermarks), pipeline) + dt.timedelta(days=days) <= as_utc(until):
+        outcomes.append(
+            refresh_slice(spark, lambda start, end: stored_slice_update(spark, history, start, end, lookback_days, policy), marts_dir, pipeline, days, policy)
+        )
+    return outcomes
+
+
+def refresh_slice(
+    spark: SparkSession,
+    update: Callable[[dt.datetime, dt.datetime], tuple[DataFrame, DataFrame]],
+    marts_dir: str,
+    pipeline: str,
+    days: int = 7,
+    policy: Policy = DEFAULT_POLICY,
 ) -> RefreshOutcome:
     """Bring existing marts forward by one slice of purchase time, from their own watermark.
 
-    The fact's touched dates are replaced, snapshot and recommendation rebuilt from it as of
-    the slice's end, and only then does the watermark move, so a run that failed is simply
-    run again.  Every run leaves an audit row, a failed one before the error is raised.
+    ``update`` gives the dates that a slice touches and their fact rows. These are replaced,
+    snapshot and recommendation rebuilt from the fact as of the slice's end, and only then does
+    the watermark move, so a run that failed is simply run again.  Every run leaves an audit
+    row, a failed one before the error is raised.
     """
     layout = store.create_marts(spark, marts_dir)
     run = parse_run_ts()
     try:
         start = watermark_of(store.read(spark, layout["etl_metadata"]), pipeline)
         run = start + dt.timedelta(days=days)
-        dates, rows = slice_update(orders, lines, start, run, lookback_days, policy)
+        dates, rows = update(start, run)
         store.replace_dates(spark, layout["fact_sales_daily"], rows, dates)
         fact, written = store.read(spark, layout["fact_sales_daily"]), 0
         if not fact.isEmpty():
