@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS, build_sales_daily_fact, recommend_from_fact, staged_fact, valid_sales_lines
 from replenish.plans import history, reports
+from replenish.plans.forecast import demand_forecast
 from replenish.plans.recommend import demand_window, scenario_recommendations
 from replenish.policy import DEFAULT_POLICY
 from replenish.sources.tables import read_products, read_scenarios, read_translation
@@ -143,3 +144,8 @@ def category_stock_cover(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN
     fact = staged_fact(spark, tables_dir)
     recs = recommend_from_fact(fact, DEFAULT_POLICY, run_ts, keep_internal=True)
     return reports.category_stock_cover(recs, _categories(spark, tables_dir), DEFAULT_POLICY.window_days)
+
+
+def demand_forecast_30d(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2023, 5, 31)) -> DataFrame:
+    """Each product's units forecast for the 30 days after ``cutoff``, beside what was sold."""
+    return demand_forecast(staged_fact(spark, tables_dir), cutoff)

@@ -218,6 +218,9 @@ def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bo
         return
     if table.partition_column:
         target = read_partitions(spark, table, partition_values(rows, table))
+        if target.isEmpty():
+            _write(rows, table, dynamic=True)
+            return
         merged = upsert(target, rows, table.key)
         _write(stage(merged, table.contract.name), table, dynamic=True)
     else:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,13 @@ from replenish.policy import DEFAULT_POLICY, Policy
 
 UNIT = ["order_item_id", "product_id", "price", "freight_value"]
 
+ORDER_HISTORY = (
+    "order_id STRING, "
+    "versions ARRAY<STRUCT<ingested_at: TIMESTAMP, order_status: STRING, purchase_ts: TIMESTAMP, sale_date: DATE>>, "
+    "lines ARRAY<STRUCT<order_item_id: INT, product_id: STRING, price: DECIMAL(18,2), freight_value: DECIMAL(18,2), ingested_at: TIMESTAMP>>, "
+    "purchase_day DATE"
+)
+
 
 def write_order_history(orders: DataFrame, lines: DataFrame, path: str) -> None:
     """Store the orders by purchase day in a new folder. Lines without an order are left out."""
@@ -32,6 +40,17 @@ def write_order_history(orders: DataFrame, lines: DataFrame, path: str) -> None:
     filed.hint("rebalance", "purchase_day").write.partitionBy("purchase_day").parquet(path)
 
 
+def read_days(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The stored orders of the days from ``first`` to ``last``; no other day's folder is even listed."""
+    days = ",".join(str(first + dt.timedelta(days=number)) for number in range((last - first).days + 1))
+    try:
+        return spark.read.schema(ORDER_HISTORY).option("basePath", path).parquet(f"{path}/purchase_day={{{days}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ORDER_HISTORY)
+
+
 def sales_known_at(spark: SparkSession, path: str, known_at: dt.datetime, first: dt.date, last: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Valid sales lines purchased on the days from ``first`` to ``last``, as known at a time:
     ``order_id``, the line's columns, ``purchase_ts`` and ``sale_date``."""
@@ -40,8 +59,7 @@ def sales_known_at(spark: SparkSession, path: str, known_at: dt.datetime, first:
     def arrived(records: str):
         return F.filter(records, lambda record: record["ingested_at"] <= cutoff)
 
-    stored = spark.read.parquet(path).where(F.col("purchase_day").between(F.lit(first), F.lit(last)))
-    states = stored.withColumn("state", F.array_max(arrived("versions"))).where(
+    states = read_days(spark, path, first, last).withColumn("state", F.array_max(arrived("versions"))).where(
         (F.col("state.sale_date") == F.col("purchase_day")) & is_valid_status("state.order_status", policy.valid_statuses)
     )
     units = F.array_distinct(F.transform(arrived("lines"), lambda line: F.struct(*[line[name].alias(name) for name in UNIT])))

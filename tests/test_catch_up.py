@@ -76,7 +76,12 @@ def test_stops_between_writes_change_nothing(spark, request, folder, monkeypatch
 def test_a_slice_opens_only_its_days(spark, sf001):
     history = scratch_dir(spark, "history")
     write_order_history(read_orders(spark, sf001), read_lines(spark, sf001), history)
-    known = inc.sales_known_at(spark, history, dt.datetime(2023, 5, 8), dt.date(2023, 5, 1), dt.date(2023, 5, 7))
-    assert 0 < len({part for part in known.inputFiles()})
-    plan = known._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(purchase_day" in plan and "Exchange" not in plan
+    first, last = dt.date(2023, 5, 1), dt.date(2023, 5, 7)
+    known = inc.sales_known_at(spark, history, dt.datetime(2023, 8, 1), first, last)
+    opened = {file.split("purchase_day=")[1][:10] for file in known.inputFiles()}
+    assert opened and all(str(first) <= day <= str(last) for day in opened)
+    assert "Exchange" not in known._jdf.queryExecution().executedPlan().toString()
+    want = sales_lines(read_orders(spark, sf001), read_lines(spark, sf001)).where(F.col("sale_date").between(first, last))
+    columns = ["order_id", "order_item_id", "price", "purchase_ts"]
+    assert normalise(known.select(*columns).collect()) == normalise(want.select(*columns).collect())
+    assert inc.sales_known_at(spark, history, dt.datetime(2023, 8, 1), dt.date(1999, 1, 1), dt.date(1999, 1, 2)).isEmpty()
