@@ -24,7 +24,9 @@ from replenish.operators.constraints import check_batches
 from replenish.plans import inventory as inv
 from replenish.plans import reports
 from replenish.plans.marts import conform_recommendation, refresh_marts
+from replenish.operators.orders import visible_at
 from replenish.plans.sales import dated, fact_sales_daily
+from replenish.plans.versioned import refresh_version, version_totals
 from replenish.policy import DEFAULT_POLICY, Policy
 from replenish.schemas import MARTS
 from replenish.sources import marts as store
@@ -188,3 +190,13 @@ def units_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         "valid_lines bigint, fact_units bigint, snapshot_units bigint, products_in_fact bigint, "
         "products_in_snapshot bigint, balanced boolean",
     )
+
+
+def mart_versioned_refresh(spark: SparkSession, tables_dir: str, runs=RECOMMENDATION_RUNS[:2]) -> DataFrame:
+    """Refresh the marts once per run, each as one version, and total every version read back."""
+    root = scratch_dir(spark, "versioned-marts")
+    for run_ts, visible in runs:
+        cutoff = visibility_cutoff(visible)
+        orders, lines = visible_at(read_orders(spark, tables_dir), cutoff), visible_at(read_lines(spark, tables_dir), cutoff)
+        refresh_version(spark, orders, lines, root, run_ts=run_ts)
+    return version_totals(spark, root)

@@ -124,3 +124,31 @@ SELECT l.n AS valid_lines, f.u AS fact_units, s.u AS snapshot_units, f.p AS prod
        s.p AS products_in_snapshot, (l.n = f.u AND f.u = s.u AND f.p = s.p) AS balanced
 FROM l, f, s
 """
+
+
+def _after_both(first: str, second: str, key: str) -> str:
+    return f"SELECT * FROM ({first}) WHERE ({key}) NOT IN (SELECT ({key}) FROM ({second})) UNION ALL SELECT * FROM ({second})"
+
+
+def _totals(run_ts: str, is_current: bool, marts: dict[str, tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT TIMESTAMP '{run_ts}' AS version_run_ts, '{name}' AS mart_name, count(*) AS row_count, "
+        f"CAST(coalesce(sum({units}), 0) AS BIGINT) AS units, {is_current} AS is_current FROM ({rows})"
+        for name, (units, rows) in marts.items()
+    )
+
+
+_FIRST_FACT = f"SELECT * FROM ({fact_visible('2023-06-20 00:00:00')}) WHERE date IS NOT NULL"
+_FIRST_RECS = conform_sql(recommendation_sql(_FIRST_FACT, "2026-01-17 03:10:00"))
+_SECOND_RECS = conform_sql(recommendation_sql(DATED_FACT, "2026-01-17 04:10:00"))
+_FIRST_MARTS = {
+    "fact_sales_daily": ("qty_sold", _FIRST_FACT),
+    "inventory_snapshot": ("cumulative_qty_sold", snapshot_sql(_FIRST_FACT)),
+    "restock_recommendation": ("recommended_order_qty", _FIRST_RECS),
+}
+_SECOND_MARTS = {
+    "fact_sales_daily": ("qty_sold", _after_both(_FIRST_FACT, DATED_FACT, "date, product_id")),
+    "inventory_snapshot": ("cumulative_qty_sold", _after_both(snapshot_sql(_FIRST_FACT), snapshot_sql(DATED_FACT), "run_date, product_id")),
+    "restock_recommendation": ("recommended_order_qty", _after_both(_FIRST_RECS, _SECOND_RECS, "run_date, product_id")),
+}
+MART_VERSIONED_REFRESH_SQL = _totals("2026-01-17 03:10:00", False, _FIRST_MARTS) + " UNION ALL " + _totals("2026-01-17 04:10:00", True, _SECOND_MARTS)

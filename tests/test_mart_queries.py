@@ -19,6 +19,7 @@ CASES = [
     ("stale_sales_keys", marts.stale_sales_keys, marts_sql.STALE_SALES_KEYS_SQL),
     ("sales_daily_csv_export", marts.sales_daily_csv_export, marts_sql.SALES_DAILY_CSV_EXPORT_SQL),
     ("units_conservation_check", marts.units_conservation_check, marts_sql.UNITS_CONSERVATION_CHECK_SQL),
+    ("mart_versioned_refresh", marts.mart_versioned_refresh, marts_sql.MART_VERSIONED_REFRESH_SQL),
 ]
 
 
