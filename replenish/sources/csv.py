@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replenish.sources.scratch import stage
+
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV; with a schema, columns are checked against the header."""
@@ -23,6 +25,27 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.schema(schema).option("enforceSchema", False).csv(path)
 
 
+def load_csv(spark: SparkSession, path: str, schema: T.StructType, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Load headered CSV files that hold broken records; returns the table and the quarantine read back.
+
+    A record with exactly the declared fields, each fitting its type, goes to ``table_path``;
+    any other goes to ``quarantine_path`` with its text as ``bad_record``.  Every text line is
+    read by itself, so a broken one never affects its neighbours, and lines that repeat load
+    once.  A header that names other columns fails the load.  Neither path may exist yet."""
+    header = spark.read.option("header", True).csv(path).columns
+    if header != schema.fieldNames():
+        raise ValueError(f"{path}: the header names {header}, not {schema.fieldNames()}")
+    unquoted = F.translate("value", '"', "")
+    lines = spark.read.text(path).where(unquoted != ",".join(header)).select("value").distinct()
+    declared = T.StructType([*schema.fields, T.StructField("_broken", T.StringType(), True)])
+    fields = F.from_csv("value", declared.simpleString()[len("struct<") : -1].replace(":", " "), {"columnNameOfCorruptRecord": "_broken", "mode": "PERMISSIVE"})
+    records = stage(lines.select("value", fields.alias("record")), "csv-records")
+    broken = F.col("record").isNull() | F.col("record._broken").isNotNull() | (F.col("value") == "")
+    records.where(~broken).select(*[F.col(f"record.{name}") for name in header]).write.mode("errorifexists").parquet(table_path)
+    records.where(broken).select(F.col("value").alias("bad_record")).write.mode("errorifexists").parquet(quarantine_path)
+    return spark.read.schema(schema).parquet(table_path), spark.read.schema("bad_record string").parquet(quarantine_path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Replace ``path`` with headered CSV; one part file when ``single_file``."""
     out = df.coalesce(1) if single_file else df
