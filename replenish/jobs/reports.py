@@ -8,15 +8,16 @@ unless told otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS, build_sales_daily_fact, recommend_from_fact, staged_fact, valid_sales_lines
 from replenish.plans import history, reports
 from replenish.plans.forecast import demand_forecast
-from replenish.plans.recommend import demand_window, scenario_recommendations
+from replenish.plans.recommend import category_policy_recommendation, demand_window, safety_factor_sensitivity, scenario_recommendations
 from replenish.policy import DEFAULT_POLICY
-from replenish.sources.tables import read_products, read_scenarios, read_translation
+from replenish.sources.tables import read_category_policies, read_products, read_scenarios, read_translation
 
 
 def _recs(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS, visible=None) -> DataFrame:
@@ -149,3 +150,15 @@ def category_stock_cover(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN
 def demand_forecast_30d(spark: SparkSession, tables_dir: str, cutoff: dt.date = dt.date(2023, 5, 31)) -> DataFrame:
     """Each product's units forecast for the 30 days after ``cutoff``, beside what was sold."""
     return demand_forecast(staged_fact(spark, tables_dir), cutoff)
+
+
+def restock_recommendation_per_category_policy(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -> DataFrame:
+    """Recommendations with the lead time and safety factor of each product's category."""
+    products, policies = read_products(spark, tables_dir), read_category_policies(spark, tables_dir)
+    return category_policy_recommendation(staged_fact(spark, tables_dir), products, policies, DEFAULT_POLICY, run_ts)
+
+
+def reorder_point_sensitivity(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -> DataFrame:
+    """Thresholds and orders of every product for safety factors from 0 to 1 in tenths."""
+    tenths = [Decimal(step) / 10 for step in range(11)]
+    return safety_factor_sensitivity(staged_fact(spark, tables_dir), tenths, DEFAULT_POLICY, run_ts)

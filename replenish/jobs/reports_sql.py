@@ -184,3 +184,32 @@ SELECT category_english, products, current_stock, units_30d,
        round(CASE WHEN units_30d > 0 THEN CAST(current_stock AS DOUBLE) / (CAST(units_30d AS DOUBLE) / 30.0) END, 2) AS cover_days
 FROM g
 """
+
+# Units sold and estimated stock of each product, with its demand a day.
+_PRODUCT_DEMAND = f"SELECT product_id, d, current_stock AS stock FROM ({policy_rows_sql(FACT, REPORT_RUN_TS)})"
+
+RESTOCK_RECOMMENDATION_PER_CATEGORY_POLICY_SQL = f"""
+WITH own AS (
+    SELECT r.product_id, r.d, r.stock, p.product_category_name, coalesce(c.lead_time_days, 7) AS l,
+           coalesce(CAST(c.safety_factor AS DOUBLE), 0.3::DOUBLE) AS f
+    FROM ({_PRODUCT_DEMAND}) r LEFT JOIN products p USING (product_id)
+    LEFT JOIN category_policies c ON c.product_category_name = p.product_category_name),
+s AS (SELECT *, CAST(ceil(d * l * f) AS BIGINT) AS ss FROM own),
+t AS (SELECT *, CAST(ceil(d * l + ss) AS BIGINT) AS rop, CASE WHEN d > 0 THEN CAST(stock AS DOUBLE) / d END AS dl FROM s)
+SELECT product_id, product_category_name, round(d, 4) AS avg_daily_sales_30d, l AS lead_time_days, f AS safety_factor,
+       ss AS safety_stock, rop AS reorder_point, stock AS current_stock, round(dl, 2) AS stock_days_left,
+       greatest(rop - stock, 0) AS recommended_order_qty,
+       CASE WHEN d <= 0 THEN 'NO_SALES' WHEN stock <= rop THEN 'LOW_STOCK' WHEN dl > 60 THEN 'OVERSTOCK' ELSE 'OK' END AS status
+FROM t
+"""
+
+REORDER_POINT_SENSITIVITY_SQL = f"""
+WITH g AS (SELECT CAST(i / 10.0 AS DECIMAL(5,2)) AS safety_factor FROM range(11) r(i)),
+s AS (SELECT *, CAST(ceil(d * 7 * CAST(safety_factor AS DOUBLE)) AS BIGINT) AS ss FROM ({_PRODUCT_DEMAND}), g),
+t AS (SELECT *, CAST(ceil(d * 7 + ss) AS BIGINT) AS rop, greatest(CAST(ceil(d * 7 + ss) AS BIGINT) - stock, 0) AS qty FROM s)
+SELECT product_id, safety_factor, ss AS safety_stock, rop AS reorder_point, qty AS recommended_order_qty,
+       qty - max(qty) FILTER (WHERE safety_factor = 0.30) OVER (PARTITION BY product_id) AS qty_change,
+       CASE WHEN d <= 0 THEN 'NO_SALES' WHEN stock <= rop THEN 'LOW_STOCK'
+            WHEN CAST(stock AS DOUBLE) / d > 60 THEN 'OVERSTOCK' ELSE 'OK' END AS status
+FROM t
+"""

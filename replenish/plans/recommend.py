@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +88,12 @@ def restock_recommendation(
     return recs.select(*RECOMMENDATION_COLUMNS)
 
 
+def _stocked_products(fact: DataFrame, start: dt.date, anchor: dt.date, policy: Policy) -> DataFrame:
+    """Each product's units, all-time and in the window, and its estimated stock."""
+    stocked = product_totals(fact, start, anchor).withColumn("starting_stock", F.lit(policy.starting_stock).cast("bigint"))
+    return stocked.withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
+
+
 def recommendation_from_fact(
     fact: DataFrame,
     policy: Policy = DEFAULT_POLICY,
@@ -102,10 +110,7 @@ def recommendation_from_fact(
     NULL product id is one group like any other.
     """
     ts, run_day, start, anchor = demand_window(fact, run_ts, policy.window_days, latest)
-    per_product = product_totals(fact, start, anchor)
-    stocked = per_product.withColumns(
-        {"starting_stock": F.lit(policy.starting_stock).cast("bigint")}
-    ).withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
+    stocked = _stocked_products(fact, start, anchor, policy)
     recs = apply_policy(attach_parameters(stocked, policy), policy.window_days, daily_safety=daily_safety)
     recs = recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})
     if keep_internal:
@@ -142,3 +147,48 @@ def scenario_recommendations(
     grid = grid.withColumn("current_stock", pm.current_stock(F.col("starting_stock"), F.col("cumulative_qty_sold")))
     recs = apply_policy(grid, window_days)
     return recs.withColumns({"run_ts": F.lit(ts), "run_date": F.lit(run_day).cast("date")})
+
+
+def category_policy_recommendation(
+    fact: DataFrame, products: DataFrame, policies: DataFrame, policy: Policy = DEFAULT_POLICY, run_ts=None
+) -> DataFrame:
+    """The recommendation with lead time and safety factor from each product's category.
+
+    A category is looked up exactly as stored (case and blanks matter).  ``policy`` supplies
+    what is missing, each value for itself.  Only per-product totals are joined to the
+    catalogue, never sales.
+    """
+    _, _, start, anchor = demand_window(fact, run_ts, policy.window_days)
+    own = products.select("product_id", "product_category_name").join(
+        policies.select("product_category_name", F.col("lead_time_days").alias("own_lead"), F.col("safety_factor").cast("double").alias("own_factor")),
+        "product_category_name",
+        "left",
+    )
+    stocked = attach_parameters(_stocked_products(fact, start, anchor, policy).join(own, "product_id", "left"), policy)
+    chosen = stocked.withColumns(
+        {"lead_time_days": F.coalesce("own_lead", "lead_time_days"), "safety_factor": F.coalesce("own_factor", "safety_factor")}
+    )
+    return apply_policy(chosen, policy.window_days).select("product_id", "product_category_name", *RECOMMENDATION_COLUMNS[3:12])
+
+
+def safety_factor_sensitivity(fact: DataFrame, factors: Sequence[Decimal], policy: Policy = DEFAULT_POLICY, run_ts=None) -> DataFrame:
+    """Each product's thresholds and order under every safety factor in ``factors``.
+
+    ``qty_change`` compares the order with that under the policy's own factor.  Products are
+    aggregated once and multiplied afterwards, so the grid adds no shuffle.
+    """
+    _, _, start, anchor = demand_window(fact, run_ts, policy.window_days)
+    usual = apply_policy(attach_parameters(_stocked_products(fact, start, anchor, policy), policy), policy.window_days)
+    kept = usual.select(
+        "product_id", "units_in_window", "current_stock", "lead_time_days", "overstock_days", F.col("recommended_order_qty").alias("usual_qty")
+    )
+    grid = F.explode(F.array(*[F.lit(factor).cast("decimal(5,2)") for factor in factors]))
+    return apply_policy(kept.withColumn("safety_factor", grid), policy.window_days).select(
+        "product_id",
+        "safety_factor",
+        "safety_stock",
+        "reorder_point",
+        "recommended_order_qty",
+        (F.col("recommended_order_qty") - F.col("usual_qty")).alias("qty_change"),
+        "status",
+    )

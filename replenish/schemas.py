@@ -71,6 +71,8 @@ POLICY_SCENARIOS = schema_of(
     "safety_factor DECIMAL(5,2), overstock_days INT"
 )
 
+CATEGORY_POLICIES = schema_of("product_category_name STRING, lead_time_days INT, safety_factor DECIMAL(5,2)")
+
 ETL_WATERMARKS = schema_of(
     "pipeline_name STRING, last_watermark_ts TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
 )
@@ -81,6 +83,7 @@ RAW_TABLES: dict[str, T.StructType] = {
     "products": PRODUCTS,
     "category_translation": CATEGORY_TRANSLATION,
     "policy_scenarios": POLICY_SCENARIOS,
+    "category_policies": CATEGORY_POLICIES,
     "etl_watermarks": ETL_WATERMARKS,
 }
 

@@ -47,5 +47,9 @@ def read_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "policy_scenarios")
 
 
+def read_category_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "category_policies")
+
+
 def read_watermarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "etl_watermarks")

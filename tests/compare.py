@@ -16,6 +16,7 @@ TABLES = (
     "category_translation",
     "policy_scenarios",
     "etl_watermarks",
+    "category_policies",
     "orders",
     "lineitem",
 )

@@ -26,6 +26,12 @@ CASES = [
     ("stockout_dates", reports.stockout_dates, reports_sql.STOCKOUT_DATES_SQL),
     ("restock_budget", reports.restock_budget, reports_sql.RESTOCK_BUDGET_SQL),
     ("category_stock_cover", reports.category_stock_cover, reports_sql.CATEGORY_STOCK_COVER_SQL),
+    (
+        "restock_recommendation_per_category_policy",
+        reports.restock_recommendation_per_category_policy,
+        reports_sql.RESTOCK_RECOMMENDATION_PER_CATEGORY_POLICY_SQL,
+    ),
+    ("reorder_point_sensitivity", reports.reorder_point_sensitivity, reports_sql.REORDER_POINT_SENSITIVITY_SQL),
 ]
 
 
