@@ -16,6 +16,8 @@ from replenish.sources.scratch import stage
 
 #: Documents of a source fall into so many cells by their hash; the fraction is filled with whole cells.
 CELLS = 1 << 16
+#: Where filling from the first cell misses by more than a thousandth, so many starts are tried.
+STARTS = 32
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -77,8 +79,30 @@ def _fill(cells: Column, wanted: Column, source_size: Column) -> Column:
             F.when(fits | (size == 0), state["passed"]).otherwise(F.least(state["passed"], F.struct(size.alias("size"), cell.alias("cell")))).alias("passed"),
         )
 
-    nearer = lambda state: F.when(state["passed"]["size"] < 2 * state["left"], state["passed"]["cell"])
-    return F.aggregate(cells, start, step, lambda state: F.struct(state["turns"].alias("turns"), F.coalesce(nearer(state), F.lit(-1)).alias("extra")))
+    def finish(state: Column) -> Column:
+        size, left = state["passed"]["size"], state["left"]
+        nearer = F.coalesce(size < 2 * left, F.lit(False))
+        return F.struct(
+            F.when(nearer, F.abs(size - left)).otherwise(left).alias("missed"),
+            state["turns"].alias("turns"),
+            F.when(nearer, state["passed"]["cell"]).otherwise(F.lit(-1)).alias("extra"),
+        )
+
+    return F.aggregate(cells, start, step, finish)
+
+
+def _fill_from(shift: Column, cells: Column, wanted: Column, source_size: Column) -> Column:
+    """Fill with the cells renumbered in a circle, so that another one comes first."""
+    turned = F.transform(cells, lambda one: F.struct(F.pmod(one["cell"] + shift, F.lit(CELLS)).cast("int").alias("cell"), one["size"].alias("size")))
+    filled = _fill(F.sort_array(turned), wanted, source_size)
+    return F.struct(filled["missed"].alias("missed"), shift.alias("shift"), filled["turns"].alias("turns"), filled["extra"].alias("extra"))
+
+
+def _best_fill(cells: Column, wanted: Column, source_size: Column) -> Column:
+    """The start that comes nearest to ``wanted``; with few documents, each is tried as the first."""
+    step = F.greatest(F.size(cells) / F.lit(STARTS), F.lit(1.0))
+    starts = F.transform(F.sequence(F.lit(0), F.least(F.size(cells), F.lit(STARTS)) - 1), lambda at: F.lit(CELLS) - F.get(cells, (at * step).cast("int"))["cell"])
+    return F.array_min(F.transform(starts, lambda shift: _fill_from(shift, cells, wanted, source_size)))
 
 
 def plan_mixture(
@@ -87,7 +111,8 @@ def plan_mixture(
     """The measured documents and, for each source, how often to repeat them.
 
     The first table has ``key``, ``source``, ``size`` and ``cell`` for each document, the
-    second ``source``, ``source_size``, ``target``, ``whole``, ``turns`` and ``extra``:
+    second ``source``, ``source_size``, ``target``, ``whole``, ``shift``, ``turns``
+    and ``extra``:
     each document appears ``whole`` times, and once more if its cell is among those that fill
     the fraction. Both are small beside the texts and stored, so that later steps need not count words again."""
     sizes = stage(
@@ -101,14 +126,19 @@ def plan_mixture(
     )
     listed = cells.groupBy(F.col("source").alias("own")).agg(F.sort_array(F.collect_list(F.struct("cell", "size"))).alias("cells"))
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
-    plan = targets.join(listed, F.col("source").eqNullSafe(F.col("own"))).withColumn("fill", _fill(F.col("cells"), wanted, F.col("source_size")))
-    return sizes, stage(plan.select(*targets.columns, "fill.*"), "mix-plan")
+    plan = targets.join(listed, F.col("source").eqNullSafe(F.col("own")))
+    inputs = F.col("cells"), wanted, F.col("source_size")
+    plan = stage(plan.withColumn("fill", _fill_from(F.lit(0), *inputs)), "mix-first-fill")
+    close = F.col("fill.missed") * 1000 <= wanted
+    fill = F.when(close, F.col("fill")).otherwise(_best_fill(*inputs))
+    return sizes, stage(plan.withColumn("fill", fill).select(*targets.columns, "fill.*"), "mix-plan")
 
 
 def copies(cell: Column, of: str = "") -> Column:
     """How often a document of ``cell`` appears by its source's plan, a struct or row ``of`` it."""
-    taking = F.size(F.filter(f"{of}turns", lambda turn: turn <= cell)) % 2 == 0
-    return F.col(f"{of}whole") + (taking | (cell == F.col(f"{of}extra"))).cast("int")
+    turned = F.pmod(cell + F.col(f"{of}shift"), F.lit(CELLS))
+    taking = F.size(F.filter(f"{of}turns", lambda turn: turn <= turned)) % 2 == 0
+    return F.col(f"{of}whole") + (taking | (turned == F.col(f"{of}extra"))).cast("int")
 
 
 def mixture_report(docs: DataFrame, epochs: float = 3.0, seed: int = 11, **columns: str) -> DataFrame:
@@ -127,6 +157,9 @@ def mixture_report(docs: DataFrame, epochs: float = 3.0, seed: int = 11, **colum
 def mix(docs: DataFrame, epochs: float = 3.0, seed: int = 11, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """The mixed documents: every row as often as its source's plan says, all columns kept."""
     _, plan = plan_mixture(docs, epochs, seed, text, source, key)
-    times = plan.select(F.struct("source", "whole", "turns", "extra").alias("_mix"))
-    repeated = docs.join(times, F.col(source).eqNullSafe(F.col("_mix.source"))).withColumn("_mix", copies(_cell(key, text, seed), "_mix."))
-    return repeated.withColumn("_mix", F.explode(F.array_repeat(F.lit(True), F.col("_mix")))).drop("_mix")
+    own = "_mix"
+    while own in docs.columns:
+        own += "_"
+    times = plan.select(F.struct("source", "whole", "shift", "turns", "extra").alias(own))
+    repeated = docs.join(times, F.col(source).eqNullSafe(F.col(f"{own}.source"))).withColumn(own, copies(_cell(key, text, seed), f"{own}."))
+    return repeated.withColumn(own, F.explode(F.array_repeat(F.lit(True), F.col(own)))).drop(own)

@@ -73,6 +73,16 @@ def test_mixture_fills_the_fraction_around_a_long_text(spark, target, keyed):
         assert abs(taken - target) <= 100
 
 
+def test_mixture_of_a_few_documents_finds_a_good_choice(spark):
+    sizes = [1984, 612, 431, 75, 51]
+    rows = [(k, "w " * size, "s", "own") for k, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _mix string")
+    for seed in range(1, 4):
+        mixed = mixture.mix(docs, 2027 / sum(sizes), seed)
+        assert abs(mixed.agg(F.sum(mixture.word_count("text"))).first()[0] - 2027) <= 0.02 * 2027
+        assert mixed.columns == docs.columns and mixed.where("_mix <> 'own'").count() == 0
+
+
 def test_mixture_of_nothing(spark):
     assert mixture.mixture_report(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
