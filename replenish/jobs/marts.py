@@ -23,6 +23,7 @@ from replenish.jobs.core import (
 from replenish.operators.constraints import check_batches
 from replenish.plans import inventory as inv
 from replenish.plans import reports
+from replenish.plans.fact_changes import record_changes
 from replenish.plans.marts import conform_recommendation, refresh_marts
 from replenish.operators.orders import visible_at
 from replenish.plans.sales import dated, fact_sales_daily
@@ -200,3 +201,9 @@ def mart_versioned_refresh(spark: SparkSession, tables_dir: str, runs=RECOMMENDA
         orders, lines = visible_at(read_orders(spark, tables_dir), cutoff), visible_at(read_lines(spark, tables_dir), cutoff)
         refresh_version(spark, orders, lines, root, run_ts=run_ts)
     return version_totals(spark, root)
+
+
+def sales_fact_changes(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """What each arrival day changed in the daily fact; a later run on the same ``path`` adds only newer days."""
+    changes = record_changes(read_orders(spark, tables_dir), read_lines(spark, tables_dir), path or scratch_dir(spark, "fact-changes"))
+    return changes.select("arrived_on", "date", "product_id", "change", "qty_change", "qty_sold", "revenue", "freight_total")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from replenish.jobs.core_sql import FACT, REPORT_RUN_TS, fact_sql, recommendation_sql, snapshot_sql, valid_lines_sql
+from replenish.jobs.core_sql import FACT, REPORT_RUN_TS, VALID, fact_sql, purchase_ts_sql, recommendation_sql, snapshot_sql, valid_lines_sql
 
 
 def _visible(t: str | None) -> tuple[str, str]:
@@ -152,3 +152,27 @@ _SECOND_MARTS = {
     "restock_recommendation": ("recommended_order_qty", _after_both(_FIRST_RECS, _SECOND_RECS, "run_date, product_id")),
 }
 MART_VERSIONED_REFRESH_SQL = _totals("2026-01-17 03:10:00", False, _FIRST_MARTS) + " UNION ALL " + _totals("2026-01-17 04:10:00", True, _SECOND_MARTS)
+
+# The whole fact is built anew for every arrival day and compared with the day before.
+SALES_FACT_CHANGES_SQL = f"""
+WITH days AS (
+    SELECT day, lead(day) OVER (ORDER BY day) AS next_day
+    FROM (SELECT CAST(ingested_at AS DATE) AS day FROM shop_orders UNION SELECT CAST(ingested_at AS DATE) FROM order_lines)),
+states AS (
+    SELECT day, next_day, order_id, arg_max({{'status': order_status, 'bought': order_purchase_timestamp}}, ingested_at) AS state
+    FROM days JOIN shop_orders o ON CAST(o.ingested_at AS DATE) <= day GROUP BY day, next_day, order_id),
+dated AS (
+    SELECT day, next_day, order_id, CAST({purchase_ts_sql('state.bought')} AS DATE) AS date FROM states WHERE state.status IN {VALID}),
+units AS (
+    SELECT order_id, order_item_id, product_id, price, freight_value, CAST(min(ingested_at) AS DATE) AS arrived
+    FROM order_lines GROUP BY ALL),
+facts AS (
+    SELECT day, next_day, date, product_id, count(*) AS qty, CAST(sum(price) AS DECIMAL(18,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(18,2)) AS freight
+    FROM dated JOIN units USING (order_id) WHERE date IS NOT NULL AND arrived <= day GROUP BY day, next_day, date, product_id),
+earlier AS (SELECT next_day AS day, date, product_id, qty, revenue, freight FROM facts WHERE next_day IS NOT NULL)
+SELECT day AS arrived_on, date, product_id,
+       CASE WHEN o.qty IS NULL THEN 'insert' WHEN n.qty IS NULL THEN 'delete' ELSE 'update' END AS change,
+       coalesce(n.qty, 0) - coalesce(o.qty, 0) AS qty_change, n.qty AS qty_sold, n.revenue, n.freight AS freight_total
+FROM facts n FULL JOIN earlier o USING (day, date, product_id)
+WHERE (n.qty, n.revenue, n.freight) IS DISTINCT FROM (o.qty, o.revenue, o.freight)
+"""
