@@ -13,11 +13,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.jobs.core import REPORT_RUN_TS, build_sales_daily_fact, recommend_from_fact, staged_fact, valid_sales_lines
-from replenish.plans import history, reports
+from replenish.operators.aggregates import latest_sale_date
+from replenish.plans import history, purchasing, reports
 from replenish.plans.forecast import demand_forecast
 from replenish.plans.recommend import category_policy_recommendation, demand_window, safety_factor_sensitivity, scenario_recommendations
+from replenish.plans.simulation import simulate_scenarios, tune_categories
 from replenish.policy import DEFAULT_POLICY
-from replenish.sources.tables import read_category_policies, read_products, read_scenarios, read_translation
+from replenish.sources.scratch import stage, write_table
+from replenish.sources.tables import read_category_policies, read_lines, read_orders, read_products, read_scenarios, read_translation
+
+# Safety factors from 0 to 1.
+TENTHS = [Decimal(step) / 10 for step in range(11)]
 
 
 def _recs(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS, visible=None) -> DataFrame:
@@ -160,5 +166,30 @@ def restock_recommendation_per_category_policy(spark: SparkSession, tables_dir:
 
 def reorder_point_sensitivity(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -> DataFrame:
     """Thresholds and orders of every product for safety factors from 0 to 1 in tenths."""
-    tenths = [Decimal(step) / 10 for step in range(11)]
-    return safety_factor_sensitivity(staged_fact(spark, tables_dir), tenths, DEFAULT_POLICY, run_ts)
+    return safety_factor_sensitivity(staged_fact(spark, tables_dir), TENTHS, DEFAULT_POLICY, run_ts)
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products classed by their share of the past year's revenue."""
+    fact = staged_fact(spark, tables_dir)
+    return reports.abc_classes(fact, latest_sale_date(fact))
+
+
+def purchase_orders_by_seller(spark: SparkSession, tables_dir: str, run_ts=REPORT_RUN_TS) -> DataFrame:
+    """The recommended orders, as one purchase order per seller."""
+    sales = stage(purchasing.seller_daily_sales(read_orders(spark, tables_dir), read_lines(spark, tables_dir)), "seller-sales")
+    return purchasing.purchase_orders(recommend_from_fact(sales, DEFAULT_POLICY, run_ts), purchasing.main_sellers(sales))
+
+
+def replenishment_simulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost sales, orders and stock of every product, had each stored policy been followed."""
+    return simulate_scenarios(staged_fact(spark, tables_dir), read_scenarios(spark, tables_dir))
+
+
+def category_policy_tuning(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Each category's safety factor chosen from simulated history, written as a table of category policies."""
+    products, policies = read_products(spark, tables_dir), read_category_policies(spark, tables_dir)
+    tuned = write_table(tune_categories(staged_fact(spark, tables_dir), products, policies, TENTHS), "category_policies", out_path)
+    return tuned.select(
+        "product_category_name", "products", "demand_units", "safety_factor", "lost_units", "target_met"
+    )

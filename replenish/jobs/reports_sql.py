@@ -213,3 +213,31 @@ SELECT product_id, safety_factor, ss AS safety_stock, rop AS reorder_point, qty
             WHEN CAST(stock AS DOUBLE) / d > 60 THEN 'OVERSTOCK' ELSE 'OK' END AS status
 FROM t
 """
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH fact AS ({FACT}),
+earned AS (
+    SELECT product_id, coalesce(sum(revenue), 0) AS revenue FROM fact
+    WHERE date > (SELECT max(date) FROM fact) - 365 GROUP BY product_id),
+cents AS (
+    SELECT product_id, revenue, row_number() OVER w AS revenue_rank, CAST(sum(revenue) OVER w * 100 AS HUGEINT) AS upto,
+           CAST(revenue * 100 AS HUGEINT) AS own, CAST(sum(revenue) OVER () * 100 AS HUGEINT) AS total
+    FROM earned WINDOW w AS (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING))
+SELECT product_id, CAST(revenue AS DECIMAL(18,2)) AS revenue, revenue_rank,
+       CASE WHEN total > 0 THEN CAST(((upto * 20000 + total) // (2 * total)) / 100.0 AS DECIMAL(5,2)) END AS cumulative_share_pct,
+       CASE WHEN (upto - own) * 100 < total * 80 THEN 'A' WHEN (upto - own) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM cents
+"""
+
+PURCHASE_ORDERS_BY_SELLER_SQL = f"""
+WITH sold AS (
+    SELECT v.product_id, u.seller_id, count(*) AS units, max(v.purchase_ts) AS last_sold_at
+    FROM ({VALID_LINES}) v JOIN (SELECT DISTINCT order_id, order_item_id, seller_id FROM order_lines) u USING (order_id, order_item_id)
+    GROUP BY ALL),
+main AS (
+    SELECT product_id, seller_id FROM sold
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY units DESC, last_sold_at DESC NULLS LAST, seller_id) = 1)
+SELECT seller_id, row_number() OVER (PARTITION BY seller_id ORDER BY recommended_order_qty DESC, product_id) AS line_no, product_id,
+       recommended_order_qty AS order_qty, count(*) OVER s AS order_products, CAST(sum(recommended_order_qty) OVER s AS BIGINT) AS order_units
+FROM ({RECS}) JOIN main USING (product_id) WHERE recommended_order_qty > 0 WINDOW s AS (PARTITION BY seller_id)
+"""

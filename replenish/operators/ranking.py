@@ -39,6 +39,21 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "priori
     )
 
 
+def sum_before(positioned: DataFrame, value: str, position: str, name: str, block: int = 100_000) -> DataFrame:
+    """Add the sum of ``value`` over all rows at earlier positions (see :func:`global_positions`).
+
+    Rows are summed within blocks of positions, and blocks among each other, so the only
+    window in one task has a row per ``block`` rows.
+    """
+    blocked = positioned.withColumn("_block", F.floor(F.col(position) / block))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = blocked.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    offsets = sums.select("_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocked.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return local.join(offsets, "_block").withColumn(name, F.col("_offset") + F.col("_local")).drop("_block", "_offset", "_local")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "priority") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.functions.policy_math import percent
-from replenish.operators.ranking import global_positions, top_k, top_k_per_group
+from replenish.operators.ranking import global_positions, sum_before, top_k, top_k_per_group
 from replenish.policy import LOW_STOCK, NO_SALES, OK, OVERSTOCK
 
 PRIORITY_COLUMNS = [
@@ -199,3 +199,26 @@ def category_stock_cover(recs_internal: DataFrame, categories: DataFrame, window
         F.round(daily, 4).alias("avg_daily_sales_30d"),
         F.round(F.when(daily > 0, F.col("current_stock").cast("double") / daily), 2).alias("cover_days"),
     )
+
+
+def abc_classes(fact: DataFrame, latest, days: int = 365) -> DataFrame:
+    """Products by revenue of the ``days`` that end on ``latest``: those before 80 % of it are A, before 95 % B, then C.
+
+    Shares are compared and rounded in whole cents, never in doubles.
+    """
+    year = F.col("date").between(F.date_sub(F.lit(latest), days - 1), F.lit(latest))
+    earned = fact.where(year).groupBy("product_id").agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+    ranked = global_positions(earned, [F.desc("revenue"), F.asc("product_id")], "revenue_rank")
+    total = ranked.agg((F.sum("revenue") * 100).cast("decimal(22,0)").alias("total"))
+    # The total is a single row.
+    shares = sum_before(ranked, "revenue", "revenue_rank", "earlier").crossJoin(total).withColumns(
+        {"before": (F.col("earlier") * 100).cast("decimal(22,0)"), "upto": ((F.col("earlier") + F.col("revenue")) * 100).cast("decimal(22,0)")}
+    )
+    hundredths = F.expr("CASE WHEN total > 0 THEN (upto * 20000 + total) DIV (total * 2) END")
+    return shares.select(
+        "product_id",
+        "revenue",
+        "revenue_rank",
+        (hundredths.cast("decimal(7,0)") / 100).cast("decimal(5,2)").alias("cumulative_share_pct"),
+        F.when(F.col("before") * 100 < F.col("total") * 80, "A").when(F.col("before") * 100 < F.col("total") * 95, "B").otherwise("C").alias("abc_class"),
+    )

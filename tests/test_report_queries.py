@@ -31,6 +31,8 @@ CASES = [
         reports.restock_recommendation_per_category_policy,
         reports_sql.RESTOCK_RECOMMENDATION_PER_CATEGORY_POLICY_SQL,
     ),
+    ("product_abc_classes", reports.product_abc_classes, reports_sql.PRODUCT_ABC_CLASSES_SQL),
+    ("purchase_orders_by_seller", reports.purchase_orders_by_seller, reports_sql.PURCHASE_ORDERS_BY_SELLER_SQL),
     ("reorder_point_sensitivity", reports.reorder_point_sensitivity, reports_sql.REORDER_POINT_SENSITIVITY_SQL),
 ]
 
