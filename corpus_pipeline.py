@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.llm import jobs, language, mixture, quality, similar, word_bpe
+from replenish.llm.names import unused
 from replenish.sources.scratch import stage
 from replenish.sources.tables import read_table
 
@@ -23,15 +24,17 @@ LEAST_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told."""
     model = language.train(docs)
-    found = docs.withColumn("_found", language.identify("text", model))
-    sure = (F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).drop("_found")
+    own = unused("_found", docs.columns)
+    found = docs.withColumn(own, language.identify("text", model))
+    sure = (F.col(f"{own}.lang_pred") != language.UNDETERMINED) & (F.col(f"{own}.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(sure).drop(own)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the base rules and the rules learned from labels."""
     rules = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.judge(docs, rules, name="_verdict").where("_verdict.kept").drop("_verdict")
+    own = unused("_verdict", docs.columns)
+    return quality.judge(docs, rules, name=own).where(f"{own}.kept").drop(own)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

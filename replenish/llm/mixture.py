@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replenish.llm.names import unused
 from replenish.operators.ranking import global_positions
 from replenish.sources.scratch import stage
 
@@ -157,9 +158,7 @@ def mixture_report(docs: DataFrame, epochs: float = 3.0, seed: int = 11, **colum
 def mix(docs: DataFrame, epochs: float = 3.0, seed: int = 11, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
     """The mixed documents: every row as often as its source's plan says, all columns kept."""
     _, plan = plan_mixture(docs, epochs, seed, text, source, key)
-    own = "_mix"
-    while own in docs.columns:
-        own += "_"
+    own = unused("_mix", docs.columns)
     times = plan.select(F.struct("source", "whole", "shift", "turns", "extra").alias(own))
     repeated = docs.join(times, F.col(source).eqNullSafe(F.col(f"{own}.source"))).withColumn(own, copies(_cell(key, text, seed), f"{own}."))
     return repeated.withColumn(own, F.explode(F.array_repeat(F.lit(True), F.col(own)))).drop(own)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from replenish.llm.batches import drop_kept, text_slices
 from replenish.llm.components import components
+from replenish.llm.names import unused
 from replenish.llm.shingles import mix64, ngram_sets
 from replenish.sources.scratch import stage
 
@@ -205,9 +206,9 @@ def _classes_of_rows(numbered: DataFrame, text: str, key: str, words: int = WORD
     return signed.drop("bands").join(stage(named, "similar-named"), ["a", "b"], "left").select("_row", "key", "first", F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _number_rows(docs: DataFrame) -> DataFrame:
+def _number_rows(docs: DataFrame, name: str = "_row") -> DataFrame:
     """Rows are told apart by a stored number, as keys may repeat or be null."""
-    return stage(docs.withColumn("_row", F.monotonically_increasing_id()), "similar-rows")
+    return stage(docs.withColumn(name, F.monotonically_increasing_id()), "similar-rows")
 
 
 def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", **options: float) -> DataFrame:
@@ -225,6 +226,8 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
 def first_of_each_class(docs: DataFrame, text: str = "text", key: str = "doc_id", **options: float) -> DataFrame:
     """Keep one row of each class, with all columns: that with the least key, or any if several
     share it or none has one. Texts without words all stay."""
-    numbered = _number_rows(docs)
-    later = stage(_classes_of_rows(numbered, text, key, **options).where("first._row <> _row").select("_row"), "similar-later")
-    return numbered.join(later, "_row", "left_anti").drop("_row")
+    own = unused("_row", docs.columns)
+    numbered = _number_rows(docs, own)
+    classes = _classes_of_rows(numbered.select(F.col(own).alias("_row"), key, text), text, key, **options)
+    later = stage(classes.where("first._row <> _row").select(F.col("_row").alias(own)), "similar-later")
+    return numbered.join(later, own, "left_anti").drop(own)
