@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from replenish.operators.ranking import global_positions, top_k, top_k_per_group
+from replenish.operators.ranking import global_positions, sum_before, top_k, top_k_per_group
 from replenish.plans.reports import priority_order
 
 
@@ -39,3 +39,10 @@ def test_top_k_and_per_group_match_a_python_sort(spark):
     )
     assert got == want
     assert per.where(F.col("priority") > 10).count() == 0
+
+
+def test_sum_before_spans_blocks(spark):
+    values = [5, 0, None, 7, 1, 1, 4, 2]
+    rows = spark.createDataFrame(list(enumerate(values, start=1)), "place bigint, value bigint")
+    found = sum_before(rows, "value", "place", "earlier", block=3).orderBy("place").collect()
+    assert [row.earlier for row in found] == [sum(value or 0 for value in values[:place]) for place in range(len(values))]
