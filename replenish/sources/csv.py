@@ -58,9 +58,12 @@ def export_single_csv(df: DataFrame, path: str, schema: T.StructType, order: Seq
 
     One task sorts and writes all rows, because a single file in order is the
     point of the export; joining sorted parts afterwards wouldn't keep their order.
+    So that this task reads little, many tasks first store the rows sorted from the
+    last key to the first: long keys such as ids then stand together and take hardly
+    any space.
     """
-    rows = df.select(*schema.fieldNames()).repartition(1)
-    write_csv(rows.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in order]), path)
+    grouped = stage(df.select(*schema.fieldNames()).orderBy(*reversed(order)), "export")
+    write_csv(grouped.coalesce(1).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in order]), path)
     return scan_csv(df.sparkSession, path, schema)
 
 
