@@ -35,7 +35,7 @@ def valid_sales_lines(spark: SparkSession, tables_dir: str, policy: Policy = DEF
 
 def build_sales_daily_fact(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
     """The plan of the daily fact (NULL-date rows included), not yet written."""
-    return sales.fact_sales_daily(valid_sales_lines(spark, tables_dir, policy, visible))
+    return sales.sales_daily_fact(read_orders(spark, tables_dir), read_lines(spark, tables_dir), policy, visibility_cutoff(visible))
 
 
 def sales_daily_fact(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

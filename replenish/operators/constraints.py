@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from replenish.functions.ids import pack_ids
 from replenish.schemas import TableContract
 
 
@@ -27,7 +28,7 @@ def constraint_counts(df: DataFrame, contract: TableContract) -> DataFrame:
     The key rule counts rows minus distinct key tuples, NULLs comparing equal.
     """
     not_null = contract.not_null
-    per_key = df.groupBy(*contract.key).agg(
+    per_key = pack_ids(df).groupBy(*contract.key).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(not_null)],
     )
@@ -70,7 +71,7 @@ def require_batch_keys(batch: DataFrame, key: list[str], name: str = "batch") ->
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
     row = (
-        batch.groupBy(*key)
+        pack_ids(batch).groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),

@@ -7,11 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replenish.functions.ids import pack_ids, unpack_ids
 from replenish.functions.time import purchase_date, purchase_ts
 from replenish.operators.orders import current_orders, is_valid_status
 
 LINE_KEY = ["order_id", "order_item_id"]
 
+_UNDATED = -(2**31)
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop exact repeats of the selected line columns.
@@ -51,6 +54,20 @@ def lines_of_valid_orders(lines: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_sale_day(lines: DataFrame, orders: DataFrame, statuses: Iterable[str]) -> DataFrame:
+    """As :func:`valid_sales_lines`, with ``sale_date`` as the only column of the order.
+
+    An order's state is one number, its purchase day (``_UNDATED`` if that does not
+    parse), or NULL when it is not valid.
+    """
+    day = F.coalesce(F.unix_date(purchase_date("order_purchase_timestamp")), F.lit(_UNDATED))
+    state = orders.select("order_id", "ingested_at", F.when(is_valid_status("order_status", statuses), day).alias("_day"))
+    days = state.groupBy("order_id").agg(F.max_by("_day", "ingested_at").alias("_day")).where(F.col("_day").isNotNull())
+    units = distinct_lines(lines.select("order_id", "order_item_id", "product_id", "price", "freight_value"))
+    dated = F.date_from_unix_date(F.nullif(F.col("_day"), F.lit(_UNDATED)))
+    return join_lines_orders(units, days).withColumn("sale_date", dated).drop("_day")
+
+
 def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[str]) -> DataFrame:
     """The cleaned sales grain: one row per sold unit of an order that is currently valid.
 
@@ -59,7 +76,7 @@ def valid_sales_lines(orders: DataFrame, lines: DataFrame, statuses: Iterable[st
     text is parsed.  Lines with an unparseable purchase time are kept with a
     NULL ``purchase_ts`` and ``sale_date``.
     """
-    return lines_of_valid_orders(lines, valid_order_states(orders, statuses))
+    return unpack_ids(lines_of_valid_orders(pack_ids(lines), valid_order_states(pack_ids(orders), statuses)))
 
 
 def flag_line_problems(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

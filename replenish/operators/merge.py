@@ -12,13 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from replenish.functions.ids import pack_ids, unpack_ids
+
+
+def untouched(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The target rows whose key the batch does not hold."""
+    keys = list(key)
+    return unpack_ids(pack_ids(target).join(pack_ids(batch.select(*keys)), keys, "left_anti")).select(*target.columns)
+
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys, overwrite every value column of existing keys (NULLs
     included), keep target rows whose key the batch does not touch."""
-    keys = list(key)
-    kept = target.join(batch.select(*keys), keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    return untouched(target, batch, key).unionByName(batch.select(*target.columns))
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -107,6 +107,19 @@ def record_run(spark: SparkSession, layout: dict, outcome: RefreshOutcome) -> No
     store.append(spark, layout["run_audit"], row)
 
 
+def undated_lines(orders: DataFrame, lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Valid sales lines whose order has no readable purchase time.
+
+    Only orders with such a version can be meant, so these are found first and
+    all other orders and lines leave before any are shuffled.
+    """
+    unreadable = purchase_date("order_purchase_timestamp").isNull()
+    doubtful = stage(orders.where(unreadable).select("order_id").distinct(), "doubtful_orders")
+    states = valid_order_states(orders.join(doubtful, "order_id", "left_semi"), policy.valid_statuses)
+    undated = stage(states.where(unreadable), "undated_orders")
+    return lines_of_valid_orders(lines.join(undated.select("order_id"), "order_id", "left_semi"), undated)
+
+
 def refresh_marts(
     spark: SparkSession,
     orders: DataFrame,
@@ -129,12 +142,9 @@ def refresh_marts(
     layout = store.create_marts(spark, marts_dir)
     seed_watermarks(spark, layout, watermarks)
     try:
-        states = stage(valid_order_states(orders, policy.valid_statuses), "order_states")
-        fact = stage(sales.dated(sales.fact_sales_daily(lines_of_valid_orders(lines, states))), "fact")
+        fact = stage(sales.dated(sales.sales_daily_fact(orders, lines, policy)), "fact")
         rows = write_batches(spark, layout, build_batches(fact, policy, run))
-        undated = stage(states.where(purchase_date("order_purchase_timestamp").isNull()), "undated_orders")
-        set_aside = lines_of_valid_orders(lines.join(undated.select("order_id"), "order_id", "left_semi"), undated)
-        store.merge(spark, layout["quarantined_lines"], stage(set_aside, "undated_lines"), validate=False)
+        store.merge(spark, layout["quarantined_lines"], stage(undated_lines(orders, lines, policy), "undated_lines"), validate=False)
         record_success(spark, layout, pipeline, run, run)
         outcome = RefreshOutcome(pipeline, run, "SUCCESS", rows, None)
         record_run(spark, layout, outcome)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from replenish.functions.ids import pack_ids, unpack_ids
 from replenish.operators.aggregates import daily_sales
-from replenish.operators.lines import valid_sales_lines
+from replenish.operators.lines import lines_by_sale_day, valid_sales_lines
 from replenish.operators.orders import filter_valid_orders, visible_at
 from replenish.policy import DEFAULT_POLICY, Policy
 
@@ -20,12 +21,15 @@ def sales_lines(orders: DataFrame, lines: DataFrame, policy: Policy = DEFAULT_PO
 
 def fact_sales_daily(valid_lines: DataFrame) -> DataFrame:
     """One row per ``(date, product_id)`` with units (one per line), revenue and freight."""
-    return daily_sales(valid_lines).select(*FACT_COLUMNS)
+    return unpack_ids(daily_sales(pack_ids(valid_lines))).select(*FACT_COLUMNS)
 
 
 def sales_daily_fact(orders: DataFrame, lines: DataFrame, policy: Policy = DEFAULT_POLICY, visible=None) -> DataFrame:
-    """Raw orders and lines to the daily fact, in one plan."""
-    return fact_sales_daily(sales_lines(orders, lines, policy, visible))
+    """Raw orders and lines to the daily fact, in one plan.
+
+    All that the fact needs of an order is its day, so no more of it is shuffled."""
+    sold = lines_by_sale_day(pack_ids(visible_at(lines, visible)), pack_ids(visible_at(orders, visible)), policy.valid_statuses)
+    return unpack_ids(daily_sales(sold)).select(*FACT_COLUMNS)
 
 
 def sales_daily_by_quantity(orders: DataFrame, lines: DataFrame, statuses) -> DataFrame:

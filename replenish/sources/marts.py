@@ -3,9 +3,9 @@
 A keyed table is a Parquet folder with a declared schema and key, optionally
 partitioned so that a merge rewrites only the partitions a batch touches
 (snapshots by ``run_date``, the daily fact by month).  A merge is computed,
-written to scratch under the checkpoint directory (so the plan no longer reads
-the folder it is about to replace), and then written back with dynamic
-partition overwrite.  Replaying a merge is a no-op.
+its surviving rows written to scratch under the checkpoint directory (so the plan
+no longer reads the folder it is about to replace), and then written back with
+dynamic partition overwrite.  Replaying a merge is a no-op.
 
 Tables without such a partition are logs: writes only add files, so one that
 stops midway leaves every earlier row readable, and reading picks each key's
@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from replenish.functions.ids import pack_ids, unpack_ids
 from replenish.operators.constraints import require_batch_keys
-from replenish.operators.merge import replace_groups, upsert
+from replenish.operators.merge import replace_groups, untouched
 from replenish.schemas import (
     ETL_METADATA,
     FACT_SALES_DAILY,
@@ -192,7 +193,7 @@ def _write(df: DataFrame, table: KeyedTable, dynamic: bool) -> None:
         writer_cols = writer_cols + [table.partition_column]
     out = out.select(*writer_cols)
     if table.partition_column:
-        out = out.hint("rebalance", table.partition_column)
+        out = unpack_ids(pack_ids(out).hint("rebalance", table.partition_column))
     writer = out.write.mode("overwrite")
     if table.partition_column:
         writer = writer.partitionBy(table.partition_column)
@@ -206,7 +207,8 @@ def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bo
 
     A batch to validate is staged first, so checking its keys and writing it
     compute it once.  The first load into an absent or empty table is a plain
-    write.  Partitioned writes are rebalanced on the partition column, so each
+    write.  Later ones stage only the stored rows that stay, so a batch that is
+    not validated must not read the table itself.  Partitioned writes are rebalanced on the partition column, so each
     partition gets a few well-sized files rather than one per task.
     """
     rows = batch.select(*table.contract.columns)
@@ -221,11 +223,10 @@ def merge(spark: SparkSession, table: KeyedTable, batch: DataFrame, validate: bo
         if target.isEmpty():
             _write(rows, table, dynamic=True)
             return
-        merged = upsert(target, rows, table.key)
-        _write(stage(merged, table.contract.name), table, dynamic=True)
     else:
-        merged = upsert(read(spark, table), rows, table.key)
-        _write(stage(merged, table.contract.name), table, dynamic=False)
+        target = read(spark, table)
+    kept = stage(untouched(target, rows, table.key), table.contract.name)
+    _write(kept.unionByName(rows), table, dynamic=table.partition_column is not None)
 
 
 def target_part(target: DataFrame, table: KeyedTable) -> Column:
