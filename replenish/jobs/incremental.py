@@ -18,7 +18,7 @@ from replenish.operators.merge import advance_watermarks, insert_if_absent
 from replenish.plans import incremental as inc
 from replenish.plans import recommend as rec
 from replenish.plans.marts import record_success, seed_watermarks
-from replenish.plans.sales import dated, fact_sales_daily, sales_lines
+from replenish.plans.sales import dated, sales_daily_fact
 from replenish.policy import DEFAULT_POLICY, INITIAL_WATERMARK, Policy
 from replenish.schemas import ETL_WATERMARKS
 from replenish.sources import marts as store
@@ -36,10 +36,6 @@ def orders_watermark_slice(spark: SparkSession, tables_dir: str, pipeline: str =
     return inc.watermark_slice(read_orders(spark, tables_dir), start, start + dt.timedelta(days=days))
 
 
-def _visible(df: DataFrame, t: dt.datetime) -> DataFrame:
-    return df.where(F.col("ingested_at") <= visibility_cutoff(t))
-
-
 def _marts_at_watermark(spark: SparkSession, tables_dir: str, pipeline: str) -> tuple[str, dt.datetime]:
     """New marts whose fact holds what was known at the pipeline's watermark; their folder and that time."""
     marts_dir = scratch_dir(spark, "marts")
@@ -48,7 +44,7 @@ def _marts_at_watermark(spark: SparkSession, tables_dir: str, pipeline: str) ->
     seed_watermarks(spark, layout, watermarks)
     start = inc.watermark_of(watermarks, pipeline)
     orders, lines = read_orders(spark, tables_dir), read_lines(spark, tables_dir)
-    initial = dated(fact_sales_daily(sales_lines(_visible(orders, start), _visible(lines, start))))
+    initial = dated(sales_daily_fact(orders, lines, visible=visibility_cutoff(start)))
     store.merge(spark, layout["fact_sales_daily"], initial.where(F.col("date") <= F.lit(start.date())))
     return marts_dir, start
 
@@ -95,9 +91,9 @@ def incremental_refresh_catch_up(
     """The recommendation mart after marts that lie some weeks behind have caught up, each run
     going on where the last one ended."""
     marts_dir, start = _marts_at_watermark(spark, tables_dir, pipeline)
-    history = scratch_dir(spark, "order-history")
-    write_order_history(read_orders(spark, tables_dir), read_lines(spark, tables_dir), history)
-    inc.catch_up(spark, history, marts_dir, pipeline, start + runs * dt.timedelta(days=days), days, policy=policy)
+    history, until = scratch_dir(spark, "order-history"), start + runs * dt.timedelta(days=days)
+    write_order_history(read_orders(spark, tables_dir), read_lines(spark, tables_dir), history, start.date(), until.date())
+    inc.catch_up(spark, history, marts_dir, pipeline, until, days, policy=policy)
     return store.read(spark, store.mart_layout(marts_dir)["restock_recommendation"])
 
 

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replenish.functions.ids import pack_ids, unpack_ids
 from replenish.functions.time import purchase_date, purchase_ts, utc_instant
 from replenish.operators.orders import is_valid_status
 from replenish.policy import DEFAULT_POLICY, Policy
@@ -28,16 +29,21 @@ ORDER_HISTORY = (
 )
 
 
-def write_order_history(orders: DataFrame, lines: DataFrame, path: str) -> None:
-    """Store the orders by purchase day in a new folder. Lines without an order are left out."""
+def write_order_history(orders: DataFrame, lines: DataFrame, path: str, first: dt.date | None = None, last: dt.date | None = None) -> None:
+    """Store the orders by purchase day in a new folder: of all days, or of those from ``first``
+    to ``last`` when no other will be read. Lines without an order are left out."""
     version = F.struct("ingested_at", "order_status", purchase_ts("order_purchase_timestamp").alias("purchase_ts"), purchase_date("order_purchase_timestamp").alias("sale_date"))
     records = orders.select("order_id", version.alias("version")).unionByName(
         lines.select("order_id", F.struct(*UNIT, "ingested_at").alias("line")), allowMissingColumns=True
     )
-    known = records.groupBy("order_id").agg(F.collect_set("version").alias("versions"), F.collect_set("line").alias("lines"))
+    known = pack_ids(records).groupBy("order_id").agg(F.collect_set("version").alias("versions"), F.collect_set("line").alias("lines"))
     days = F.array_distinct(F.transform("versions", lambda version: version["sale_date"]))
     filed = known.where(F.size("versions") > 0).withColumn("purchase_day", F.explode(days))
-    filed.hint("rebalance", "purchase_day").write.partitionBy("purchase_day").parquet(path)
+    if first is not None:
+        filed = filed.where(F.col("purchase_day") >= F.lit(first))
+    if last is not None:
+        filed = filed.where(F.col("purchase_day") <= F.lit(last))
+    unpack_ids(filed).hint("rebalance", "purchase_day").write.partitionBy("purchase_day").parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:

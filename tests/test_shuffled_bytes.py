@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from replenish.functions.ids import pack_ids, unpack_ids
 from replenish.plans import marts
 from replenish.sources import marts as store
+from replenish.sources.order_history import write_order_history
 from replenish.sources.scratch import scratch_dir
 
 
@@ -52,3 +53,9 @@ def test_refresh_stores_no_copy_of_the_orders_or_of_replaced_rows(spark, sales,
     assert store.read(spark, layout["fact_sales_daily"]).count() == 2
     assert [row.order_id for row in store.read(spark, layout["quarantined_lines"]).collect()] == ["0b"]
     assert "order_states" not in dict(stored) and dict(stored)["fact_sales_daily"] == 0
+
+
+def test_order_history_can_be_limited_to_the_days_that_are_read(spark, sales):
+    path = scratch_dir(spark, "history")
+    write_order_history(*sales, path, dt.date(2023, 2, 1), dt.date(2023, 2, 28))
+    assert [(row.order_id, row.purchase_day) for row in spark.read.parquet(path).select("order_id", "purchase_day").collect()] == [("0c", dt.date(2023, 2, 5))]
