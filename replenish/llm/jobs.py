@@ -85,18 +85,18 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    definition = tokenizer_definition()
-    encoded = word_bpe.encode_texts(read_table(spark, sf_dir, "documents").select("doc_id", "text"), definition)
-    return _token_digests(encoded.select("doc_id", "token_ids"), definition)
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = word_bpe.encode_texts(docs, tokenizer_definition(), back="decoded")
+    return _token_digests(encoded.select("doc_id", "token_ids", "decoded"))
 
 
-def _token_digests(encoded: DataFrame, definition: str) -> DataFrame:
+def _token_digests(encoded: DataFrame) -> DataFrame:
     ids = F.col("token_ids")
     return encoded.select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", ids.cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(word_bpe.decoded(ids, definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from replenish.llm.batches import Seen, keep_latest, text_slices
+from replenish.llm.names import unused
 
 #: Longest run that is encoded in one go.
 LEAF = 2_048
@@ -156,7 +157,7 @@ def _encoder(definition: str, leaf: int = LEAF) -> WordBpe:
     return keep_latest(f"{leaf} {sha1(definition.encode()).hexdigest()}", lambda: WordBpe(definition, leaf))
 
 
-def _once(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def _once(function: Callable[..., object], returns: str) -> Callable[[Column], Column]:
     """A column function that Spark doesn't repeat for each use of its result."""
     return F.arrow_udf(function, returns).asNondeterministic()
 
@@ -165,31 +166,54 @@ def _lists(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids, pa.int32()))
 
 
+def _encoded_slices(batches: Iterator[pa.Array], definition: str) -> Iterator[pa.Array]:
+    """The ids of all texts, a slice at a time: those of a whole batch take more memory than its texts."""
+    for texts in batches:
+        encoder = _encoder(definition)
+        for part in text_slices(texts, _SLICE_BYTES):
+            yield _lists(*encoder.encode(part))
+
+
 def token_ids(text: Column | str, definition: str) -> Column:
     """The ids of each whole text; none for a null or blank one."""
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        parts = [_lists(*encoder.encode(part)) for part in text_slices(texts, _SLICE_BYTES)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encoded_slices(batches, definition)
 
-    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return _once(encode, "array<int>")(text)
 
 
+def token_ids_and_back(text: Column | str, definition: str) -> Column:
+    """The ``ids`` of each whole text and the text that they stand for, ``back``.
+
+    Encodes as ``token_ids`` and decodes as ``decoded``, but both in the same worker process."""
+    by_id = vocabulary(Tokenizer.from_str(definition))
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded_slices(batches, definition):
+            yield pa.StructArray.from_arrays([ids, _joined_tokens(ids, pa.array(by_id))], ["ids", "back"])
+
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return _once(encode, "struct<ids: array<int>, back: string>")(text)
+
+
 def decoded(ids: Column | str, definition: str) -> Column:
     """The text that ids stand for: their tokens with a space between, special ones included."""
     by_id = vocabulary(Tokenizer.from_str(definition))  # tasks need no tokenizer beside the encoding ones
 
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = pa.array(by_id)
-        texts = [pc.binary_join(pa.ListArray.from_arrays(_offsets(part), tokens.take(part.flatten())), " ") for part in _cut(lists)]
-        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+        return _joined_tokens(lists, pa.array(by_id))
 
     decode.__annotations__ = {"lists": pa.Array, "return": pa.Array}
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _joined_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    texts = [pc.binary_join(pa.ListArray.from_arrays(_offsets(part), tokens.take(part.flatten())), " ") for part in _cut(lists)]
+    return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+
+
 def _cut(lists: pa.Array, rows: int = 500) -> list[pa.Array]:
     return [lists.slice(at, rows) for at in range(0, len(lists), rows)]
 
@@ -280,13 +304,23 @@ def _tree(encoder: WordBpe, parts: list[tuple[list[int], bool]]) -> list[int]:
     return parts[0][0]
 
 
-def encode_texts(docs: DataFrame, definition: str, text: str = "text", name: str = "token_ids", long_text: int = LONG_TEXT, leaf: int = 1 << 16) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, definition: str, text: str = "text", name: str = "token_ids", long_text: int = LONG_TEXT, leaf: int = 1 << 16, back: str | None = None
+) -> DataFrame:
     """Add the ids of each whole text as ``name``, keeping all other columns.
 
     Texts of more than ``long_text`` characters are cut into pieces that tasks encode side by
-    side. Null, empty and blank texts have no ids. Equal texts have equal ids."""
+    side. Null, empty and blank texts have no ids. Equal texts have equal ids. With ``back``,
+    the text decoded from the ids is added under that name, which takes fewer worker processes
+    than a later call of ``decoded``."""
     long = F.coalesce(F.length(text), F.lit(0)) > long_text
-    direct = docs.where(~long).withColumn(name, token_ids(F.col(text), definition))
+    direct = docs.where(~long)
+    if back is None:
+        direct = direct.withColumn(name, token_ids(F.col(text), definition))
+    else:
+        both = unused("_encoded", docs.columns)
+        direct = direct.withColumn(both, token_ids_and_back(F.col(text), definition))
+        direct = direct.withColumns({name: F.col(both)["ids"], back: F.col(both)["back"]}).drop(both)
     rows = docs.where(long).select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc"))
     pieces = rows.select("_row", "_doc", F.posexplode(_pieces(F.col(f"_doc.{text}"), definition, leaf)).alias("_at", "_piece"))
     pieces = pieces.withColumn("_doc", F.when(F.col("_at") == 0, F.col("_doc"))).repartition("_row", "_at")
@@ -294,6 +328,6 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", name: str
     whole = pieces.select("_row", "_doc", part.alias("_part")).groupBy("_row").agg(
         F.first("_doc", ignorenulls=True).alias("_doc"), F.sort_array(F.collect_list("_part")).alias("_parts")
     )
-    kept = [F.col("_doc")[column].alias(column) for column in docs.columns if column != name]
+    kept = [F.col("_doc")[column].alias(column) for column in docs.columns if column not in (name, back)]
     joined = whole.select(*kept, _rejoined(F.col("_parts"), definition, leaf).alias(name))
-    return direct.unionByName(joined)
+    return direct.unionByName(joined if back is None else joined.withColumn(back, decoded(name, definition)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -130,6 +131,31 @@ def test_texts_are_encoded_once_however_often_ids_are_used(spark):
     assert plan.count("encode(") == len([line for line in plan.split("\n") if "ArrowEvalPython [encode(" in line])
 
 
+def test_ids_are_decoded_in_the_process_that_encodes(spark):
+    definition = jobs.tokenizer_definition()
+    library, texts = Tokenizer.from_str(definition), [None, "", "It's  1 é", "<|endoftext|>x", "thein" * 60]
+    docs = spark.createDataFrame([(text, "own") for text in texts], "text string, _encoded string")
+    for options in ({}, {"long_text": 5, "leaf": 3}):
+        found = word_bpe.encode_texts(docs, definition, back="back", **options)
+        assert found.columns == ["text", "_encoded", "token_ids", "back"]
+        rows = found.collect()
+        assert {row.text: row.token_ids for row in rows} == {text: library.encode(text or "", add_special_tokens=False).ids for text in texts}
+        assert all(row.back == library.decode(row.token_ids, skip_special_tokens=False) and row._encoded == "own" for row in rows)
+    assert word_bpe.encode_texts(docs.limit(0), definition, back="back").count() == 0
+
+
+def test_short_texts_pass_through_one_process(spark, tmp_path):
+    spark.createDataFrame([(1, "some words")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plan = jobs.document_tokens(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.startswith("Union") and sum("ArrowEvalPython" in line for line in plan.split("\n") if line.startswith(":")) == 1
+
+
+def test_ids_leave_a_large_batch_in_small_parts():
+    texts = pa.array(["one two three " * 1000] * 500)
+    parts = list(word_bpe._encoded_slices(iter([texts]), jobs.tokenizer_definition()))
+    assert sum(map(len, parts)) == 500 and max(part.nbytes for part in parts) < texts.nbytes / 3
+
+
 def test_archive_round_trip(spark):
     rows = [(1, "http://a/ b", "same"), (2, None, "same"), (3, "u\r\nX: 1", None), (4, "v", ""), (5, "w", "é\r\n\r\n<p>" * 400_000), (None, "n", "x"), (None, "n", "same")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
